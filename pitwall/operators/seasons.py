@@ -61,7 +61,8 @@ def continue_features(
 
 def _last_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
     """Each key's latest rows. Spark discards the others on the map side, before the shuffle."""
-    latest_first = Window.partitionBy(key).orderBy(*map(F.desc, (*RESULT_ORDER, "prior_starts")))
+    backwards = map(F.desc_nulls_first, (*RESULT_ORDER, "prior_starts"))
+    latest_first = Window.partitionBy(key).orderBy(*backwards)
     return (
         rows.where(F.isnotnull(key))
         .drop(LABEL, *FEATURES)

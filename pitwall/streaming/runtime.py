@@ -55,22 +55,20 @@ def read_arrivals(
 
 
 def start(stream: DataFrame, sinks: Sequence[Sink], interval: str | None) -> StreamingQuery:
-    """Commit every batch to each sink in turn, as the version with the batch's number.
+    """Commit every batch as the table version of its number; each sink feeds the next one.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without one it works off
     what has arrived and ends. An aggregated stream hands over only the groups that changed.
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # Even a batch that is already stored must be computed, to bring Spark's state forward.
+        if number < sinks[0].table.next_version():
+            # Already stored, but it must be computed again to bring Spark's own state forward.
             batch.write.format("noop").mode("append").save()
-            for sink in sinks:
-                if number >= sink.table.next_version():
-                    sink.table.commit(sink.rows_from(batch), number)
-        finally:
-            batch.unpersist()
+        for sink in sinks:
+            if number >= sink.table.next_version():
+                sink.table.commit(sink.rows_from(batch), number)
+            batch = sink.table.written_as(number)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
