@@ -45,7 +45,8 @@ def without_markers(name: str) -> Column:
 
 def finite(number: Column) -> Column:
     """A double with NaN and the infinities turned into nulls, so that aggregates skip them."""
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder leaves finite values alone and makes the others NaN, evaluating them only once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def all_present(names: Iterable[str]) -> Column:

@@ -53,12 +53,14 @@ def tune_boosted(
         number: replace(settings, max_depth=depth, learning_rate=rate)
         for number, (depth, rate) in enumerate(grid, start=1)
     }
-    fits = [partial(fit_boosted, fit_rows, one, validation=validation) for one in candidates.values()]
+    fit = partial(fit_boosted, fit_rows, validation=validation)
+    fits = [partial(fit, candidate) for candidate in candidates.values()]
     models = dict(zip(candidates, run_together(rows.sparkSession, fits)))
     aucs = exact_aucs({key: add_probability(model, validation) for key, model in models.items()})
 
     best = max(candidates, key=aucs.get)
-    refitted = fit_boosted(train, replace(candidates[best], trees=models[best].stages[-1].getNumTrees))
+    trees = models[best].stages[-1].getNumTrees
+    refitted = fit_boosted(train, replace(candidates[best], trees=trees))
     test_aucs = exact_aucs({best: add_probability(refitted, test)})
     sizes = (fit_rows.count(), held_out.n_rows)
     table = [

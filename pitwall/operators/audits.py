@@ -130,8 +130,9 @@ def suspect_lap_times(classified: DataFrame) -> DataFrame:
 def team_form_leak_audit(dated: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Per season: how often row-based team form sees its own race, and how much that helps it."""
     by_team = Timeline.measure(dated, "constructor_id", RESULT_ORDER)
+    per_race = team_race_history(dated, window)
     rows = by_team.add_history(
-        attach(dated, team_race_history(dated, window), ["race_id", "constructor_id"]),
+        attach(by_team.cut(dated), per_race, ["race_id", "constructor_id"]),
         recent={
             "by_rows": Recent("best_finish", window),
             "races_seen": Recent("race_id", window, "collect_list"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import attach
-from pitwall.sources.scratch import stage
+from pitwall.sources.scratch import RollingStage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    links = stage(links.where("node > lower").distinct())
+    scratch = RollingStage()
+    links = scratch.advance(links.where("node > lower").distinct())
     while not _is_forest_of_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = scratch.advance(_small_star(_large_star(links)))
     return links.withColumnRenamed("lower", "root")
 
 

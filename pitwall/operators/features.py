@@ -108,7 +108,8 @@ def add_career_podium_rate(rows: DataFrame) -> DataFrame:
 def add_constructor_form(rows: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Add ``best_finish`` and its mean over the team's previous result rows (not races)."""
     timeline = Timeline.measure(rows, "constructor_id", _time_order(rows))
-    return _with_team_form(add_team_best_finish(rows), timeline, window)
+    rows = attach(timeline.cut(rows), team_best_finishes(rows), _TEAM_ENTRY)
+    return _with_team_form(rows, timeline, window)
 
 
 def add_features(
@@ -129,7 +130,7 @@ def add_features(
     )
 
     form = {DRIVER_FORM: Recent("position_order", window)}
-    rows = by_driver.add_history(base, form, _career_amounts())
+    rows = by_driver.add_history(by_team.cut(base), form, _career_amounts())
     rows = _null_without(_with_career_rate(rows), "driver_id", [DRIVER_FORM])
     rows = attach(rows, _race_figures(base), _TEAM_ENTRY)
     rows = _with_team_form(_with_gap_to_leader(_with_gap_to_pole(rows)), by_team, window)

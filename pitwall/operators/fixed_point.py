@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from pitwall.sources.scratch import stage
+from pitwall.sources.scratch import RollingStage
 
 Update = Callable[[DataFrame], DataFrame]
 
@@ -24,9 +24,10 @@ def fixed_point(
     """
     state = ids.selectExpr("id", "0D AS x", "array() AS updates", "array() AS steps")
     products = np.empty((0, 0))
+    scratch = RollingStage()
     for _ in range(max_iterations):
         updated = update(state.select("id", "x")).withColumnRenamed("x", "updated")
-        history = stage(
+        history = scratch.advance(
             state.join(updated, "id").selectExpr(
                 "id",
                 f"slice(array(updated) || updates, 1, {_MEMORY}) AS updates",

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.conventions import SESSION_SECONDS, SESSIONS
+from pitwall.conventions import RESULT_ORDER, SESSION_SECONDS, SESSIONS
 from pitwall.functions.missing import quoted
 from pitwall.functions.parsing import lap_seconds
 from pitwall.operators.joins import attach
+from pitwall.operators.small_tables import union_all
 from pitwall.sources.archive import Tables
 from pitwall.sources.schemas import MASTER_ADDITIONS
 
@@ -116,6 +117,12 @@ def dated_results(tables: Tables, *race_columns: str) -> DataFrame:
     return join_races(tables["race_results"], tables["races"], columns)
 
 
+def dated_finishes(tables: Tables) -> DataFrame:
+    """``dated_results`` cut to what form and career figures read, for steps that store rows."""
+    entry = ("race_id", "driver_id", "constructor_id")
+    return dated_results(tables).select(*RESULT_ORDER, *entry, "position_order")
+
+
 def build_entries(tables: Tables) -> DataFrame:
     """The fact table's rows without the details of drivers and teams, which models do not read.
 
@@ -148,19 +155,29 @@ def counted_results(tables: Tables, lap_times: bool = False) -> DataFrame:
     is joined in full for its times.
     """
     rows = tables["race_results"].withColumn(COPIES, F.lit(1).cast("bigint"))
-    for name in REPEATING_LOOKUPS:
-        if lap_times and name == "qualifying":
-            rows = join_qualifying(rows, tables[name])
-            continue
-        matches = tables[name].groupBy(*LOOKUP_KEYS[name]).agg(F.count("*").alias("_matches"))
-        rows = (
-            attach(rows, matches.where("_matches > 1"), LOOKUP_KEYS[name])
-            .withColumn(COPIES, F.expr(f"{COPIES} * coalesce(_matches, 1)"))
-            .drop("_matches")
-        )
-    return rows
+    per_driver = [tables["driver_standings"]]
+    if lap_times:
+        rows = join_qualifying(rows, tables["qualifying"])
+    else:
+        per_driver.append(tables["qualifying"])
+    rows = _count_matches(rows, [tables["constructor_standings"]], ["race_id", "constructor_id"])
+    return _count_matches(rows, per_driver, ["race_id", "driver_id"])
 
 
 def row_weight(rows: DataFrame) -> Column:
     """How often a report counts each row: ``n_copies`` times if the table has that, else once."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
+def _count_matches(rows: DataFrame, lookups: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    """Multiply ``n_copies`` by the rows that left joins to all these lookups would make of one."""
+    listings = union_all(
+        lookup.selectExpr(*keys, f"{index} AS lookup") for index, lookup in enumerate(lookups)
+    )
+    product = " * ".join(f"greatest(count_if(lookup = {i}), 1)" for i in range(len(lookups)))
+    repeated = listings.groupBy(*keys).agg(F.expr(f"{product} AS _matches")).where("_matches > 1")
+    return (
+        attach(rows, repeated, keys)
+        .withColumn(COPIES, F.expr(f"{COPIES} * coalesce(_matches, 1)"))
+        .drop("_matches")
+    )

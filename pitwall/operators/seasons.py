@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pitwall.conventions import FEATURES, FORM_WINDOW, LABEL, RESULT_ORDER
 from pitwall.operators.features import CAREER_RATE, HISTORY_COLUMNS, add_features
 from pitwall.operators.joins import attach
+from pitwall.operators.master import REPEATING_LOOKUPS
+from pitwall.sources.archive import Tables
 from pitwall.sources.schemas import PUBLISHED_COLUMNS, ddl
 from pitwall.sources.scratch import stage
 
@@ -22,6 +24,14 @@ STORED_COLUMNS = (
 STORED_SCHEMA = ddl({name: PUBLISHED_COLUMNS.get(name, "bigint") for name in STORED_COLUMNS})
 
 
+def one_season(tables: Tables, season: int) -> Tables:
+    """The tables that features are built from, cut to one season's races before any large join."""
+    races = tables["races"].where(F.col("season") == season)
+    by_race = ("race_results", *REPEATING_LOOKUPS)
+    cut = {name: tables[name].join(races, "race_id", "left_semi") for name in by_race}
+    return {"races": races, **cut}
+
+
 def storable_features(entries: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Features together with the few columns that let a later season continue from them."""
     return add_features(entries, window, keep_history=True).select(*STORED_COLUMNS)

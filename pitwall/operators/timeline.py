@@ -1,31 +1,25 @@
 """Exact look-back windows and running sums that no single key can overload.
 
 A plain window sends all rows of a key through one task, and all rows if there is no key. A
-``Timeline`` first counts the keys, then cuts those that outgrow one shuffle partition into blocks
-of consecutive rows. Each block is windowed separately and is handed what it needs from the blocks
-before it: their last few rows, or their sums. Without a hot key the plan is the plain window.
-
-The cuts come from a bounded sample, as in Spark's own range partitioning. They decide only where
-work is divided, never a result, and they are constants of the plan, so a retried task sees the
-same blocks.
+``Timeline`` first counts the keys, then range-partitions those that outgrow one shuffle partition
+into blocks of consecutive rows. Each block is windowed separately and is handed what it needs from
+the blocks before it: their last few rows, or their sums. The rows of all other keys go through the
+plain window, so without a hot key there is no further work.
 """
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from pitwall.operators.joins import attach
+from pitwall.sources.scratch import stage
 
-_BLOCK = "_block"
-# A share is the rows of one evenly filled shuffle partition. These three limits bound the hot keys
-# (4,096), the blocks (about 16,000) and the sample (about 260,000 sort keys) at any data size.
-_MAX_SHARES = 4096
-_BLOCKS_PER_SHARE = 4
-_SAMPLES_PER_BLOCK = 16
+# Whatever the size of the data, no more hot keys are collected and no more blocks are made.
+_MAX_HOT_KEYS = 4096
+_MAX_BLOCKS = 100_000
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -39,30 +33,44 @@ class Recent:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each ``key`` (or all rows) by ``order``, ascending with nulls last."""
+    """The rows of each ``key``, or all rows if that is None, by ``order`` with nulls last."""
 
     key: str | None
-    order: tuple[str, ...]
+    order: Sequence[str]
     hot_keys: tuple = ()
-    cuts: tuple[tuple, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str | None, order: Sequence[str]) -> "Timeline":
-        """Find the hot keys of ``rows`` and where to cut them. This runs Spark jobs."""
-        timeline = cls(key, tuple(order))
-        shares = min(_shuffle_partitions(rows), _MAX_SHARES)
+        """Count the keys now, and note those with more rows than an average shuffle partition."""
         if key is None:
-            n_rows = rows.count()
-        else:
-            hot_keys, n_rows = _keys_above_one_share(rows, key, shares)
-            timeline = replace(timeline, hot_keys=hot_keys)
-        if not n_rows:
-            return timeline
-        fraction = min(1.0, shares * _BLOCKS_PER_SHARE * _SAMPLES_PER_BLOCK / n_rows)
-        hot_rows = rows.select(*timeline._sort_columns).where(timeline._is_hot())
-        sample = hot_rows.sample(fraction, seed=0).selectExpr(*timeline._position_fields())
-        positions = sorted(tuple(position) for position in sample.collect())
-        return replace(timeline, cuts=tuple(positions[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]))
+            return cls(key, order)
+        shares = min(_shuffle_partitions(rows), _MAX_HOT_KEYS)
+        sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+        hot = sizes.where(F.col("_size") * shares > sizes.agg(F.sum("_size")).scalar())
+        return cls(key, order, tuple(row[key] for row in hot.collect()))
+
+    @property
+    def block(self) -> str:
+        """The column that ``cut`` adds: -1 for ordinary keys, and counting up along hot ones."""
+        return f"_block_{self.key or 'all'}"
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add the block column, unless it is there already.
+
+        ``add_history`` does this itself. Cutting reads hot and other rows separately, so calling
+        it earlier, before costly steps, saves repeating those. The hot rows are staged, because
+        Spark would choose other ranges if it ever had to partition them again.
+        """
+        if self.block in rows.columns:
+            return rows
+        if not self._has_blocks:
+            return rows.withColumn(self.block, F.lit(_UNCUT))
+        count = [_MAX_BLOCKS] if _shuffle_partitions(rows) > _MAX_BLOCKS else []
+        sort_order = map(F.asc_nulls_last, [*self._keys, *self.order])
+        is_hot = self._is_hot()
+        ranges = rows.where(is_hot).repartitionByRange(*count, *sort_order)
+        blocks = stage(ranges.withColumn(self.block, F.spark_partition_id()))
+        return blocks.unionByName(rows.where(~is_hot).withColumn(self.block, F.lit(_UNCUT)))
 
     def add_history(
         self,
@@ -70,69 +78,57 @@ class Timeline:
         recent: Mapping[str, Recent] | None = None,
         sums: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add columns computed from each row's earlier rows, shuffling the rows once.
+        """Add columns computed from each row's earlier rows, all in one window.
 
         ``recent`` names look-back aggregates. ``sums`` names amounts to add up over all earlier
         rows, starting from 0; an amount may use a column of ``recent``. Null is a key like any
-        other. ``rows`` need not be the frame that was measured, only have its sort columns.
+        other. ``rows`` need not be the frame that was measured, only have its key and order.
         """
-        rows = self._with_block(rows)
+        rows = self.cut(rows)
         if recent:
             rows = self._add_recent(rows, recent)
         if sums:
-            rows = self._add_sums(rows, sums)
-        return rows.drop(_BLOCK)
+            rows = self._carry_sums(self._sum_in_blocks(rows, sums), rows, sums)
+        return rows.drop(self.block)
+
+    @classmethod
+    def number_rows(cls, rows: DataFrame, order: Sequence[str], name: str = "seq_no") -> DataFrame:
+        """Number all rows from 1, and lay them out in that order across their partitions."""
+        timeline, counter = cls(None, order), {name: F.lit(1)}
+        rows = timeline.cut(rows)
+        laid_out = rows.repartitionById(_shuffle_partitions(rows), timeline.block)
+        counted = timeline._carry_sums(timeline._sum_in_blocks(laid_out, counter), rows, counter)
+        numbered = counted.withColumn(name, F.col(name) + 1).drop(timeline.block)
+        return numbered.sortWithinPartitions(name)
 
     @property
     def _keys(self) -> list[str]:
         return [] if self.key is None else [self.key]
 
     @property
-    def _sort_columns(self) -> list[str]:
-        return [*self._keys, *self.order]
+    def _has_blocks(self) -> bool:
+        return self.key is None or bool(self.hot_keys)
 
     def _is_hot(self) -> Column:
         if self.key is None:
             return F.lit(True)
         listed = F.col(self.key).isin([key for key in self.hot_keys if key is not None])
-        return listed | F.isnull(self.key) if None in self.hot_keys else listed
-
-    def _position_fields(self) -> list[str]:
-        """Fields that compare, in Spark and in Python alike, in the timeline's order."""
-        return [
-            field
-            for name in self._sort_columns
-            for field in (f"{name} IS NULL AS {name}_is_null", name)
-        ]
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Number each hot row by the cuts at or before it, with an unrolled binary search."""
-        rows = rows.withColumn(_BLOCK, F.lit(0))
-        if not self.cuts:
-            return rows
-        position = F.expr(f"struct({', '.join(self._position_fields())})")
-        rows = rows.withColumn("_position", F.when(self._is_hot(), position))
-        kind = rows.schema["_position"].dataType
-        as_json = json.dumps([dict(zip(kind.names, cut)) for cut in self.cuts], default=str)
-        rows = rows.withColumn("_cuts", F.from_json(F.lit(as_json), ArrayType(kind)))
-        for power in reversed(range(len(self.cuts).bit_length())):
-            ahead = f"{_BLOCK} + {2**power}"
-            step = f"if(get(_cuts, {ahead} - 1) <= _position, {ahead}, {_BLOCK})"
-            rows = rows.withColumn(_BLOCK, F.expr(step))
-        return rows.drop("_position", "_cuts")
+        if None in self.hot_keys:
+            return F.isnull(self.key) | listed
+        return F.isnotnull(self.key) & listed
 
     def _in_order(self, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
 
     def _add_recent(self, rows: DataFrame, recent: Mapping[str, Recent]) -> DataFrame:
-        in_block = self._in_order(*self._keys, _BLOCK)
+        in_block = self._in_order(*self._keys, self.block)
         columns = {
             name: F.call_function(spec.function, spec.column).over(
                 in_block.rowsBetween(-spec.rows, -1)
             )
             for name, spec in recent.items()
         }
-        if not self.cuts:
+        if not self._has_blocks:
             return rows.withColumns(columns)
         borrowed = self._borrowed_rows(rows, recent).withColumn("_borrowed", F.lit(True))
         return (
@@ -148,43 +144,40 @@ class Timeline:
         Spark keeps only the top rows of a block on the map side, so few rows are shuffled.
         """
         depth = max(spec.rows for spec in recent.values())
-        needed = dict.fromkeys([*self._sort_columns, *(spec.column for spec in recent.values())])
-        last_first = Window.partitionBy(*self._keys, _BLOCK).orderBy(
-            *map(F.desc_nulls_first, self.order)
-        )
+        read = [spec.column for spec in recent.values()]
+        needed = dict.fromkeys([*self._keys, *self.order, *read])
+        backwards = map(F.desc_nulls_first, self.order)
+        last_first = Window.partitionBy(*self._keys, self.block).orderBy(*backwards)
         tails = (
-            rows.where(self._is_hot())
-            .select(*needed, _BLOCK, F.row_number().over(last_first).alias("_from_end"))
-            .where(F.col("_from_end") <= depth)
+            rows.where(f"{self.block} != {_UNCUT}")
+            .select(*needed, self.block, F.row_number().over(last_first).alias("_from_end"))
+            .where(f"_from_end <= {depth}")
         )
         # A block shorter than the look-back lets rows through to the blocks after it.
-        reached = F.collect_set(_BLOCK).over(self._in_order(*self._keys).rowsBetween(1, depth))
-        readers = F.array_remove("_reached", F.col(_BLOCK))
-        return tails.withColumn("_reached", reached).select(
-            *needed, F.explode(readers).alias(_BLOCK)
-        )
+        reached = F.collect_set(self.block).over(self._in_order(*self._keys).rowsBetween(1, depth))
+        readers = f"explode(array_remove(_reached, {self.block})) AS {self.block}"
+        return tails.withColumn("_reached", reached).selectExpr(*needed, readers)
 
-    def _add_sums(self, rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
-        block = [*self._keys, _BLOCK]
-        earlier_rows = self._in_order(*block).rowsBetween(Window.unboundedPreceding, -1)
-        summed = rows.withColumns(
-            {name: _sum_over(amount, earlier_rows) for name, amount in sums.items()}
-        )
-        if not self.cuts:
+    def _sum_in_blocks(self, rows: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+        in_block = self._in_order(*self._keys, self.block)
+        return rows.withColumns({name: _sum_before(sums[name], in_block) for name in sums})
+
+    def _carry_sums(
+        self, summed: DataFrame, rows: DataFrame, sums: Mapping[str, Column]
+    ) -> DataFrame:
+        """Raise the sums within each block by the totals of the blocks before it."""
+        if not self._has_blocks:
             return summed
-        earlier_blocks = (
-            Window.partitionBy(*self._keys)
-            .orderBy(_BLOCK)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        block = [*self._keys, self.block]
+        by_block = Window.partitionBy(*self._keys).orderBy(self.block)
         carried = {name: f"_carried_{name}" for name in sums}
         offsets = (
-            rows.where(self._is_hot())
+            rows.where(f"{self.block} != {_UNCUT}")
             .groupBy(*block)
             .agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
-            .select(*block, *(_sum_over(name, earlier_blocks).alias(carried[name]) for name in sums))
+            .select(*block, *(_sum_before(name, by_block).alias(carried[name]) for name in sums))
         )
-        # One row per block of a hot key, so the limits above bound this broadcast.
+        # At most one row per block and one more per hot key, which bounds this broadcast.
         return (
             attach(summed, F.broadcast(offsets), block)
             .withColumns({name: F.expr(f"{name} + coalesce({carried[name]}, 0)") for name in sums})
@@ -192,32 +185,13 @@ class Timeline:
         )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "seq_no") -> DataFrame:
-    """Number all rows from 1, and lay them out in that order in partitions of equal size."""
-    numbered = Timeline.measure(rows, None, order).add_history(rows, sums={name: F.lit(1)})
-    partitions = _shuffle_partitions(rows)
-    rows_each = rows.count() // partitions + 1
-    return (
-        numbered.repartitionById(partitions, F.expr(f"int({name} DIV {rows_each})"))
-        .withColumn(name, F.col(name) + 1)
-        .sortWithinPartitions(name)
-    )
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _sum_over(amount: Column | str, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(amount).over(window), F.lit(0))
+    """The partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
-def _keys_above_one_share(rows: DataFrame, key: str, shares: int) -> tuple[tuple, int | None]:
-    """The fewer than ``shares`` keys with more than one share, and the row count if any has."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-    hot = (
-        sizes.withColumn("_total", sizes.agg(F.sum("_size")).scalar())
-        .where(f"_size * {shares} > _total")
-        .collect()
-    )
-    return tuple(row[key] for row in hot), hot[0]["_total"] if hot else None
+def _sum_before(amount: Column | str, window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import audits
-from pitwall.operators.master import dated_results
+from pitwall.operators.master import dated_finishes
 from pitwall.sources.archive import Archive
 from pitwall.sources.outputs import output_folder, publish
 from pitwall.sources.scratch import stage
@@ -44,4 +44,4 @@ def lap_time_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def team_form_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: how often team form sees its own race, and how much that flatters it."""
-    return audits.team_form_leak_audit(dated_results(Archive(spark, data_dir)))
+    return audits.team_form_leak_audit(dated_finishes(Archive(spark, data_dir)))

@@ -5,56 +5,43 @@ from pyspark.sql import functions as F
 
 from pitwall.conventions import FEATURES, LABEL, RESULT_ORDER
 from pitwall.operators import diagnostics, features, profiling
-from pitwall.operators.master import dated_results, join_driver_standings, join_qualifying
+from pitwall.operators.master import dated_finishes, join_driver_standings, join_qualifying
 from pitwall.operators.splitting import model_columns
 from pitwall.plans.cleaning import CLEANED_TABLE, cleaned_rows
-from pitwall.session import run_together
-from pitwall.sources import files
 from pitwall.sources.archive import Archive
-from pitwall.sources.csv_tables import read_csv, write_csv
-from pitwall.sources.outputs import output_folder, publish_all
+from pitwall.sources.outputs import output_folder, publish, publish_all, read_published
 from pitwall.sources.scratch import stage
 
 FEATURE_TABLE = "features.csv"
 
 
+def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish an archive's cleaned table as CSV, and run the feature job on those files."""
+    folder = output_folder(spark, output_dir)
+    cleaned = publish(cleaned_rows(spark, data_dir), folder, CLEANED_TABLE)
+    return _run_feature_job(cleaned, folder, FEATURE_TABLE, in_time_order=False)
+
+
 def publish_features(
-    spark: SparkSession, cleaned_path: str, output_dir: str, in_time_order: bool = False
+    spark: SparkSession,
+    cleaned_path: str,
+    output_dir: str,
+    table_name: str = FEATURE_TABLE,
+    in_time_order: bool = False,
 ) -> DataFrame:
-    """Add the features to a cleaned CSV table, and publish the result with its diagnostics.
+    """Add the features to a stored cleaned table, and publish the result with its diagnostics.
 
-    ``in_time_order`` sorts the published files by the calendar, at the price of one more shuffle.
+    A ``table_name`` without ``.csv`` publishes the table as Parquet. ``in_time_order`` sorts the
+    published files by the calendar, at the price of one more shuffle.
     """
-    table = stage(features.add_features(read_csv(spark, cleaned_path)))
-
-    def publish_table() -> None:
-        rows = table.orderBy(*map(F.asc_nulls_last, RESULT_ORDER)) if in_time_order else table
-        write_csv(rows, files.child(output_dir, FEATURE_TABLE))
-
-    def publish_reports() -> None:
-        checks = {
-            "feature_nulls": profiling.feature_nulls(table, FEATURES),
-            "target_correlations": diagnostics.target_correlations(table),
-            "feature_histograms": diagnostics.feature_histograms(table),
-            "grid_histogram_by_class": diagnostics.grid_histogram_by_class(table),
-        }
-        publish_all(checks, output_dir)
-
-    run_together(spark, [publish_table, publish_reports])
-    return table
-
-
-def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish an archive's cleaned table, and run the feature job on it."""
-    folder = output_folder(spark, output_dir)
-    cleaned_path = files.child(folder, CLEANED_TABLE)
-    write_csv(cleaned_rows(spark, data_dir), cleaned_path)
-    return publish_features(spark, cleaned_path, folder)
+    cleaned = read_published(spark, cleaned_path)
+    return _run_feature_job(cleaned, output_dir, table_name, in_time_order)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's columns of the feature table, straight from the archive."""
-    return model_columns(features.add_features(features.feature_inputs(Archive(spark, data_dir))))
+    entries = features.feature_inputs(Archive(spark, data_dir).with_spread_results())
+    return model_columns(features.add_features(entries))
 
 
 def podium_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,19 +70,19 @@ def results_with_team_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """A driver's mean finish before every result, over three, five and ten starts."""
     windows = {f"avg_finish_last{size}": size for size in (3, 5, 10)}
-    rows = features.add_driver_form(dated_results(Archive(spark, data_dir)), windows)
+    rows = features.add_driver_form(dated_finishes(Archive(spark, data_dir)), windows)
     return rows.select("result_id", "driver_id", *windows)
 
 
 def constructor_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team's best finish, averaged over its five result rows before every result."""
-    rows = features.add_constructor_form(dated_results(Archive(spark, data_dir)))
+    rows = features.add_constructor_form(dated_finishes(Archive(spark, data_dir)))
     return rows.select("result_id", "constructor_id", "best_finish", features.TEAM_FORM)
 
 
 def career_podium_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A driver's starts, podiums and podium rate before every result."""
-    rows = features.add_career_podium_rate(dated_results(Archive(spark, data_dir)))
+    rows = features.add_career_podium_rate(dated_finishes(Archive(spark, data_dir)))
     return rows.select(
         "result_id", "driver_id", "prior_starts", "prior_podiums", features.CAREER_RATE
     )
@@ -115,3 +102,18 @@ def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.add_gap_to_leader(rows).select(
         "result_id", "race_id", "driver_id", "points_driver_standing", "points_gap_to_leader"
     )
+
+
+def _run_feature_job(
+    cleaned: DataFrame, folder: str, table_name: str, in_time_order: bool
+) -> DataFrame:
+    table = stage(features.add_features(cleaned))
+    outputs = {
+        table_name: table.orderBy(*map(F.asc_nulls_last, RESULT_ORDER)) if in_time_order else table,
+        "feature_nulls": profiling.feature_nulls(table, FEATURES),
+        "target_correlations": diagnostics.target_correlations(table),
+        "feature_histograms": diagnostics.feature_histograms(table),
+        "grid_histogram_by_class": diagnostics.grid_histogram_by_class(table),
+    }
+    publish_all(outputs, folder)
+    return table

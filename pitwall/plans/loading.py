@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.conventions import RESULT_ORDER
 from pitwall.operators import master, profiling
-from pitwall.operators.timeline import number_rows
+from pitwall.operators.timeline import Timeline
 from pitwall.sources.archive import Archive
 from pitwall.sources.outputs import output_folder, publish
-from pitwall.sources.scratch import stage
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +39,8 @@ def chronological_results(
 ) -> DataFrame:
     """Number all results in time order, and publish them as files that follow that order."""
     dated = master.dated_results(Archive(spark, data_dir))
-    calendar = stage(dated.select("result_id", "race_id", "season", "round_no"))
-    numbered = number_rows(calendar, RESULT_ORDER)
+    calendar = dated.select("result_id", "race_id", "season", "round_no")
+    numbered = Timeline.number_rows(calendar, RESULT_ORDER)
     return publish(numbered, output_folder(spark, output_dir), "chronological_results")
 
 

@@ -80,6 +80,7 @@ LEFT JOIN (SELECT race_id, constructor_id, points AS points_constructor_standing
                   standing_position AS position_constructor_standing
            FROM {loaded("constructor_standings")}) USING (race_id, constructor_id)
 """
+_STATUSES = f"LEFT JOIN {loaded('statuses')} USING (status_id)"
 
 MASTER_TABLE = f"""
 SELECT * EXCLUDE (q1_seconds, q2_seconds, q3_seconds), q1_seconds, q2_seconds, q3_seconds
@@ -117,4 +118,4 @@ RESULTS_WITH_CONSTRUCTORS = _results_by("constructor_id", _CONSTRUCTORS)
 RESULTS_WITH_QUALIFYING = _results_by("race_id, driver_id", _QUALIFYING)
 RESULTS_WITH_DRIVER_STANDINGS = _results_by("race_id, driver_id", _DRIVER_STANDINGS)
 RESULTS_WITH_CONSTRUCTOR_STANDINGS = _results_by("race_id, constructor_id", _CONSTRUCTOR_STANDINGS)
-RESULTS_WITH_STATUSES = _results_by("status_id", f"LEFT JOIN {loaded('statuses')} USING (status_id)")
+RESULTS_WITH_STATUSES = _results_by("status_id", _STATUSES)

@@ -150,7 +150,8 @@ def boosted_feature_attributions(
     folder = output_folder(spark, output_dir)
     train, test = split_by_season(stage(feature_matrix(spark, data_dir)))
     model = fit_boosted(train) if model_path is None else load_model(spark, model_path)
-    contributions = publish(attributions.feature_contributions(model, test), folder, "contributions")
+    explained = attributions.feature_contributions(model, test)
+    contributions = publish(explained, folder, "contributions")
     importance = publish(attributions.feature_importance(contributions), folder, "importance")
     joined = contributions.join(importance, "feature")
     return joined.select(*contributions.columns, "importance", "rank_no")

@@ -9,17 +9,24 @@ from pitwall.functions.parsing import parse_date, parse_decimal, parse_integer
 from pitwall.sources import files
 from pitwall.sources.schemas import PUBLISHED_COLUMNS, ColumnTypes
 
+# Standard CSV doubles a quote where Spark would by default put a backslash before it.
+_DIALECT = {"header": True, "escape": '"'}
 
-def write_csv(rows: DataFrame, path: str, null_text: str = "") -> None:
-    """Write a folder of CSV parts, each with a header, in place of an earlier table."""
+
+def write_csv(rows: DataFrame, path: str, null_text: str = "") -> DataFrame:
+    """Write CSV parts with headers in place of an earlier table, and read them back typed."""
+    spark = rows.sparkSession
+    files.require_replaceable(spark, path)
     rows.write.csv(
         path,
         mode="overwrite",
-        header=True,
-        escape='"',
         nullValue=null_text,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **_DIALECT,
+    )
+    return spark.read.csv(
+        path, rows.schema, mode="FAILFAST", nullValue=null_text, multiLine=True, **_DIALECT
     )
 
 
@@ -40,7 +47,7 @@ def read_csv(
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV table at {path}")
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
     text = text.toDF(*_declared_names(text.columns, types, aliases or {}))
     return parse_columns(text, types)
 

@@ -1,7 +1,12 @@
 """The few file-system calls the library needs, on any storage that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in the folder of a table or model: parts, markers, partitions and stages.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_[A-Za-z].*|\..*\.crc|\w+=.*|metadata|stages")
+
 
 def child(folder: str, *names: str) -> str:
     """A path or URI below a folder."""
@@ -10,38 +15,39 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that a glob pattern matches."""
-    system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it is absent, and its own name if it is a file."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless the path is free or holds only an earlier Spark output."""
+    foreign = [name for name in names_in(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"Not replacing {path}: {foreign[0]} is no table or model file")
 
 
 def stamp(spark: SparkSession, path: str) -> str:
     """The size and modification time of a file or folder, for noticing that it has changed."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     size = system.getContentSummary(location).getLength()
     return f"{size}@{system.getFileStatus(location).getModificationTime()}"
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half written."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and is removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"Refusing to use an existing folder as scratch space: {path}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path or URI."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

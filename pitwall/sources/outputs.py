@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.session import run_together
 from pitwall.sources import files
+from pitwall.sources.csv_tables import read_csv, write_csv
 from pitwall.sources.scratch import scratch_path
 
 
@@ -16,10 +17,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one of that name, and read it back."""
-    path = files.child(folder, name)
+    """Write a table in place of an earlier one of that name, and read it back.
+
+    A name that ends in ``.csv`` is written as CSV, any other as Parquet.
+    """
+    spark, path = rows.sparkSession, files.child(folder, name)
+    if name.endswith(".csv"):
+        return write_csv(rows, path)
+    files.require_replaceable(spark, path)
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """A published table with its types, from CSV or Parquet as its name says."""
+    is_csv = files.child(path).endswith(".csv")
+    return read_csv(spark, path) if is_csv else spark.read.parquet(path)
 
 
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

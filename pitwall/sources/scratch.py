@@ -33,15 +33,29 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into scratch Parquet and continue from there.
+    """Compute rows once into a columnar scratch table and continue from there.
 
     This cuts the lineage, survives the loss of executors, lets each later pass read only its own
     columns, and gives the optimizer the table's true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+class RollingStage:
+    """Stages one iterate after another, freeing each one's space once the next is stored."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Stage the next iterate. The one before it can no longer be read afterwards."""
+        spark = rows.sparkSession
+        previous, self._latest = self._latest, scratch_path(spark)
+        staged = _store(rows, self._latest)
+        if previous is not None:
+            system, location = files.resolve(spark, previous)
+            system.delete(location, True)
+        return staged
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,8 +64,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # For these mostly numeric tables, ORC is smaller and quicker to write than Parquet.
+    rows.write.orc(path)
+    return rows.sparkSession.read.schema(rows.schema).orc(path)
+
+
 @functools.cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
+    """A new folder of this application's own, which is removed when the application ends."""
     folder = files.child(shared, f"pitwall-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
     return folder

@@ -35,7 +35,10 @@ def keep_amended_results(
         spark, files.child(output_dir, "amended_results"), latest.schema, ["result_id"]
     )
     quarantine = AppendTable(spark, files.child(output_dir, "quarantine"), rejected.schema)
-    queries = [start(latest, [Sink(table)], interval), start(rejected, [Sink(quarantine)], interval)]
+    queries = [
+        start(latest, [Sink(table)], interval),
+        start(rejected, [Sink(quarantine)], interval),
+    ]
     return RunningJob(queries, table.read)
 
 

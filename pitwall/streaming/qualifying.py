@@ -13,8 +13,12 @@ _ENTRY = ["race_id", "driver_id"]
 
 def best_laps(qualifying: DataFrame) -> DataFrame:
     """Each driver's lowest Q3 time in each race, as ``seconds``."""
-    timed = qualifying.select(*_ENTRY, lap_seconds("q3").alias("seconds"))
-    return timed.where("seconds IS NOT NULL").groupBy(*_ENTRY).agg(F.min("seconds").alias("seconds"))
+    return (
+        qualifying.select(*_ENTRY, lap_seconds("q3").alias("seconds"))
+        .where("seconds IS NOT NULL")
+        .groupBy(*_ENTRY)
+        .agg(F.min("seconds").alias("seconds"))
+    )
 
 
 def pole_board(laps: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def append_clean_master(
 
     def cleaned_batch(batch: DataFrame) -> DataFrame:
         keys = master.LOOKUP_KEYS
-        return cleaned(batch, {name: relevant_to(lookups[name], batch, keys[name]) for name in lookups})
+        relevant = {name: relevant_to(rows, batch, keys[name]) for name, rows in lookups.items()}
+        return cleaned(batch, relevant)
 
     folder = files.child(output_dir, "master_cleaned")
     table = AppendTable(results.sparkSession, folder, cleaned(results, lookups).schema)

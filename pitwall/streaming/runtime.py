@@ -86,4 +86,4 @@ def relevant_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     A left join would shuffle the whole table for every batch. This way round the batch's keys are
     the side that Spark broadcasts when they are few enough, and the table is only scanned.
     """
-    return table.join(batch.select(*keys), list(keys), "left_semi")
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")

@@ -5,6 +5,7 @@ import pytest
 
 from pitwall import build_session
 from tests.archives import damage, read_archive, write_archive
+from tests.helpers import KEEP_SMALL_PARTITIONS, session_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        # Hundreds of short queries run sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -39,15 +42,7 @@ def awkward_archive(small_archive, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
-    """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+def small_partitions(spark):
+    """Stop Spark from merging small partitions, so that a few rows are spread as many would be."""
+    with session_settings(spark, KEEP_SMALL_PARTITIONS):
+        yield

@@ -1,7 +1,25 @@
 """Small conveniences and brute-force answers that several tests share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def tuples(rows: DataFrame, *order: str) -> list[tuple]:

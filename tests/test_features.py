@@ -86,6 +86,7 @@ def test_positions_given_as_text_are_coerced(spark):
     assert tuples(rows) == [(1, 0, 3, 1, 20), (2, None, None, 0, None), (3, 7, 4, 0, 7)]
 
 
+@pytest.mark.usefixtures("small_partitions")
 def test_a_huge_group_of_copies_is_ordered_alike_for_driver_and_team(spark):
     copies = from_rows(spark, ROWS + [ROWS[9]] * 300, SCHEMA).repartition(5)
     table = features.add_features(copies, keep_history=True).where("result_id = 10")

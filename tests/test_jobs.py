@@ -73,9 +73,11 @@ def test_cleaning_accepts_results_without_the_unused_columns(spark, tmp_path):
     assert (row.grid, row.position_order, row.remark, row.season) == (None, 7, "kept, as is", None)
 
 
+@pytest.mark.usefixtures("small_partitions")
 def test_chronological_files_hold_the_rows_in_order(spark, awkward_archive, tmp_path):
     n_rows = loading.chronological_results(spark, awkward_archive, str(tmp_path)).count()
-    parts = [pyarrow.parquet.read_table(path)["seq_no"].to_pylist() for path in part_files(tmp_path)]
+    tables = map(pyarrow.parquet.read_table, part_files(tmp_path))
+    parts = [table["seq_no"].to_pylist() for table in tables]
     assert sum(parts, []) == list(range(1, n_rows + 1))
     assert max(map(len, parts)) < n_rows / 4
 
@@ -142,15 +144,16 @@ def test_the_whole_run_resumes_without_redoing_finished_stages(
         run()
     finished = part_files(out / cleaning.CLEANED_TABLE) + part_files(out / "logistic")
 
-    # A table that was cut short has some of its parts and no marker.
-    for lost in (*(out / features.FEATURE_TABLE).glob("_FINISHED*"),):
-        lost.unlink()
-    part_files(out / features.FEATURE_TABLE)[0].unlink()
+    # A table that was cut short lacks its marker and some of its parts.
+    half_written = out / features.FEATURE_TABLE
+    next(half_written.glob("_FINISHED*")).unlink()
+    part_files(half_written)[0].unlink()
 
-    train, test = sorted(run_sql(diagnostics_sql.SPLIT_SUMMARY, raw)["n_rows"].to_pylist())[::-1]
-    assert [row[:3] for row in tuples(run())] == [("boosted", train, test), ("logistic", train, test)]
+    sides = run_sql(f"FROM ({diagnostics_sql.SPLIT_SUMMARY}) ORDER BY last_season", raw)
+    sizes = sides["n_rows"].to_pylist()
+    assert [row[:3] for row in tuples(run())] == [("boosted", *sizes), ("logistic", *sizes)]
     assert all(path.exists() for path in finished)
-    assert_matches_sql(read_csv(spark, str(out / features.FEATURE_TABLE)), features_sql.FEATURE_TABLE, raw)
+    assert_matches_sql(read_csv(spark, str(half_written)), features_sql.FEATURE_TABLE, raw)
 
     monkeypatch.setattr(end_to_end, "write_csv", stop)
     assert run().count() == 2
@@ -175,7 +178,7 @@ def test_the_command_line_runs_a_query_and_saves_it(spark, small_archive, tmp_pa
 
 
 def test_command_line_arguments_follow_the_functions():
-    arguments = cli.build_parser().parse_args(["add_season", "archive", "out", "2024"])
+    parse = cli.build_parser().parse_args
+    arguments = parse(["add_season", "archive", "out", "2024"])
     assert (arguments.data_dir, arguments.output_dir, arguments.season) == ("archive", "out", 2024)
-    arguments = cli.build_parser().parse_args(["temporal_split", "a", "--first-test-season", "2010"])
-    assert arguments.first_test_season == 2010
+    assert parse(["temporal_split", "a", "--first-test-season", "2010"]).first_test_season == 2010

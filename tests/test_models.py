@@ -175,7 +175,8 @@ def test_picks_merge_repeated_entries_and_break_ties_by_id(spark):
         (1, None, 2020, 1, 1, 1.0),
     ]
     schema = "race_id int, driver_id int, season int, is_podium int, grid_position int"
-    assert tuples(pick_podiums(from_rows(spark, rows, f"{schema}, p_podium double")), "pick_no") == [
+    picks = pick_podiums(from_rows(spark, rows, f"{schema}, p_podium double"))
+    assert tuples(picks, "pick_no") == [
         (1, 5, 2020, 1, 9, 0.9, 1, True),
         (1, 3, 2020, 1, 3, 0.5, 2, True),
         (1, 4, 2020, 0, 2, 0.5, 3, True),

@@ -9,20 +9,19 @@ from pitwall.operators import features, master
 from pitwall.plans import evaluation, exploration
 from pitwall.plans import features as feature_plans
 from pitwall.sources.schemas import RAW_TABLES
-from tests.helpers import final_plan
+from tests.helpers import final_plan, session_settings
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_large(spark, small_partitions):
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with session_settings(spark, thresholds):
+        yield
 
 
 @pytest.fixture
@@ -62,5 +61,5 @@ def test_top_picks_are_cut_before_the_shuffle(spark, small_archive):
 def test_feature_windows_work_on_blocks_and_stay_in_the_jvm(spark, awkward_archive):
     plan = final_plan(feature_plans.feature_matrix(spark, awkward_archive))
     for key in ("driver_id", "constructor_id"):
-        assert re.search(rf"Exchange hashpartitioning\({key}#\w+, _block#", plan)
+        assert re.search(rf"Exchange hashpartitioning\({key}#\w+, _block_{key}#", plan)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)

@@ -8,7 +8,8 @@ from pitwall.operators.small_tables import from_rows
 from pitwall.plans import loading, loading_sql
 from pitwall.sources import files
 from pitwall.sources.csv_tables import read_csv, write_csv
-from pitwall.sources.scratch import CHECKPOINT_SETTING, shared_folder, stage
+from pitwall.sources.outputs import publish, read_published
+from pitwall.sources.scratch import CHECKPOINT_SETTING, RollingStage, shared_folder, stage
 from pitwall.sources.versioned import AppendTable, KeyedTable
 from tests.archives import AWKWARD_TEXTS, write_archive
 from tests.comparison import assert_matches_sql
@@ -76,6 +77,19 @@ def test_an_absent_table_is_named(spark, tmp_path):
             query(spark, folder)
 
 
+@pytest.mark.parametrize("name", ["report", "report.csv"])
+def test_publishing_replaces_an_earlier_table_but_nothing_else(spark, tmp_path, name):
+    for n_rows in (3, 1):
+        publish(spark.range(n_rows).toDF("result_id"), str(tmp_path), name)
+    assert tuples(read_published(spark, str(tmp_path / name))) == [(0,)]
+
+    notes = tmp_path / name / "notes.txt"
+    notes.write_text("not a table")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish(spark.range(2), str(tmp_path), name)
+    assert notes.exists()
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3))
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in staged.inputFiles())
@@ -88,9 +102,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_existing_folder_never_becomes_scratch_space(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+def test_a_rolling_stage_keeps_only_its_latest_table(spark):
+    scratch = RollingStage()
+    first = scratch.advance(spark.range(3))
+    second = scratch.advance(first.selectExpr("id * 2 AS id"))
+    assert tuples(second) == [(0,), (2,), (4,)]
+    assert not any(files.exists(spark, path) for path in first.inputFiles())
 
 
 def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):

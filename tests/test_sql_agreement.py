@@ -1,25 +1,24 @@
 """Every query that SQL can state agrees with that SQL, on an archive with hot keys and dirt."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import pitwall.plans
+from pitwall.cli import commands
 from tests.archives import write_archive
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.helpers import KEEP_SMALL_PARTITIONS, session_settings
 
 
 def _stated_queries() -> dict:
-    """Each function of a plan module whose ``_sql`` neighbour has a constant of the same name."""
+    """Each query for which the ``_sql`` module beside it has a constant of the same name."""
     stated = {}
-    for module in pkgutil.iter_modules(pitwall.plans.__path__, "pitwall.plans."):
-        if module.name.endswith("_sql"):
-            queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                if isinstance(sql, str) and name.isupper() and name.lower() in queries:
-                    stated[name.lower()] = (queries[name.lower()], sql)
+    for name, query in commands().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and hasattr(import_module(beside), name.upper()):
+            stated[name] = (query, getattr(import_module(beside), name.upper()))
     return stated
 
 
@@ -38,7 +37,7 @@ def results(request, spark, awkward_archive):
         for item in request.session.items
         if item.function is test_query_agrees_with_its_sql
     ]
-    with ThreadPoolExecutor(4) as pool:
+    with session_settings(spark, KEEP_SMALL_PARTITIONS), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in selected}
 
 

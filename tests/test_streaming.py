@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 import pytest
 
-from pitwall import Archive
 from pitwall.models.scoring import load_model, score
 from pitwall.plans import cleaning_sql, live
 from pitwall.plans.pre_race import PRE_RACE_TABLE
@@ -13,13 +12,13 @@ from pitwall.streaming.qualifying import keep_pole_board
 from pitwall.streaming.runtime import read_arrivals
 from tests.archives import read_archive, write_archive, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.helpers import tuples
+from tests.helpers import session_settings, tuples
 
 RACES = [{"race_id": race, "season": 2020, "round_no": 10 - race} for race in range(1, 9)]
 
 
 @pytest.fixture
-def run_with_a_stop(tmp_path):
+def run_with_a_stop(spark, tmp_path):
     """Deliver two files, with a stop between them that makes Spark replay the first."""
 
     def run(job, table, first, second):
@@ -33,7 +32,8 @@ def run_with_a_stop(tmp_path):
         write_table(arrivals / "2.parquet", table, second)
         return job(str(arrivals), str(out))
 
-    return run
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield run
 
 
 def message(update_id, day, kind, result_id, **values) -> dict:
@@ -71,12 +71,13 @@ def test_amended_results_ignore_late_and_repeated_messages(spark, run_with_a_sto
     ]
 
 
-def test_activity_counts_a_message_once_on_its_stored_date(spark, run_with_a_stop, settings):
+def test_activity_counts_a_message_once_on_its_stored_date(spark, run_with_a_stop):
     def job(arrivals, out):
         return live.stream_update_activity(spark, arrivals, out)
 
-    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    assert tuples(run_with_a_stop(job, "result_updates", EARLY_MESSAGES, LATE_MESSAGES)) == [
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        table = run_with_a_stop(job, "result_updates", EARLY_MESSAGES, LATE_MESSAGES)
+    assert tuples(table) == [
         (date(2024, 3, 1), 1, 1, 1, 0, 0),
         (date(2024, 3, 20), 5, 4, 2, 1, 1),
     ]

@@ -1,14 +1,14 @@
 import random
 from collections import defaultdict
-from dataclasses import replace
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitwall.operators.small_tables import from_rows
-from pitwall.operators.timeline import Recent, Timeline, number_rows
+from pitwall.operators.timeline import Recent, Timeline
 from tests.helpers import final_plan, tuples
 
 SCHEMA = "key bigint, time bigint, id bigint, value bigint"
@@ -50,6 +50,7 @@ def history(timeline: Timeline, table) -> list[tuple]:
     return tuples(timeline.add_history(table, recent, sums).select("id", *recent, *sums), "id")
 
 
+@pytest.mark.usefixtures("small_partitions")
 @pytest.mark.parametrize("hot_key", [1, None])
 def test_a_hot_key_is_cut_into_small_blocks_and_stays_exact(spark, hot_key):
     rows = make_rows(6000, hot_key)
@@ -57,34 +58,36 @@ def test_a_hot_key_is_cut_into_small_blocks_and_stays_exact(spark, hot_key):
     timeline = Timeline.measure(table, "key", ORDER)
     assert timeline.hot_keys == (hot_key,)
 
-    block_sizes = defaultdict(int)
-    for row in rows:
-        block_sizes[row[0], sum(cut <= position(row) for cut in timeline.cuts)] += 1
-    assert max(block_sizes.values()) < len(rows) / 8
-    assert history(timeline, table) == brute_force(rows)
+    blocks = timeline.cut(table)
+    sizes = blocks.groupBy("key", timeline.block).count()
+    assert sizes.agg(F.max("count")).first()[0] < len(rows) / 8
+    assert history(timeline, blocks) == brute_force(rows)
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@search(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(0, 59), min_size=10, max_size=80))
 def test_results_do_not_depend_on_where_the_cuts_fall(spark, picks):
     rows = [(1 if key == 1 else None, *rest) for key, *rest in make_rows(60, 1)]
-    cuts = tuple(sorted(position(rows[pick]) for pick in picks))
-    timeline = replace(Timeline("key", tuple(ORDER)), hot_keys=(1, None), cuts=cuts)
-    assert history(timeline, from_rows(spark, rows, SCHEMA)) == brute_force(rows)
+    cuts = [position(rows[pick]) for pick in picks]
+    blocks = [(*row, 1 + sum(cut <= position(row) for cut in cuts)) for row in rows]
+    timeline = Timeline("key", ORDER, hot_keys=(1, None))
+    table = from_rows(spark, blocks, f"{SCHEMA}, {timeline.block} int")
+    assert history(timeline, table) == brute_force(rows)
 
 
 def test_without_a_hot_key_the_plan_is_one_plain_window(spark):
     table = spark.range(0, 1000, 1, 4).selectExpr("id % 50 AS key", "id AS time", "id")
     timeline = Timeline.measure(table, "key", ORDER)
     plan = final_plan(timeline.add_history(table, {"mean": Recent("id", 5)}, {"n": F.lit(1)}))
-    assert not timeline.cuts
+    assert not timeline.hot_keys
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
 
 
+@pytest.mark.usefixtures("small_partitions")
 def test_numbered_rows_are_spread_evenly_and_in_order(spark):
     rows = make_rows(2000, 1)
-    numbered = number_rows(from_rows(spark, rows, SCHEMA), ["key", *ORDER])
+    numbered = Timeline.number_rows(from_rows(spark, rows, SCHEMA), ["key", *ORDER])
     laid_out = numbered.select("id", "seq_no", F.spark_partition_id()).collect()
     assert [row.id for row in laid_out] == [row[2] for row in sorted(rows, key=position)]
     assert [row.seq_no for row in laid_out] == list(range(1, 2001))
