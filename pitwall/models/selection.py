@@ -28,7 +28,6 @@ from pitwall.operators.roc import Ranking
 from pitwall.operators.small_tables import from_rows, union_all
 from pitwall.operators.splitting import split_by_season
 from pitwall.session import run_together
-from pitwall.sources.scratch import stage
 
 
 def tune_boosted(
@@ -132,4 +131,4 @@ def exact_aucs(scored: Mapping) -> dict:
     together = union_all(
         rows.select(F.lit(name).alias("contender"), LABEL, SCORE) for name, rows in scored.items()
     )
-    return dict(Ranking(stage(together), by="contender").auc().select("contender", "auc").collect())
+    return dict(Ranking(together, by="contender").auc().select("contender", "auc").collect())

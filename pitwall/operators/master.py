@@ -16,6 +16,7 @@ from pitwall.operators.joins import attach
 from pitwall.operators.small_tables import union_all
 from pitwall.sources.archive import Tables
 from pitwall.sources.schemas import MASTER_ADDITIONS
+from pitwall.sources.scratch import stage
 
 LOOKUP_KEYS = {
     "races": ["race_id"],
@@ -118,9 +119,9 @@ def dated_results(tables: Tables, *race_columns: str) -> DataFrame:
 
 
 def dated_finishes(tables: Tables) -> DataFrame:
-    """``dated_results`` cut to what form and career figures read, for steps that store rows."""
+    """``dated_results`` cut to what form and career figures read, and staged for their passes."""
     entry = ("race_id", "driver_id", "constructor_id")
-    return dated_results(tables).select(*RESULT_ORDER, *entry, "position_order")
+    return stage(dated_results(tables).select(*RESULT_ORDER, *entry, "position_order"))
 
 
 def build_entries(tables: Tables) -> DataFrame:

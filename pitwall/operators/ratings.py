@@ -72,9 +72,9 @@ def strength_ratings(duels: DataFrame, prior: float = 10, tolerance: float = 1e-
     def update(log_strengths: DataFrame) -> DataFrame:
         imagined = f"{prior} / (s + 1)"
         upward, downward = "sum(won * t / (s + t))", "sum(lost / (s + t))"
+        opponents = log_strengths.selectExpr("id AS opponent", "x AS other")
         return (
-            records.join(log_strengths.selectExpr("id AS opponent", "x AS other"), "opponent")
-            .join(log_strengths, "id")
+            attach(attach(records, opponents, ["opponent"]), log_strengths, ["id"])
             .selectExpr("id", "won", "lost", "exp(x) AS s", "exp(other) AS t")
             .groupBy("id", "s")
             .agg(F.expr(f"ln(({upward} + {imagined}) / ({downward} + {imagined})) AS x"))

@@ -9,14 +9,13 @@ from pitwall.functions.racing import decade, podium_flag, starting_slot
 from pitwall.functions.statistics import pearson
 from pitwall.operators.master import join_races, join_statuses
 from pitwall.operators.pre_race import race_finishes
-from pitwall.operators.reports import race_winners
+from pitwall.operators.reports import race_winners, races_held
 from pitwall.operators.timeline import Timeline
 
 
-def driver_careers(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+def driver_careers(dated: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each driver's span, races, teams, wins, podiums and longest run of podiums."""
-    results = results.where(all_present(["driver_id", "race_id"]))
-    dated = join_races(results, races, ["season", "round_no"])
+    dated = dated.where(all_present(["driver_id", "race_id"]))
     finishes = race_finishes(dated, "driver_id").withColumn("podium", podium_flag("best_finish"))
     # The podiums of one run are those that follow the same number of races off the podium.
     finishes = Timeline.measure(dated, "driver_id", RACE_ORDER).add_history(
@@ -37,7 +36,7 @@ def driver_careers(results: DataFrame, races: DataFrame, drivers: DataFrame) ->
         F.sum("podiums").alias("n_podiums"),
         F.max("podiums").alias("longest_podium_run"),
     )
-    teams = results.groupBy("driver_id").agg(F.count_distinct("constructor_id").alias("n_teams"))
+    teams = dated.groupBy("driver_id").agg(F.count_distinct("constructor_id").alias("n_teams"))
     return (
         careers.join(teams, "driver_id")
         .join(drivers.select("driver_id", "driver_ref"), "driver_id", "left")
@@ -108,7 +107,6 @@ def circuit_grid_effect(results: DataFrame, races: DataFrame, circuits: DataFram
         join_races(results, races, ["circuit_id"])
         .groupBy("circuit_id")
         .agg(
-            F.count_distinct("race_id").alias("n_races"),
             F.expr("count_if(finish_position IS NULL) / count(*) AS dnf_rate"),
             F.expr(
                 "try_divide(count_if(grid = 1 AND position_order = 1), count_if(grid = 1))"
@@ -116,4 +114,8 @@ def circuit_grid_effect(results: DataFrame, races: DataFrame, circuits: DataFram
             pearson(starting_slot(), F.col("position_order")).alias("grid_finish_corr"),
         )
     )
-    return circuits.select("circuit_id", "circuit_name").join(figures, "circuit_id")
+    return (
+        circuits.select("circuit_id", "circuit_name")
+        .join(races_held(results, races, "circuit_id"), "circuit_id")
+        .join(figures, "circuit_id")
+    )

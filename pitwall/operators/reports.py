@@ -51,10 +51,10 @@ def class_balance(entries: DataFrame) -> DataFrame:
     return classes.withColumn("proportion", F.col("n") / F.sum("n").over(whole_report()))
 
 
-def races_per_season(results: DataFrame, races: DataFrame) -> DataFrame:
-    """The number of races with results in each season."""
-    held = join_races(results.select("race_id").distinct(), races, ["season"])
-    return held.where("season IS NOT NULL").groupBy("season").agg(F.count("*").alias("n_races"))
+def races_held(results: DataFrame, races: DataFrame, per: str = "season") -> DataFrame:
+    """The number of races with results per season, or per another column of ``races``."""
+    held = join_races(results.select("race_id").distinct(), races, [per])
+    return held.where(F.isnotnull(per)).groupBy(per).agg(F.count("*").alias("n_races"))
 
 
 def approx_season_counts(dated: DataFrame) -> DataFrame:

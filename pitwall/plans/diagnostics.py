@@ -9,6 +9,7 @@ from pitwall.operators.features import add_podium_label
 from pitwall.operators.master import counted_results, join_races
 from pitwall.plans.features import feature_matrix
 from pitwall.sources.archive import Archive
+from pitwall.sources.outputs import output_folder, publish
 from pitwall.sources.scratch import stage
 
 
@@ -44,13 +45,14 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_split(
-    spark: SparkSession, data_dir: str, first_test_season: int = FIRST_TEST_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_test_season: int = FIRST_TEST_SEASON,
 ) -> DataFrame:
-    """The feature matrix with each row's side of the split.
-
-    ``splitting.split_by_season`` delivers the same two sides as separate tables.
-    """
-    return splitting.add_split_name(feature_matrix(spark, data_dir), first_test_season)
+    """Publish the training and test sets in separate folders of ``split``, and return both."""
+    sides = splitting.add_split_name(feature_matrix(spark, data_dir), first_test_season)
+    return publish(sides, output_folder(spark, output_dir), "split", partition_by="split_name")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +64,20 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' features, centred and scaled with statistics of the training side alone."""
-    rows = stage(temporal_split(spark, data_dir))
+    rows = stage(_both_sides(spark, data_dir))
     profile = TrainingProfile.measure(rows.where("split_name = 'train'"))
     return profile.standardize(rows).select("split_name", "result_id", *FEATURES)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's gaps and distribution shift from the training to the test seasons."""
-    return diagnostics.feature_drift(temporal_split(spark, data_dir))
+    return diagnostics.feature_drift(_both_sides(spark, data_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's estimated median, quartiles and tails on both sides of the split."""
-    return diagnostics.approx_quantiles(temporal_split(spark, data_dir))
+    return diagnostics.approx_quantiles(_both_sides(spark, data_dir))
+
+
+def _both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.add_split_name(feature_matrix(spark, data_dir))

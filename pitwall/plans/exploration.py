@@ -44,7 +44,7 @@ def exploration_report(
             "class_balance": reports.class_balance(entries),
             "qualifying_missing": profiling.missing_rates(entries, SESSION_SECONDS),
             "top_constructors": reports.top_constructors(entries, tables["constructors"]),
-            "races_per_season": reports.races_per_season(results, tables["races"]),
+            "races_per_season": reports.races_held(results, tables["races"]),
         },
         output_folder(spark, output_dir),
     )
@@ -86,7 +86,7 @@ def top_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
 def races_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the calendar grew: the races with results in each season."""
     archive = Archive(spark, data_dir)
-    return reports.races_per_season(archive["race_results"], archive["races"])
+    return reports.races_held(archive["race_results"], archive["races"])
 
 
 def approx_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import ratings, records, teammates
-from pitwall.operators.master import dated_results
+from pitwall.operators.master import dated_finishes, dated_results
 from pitwall.sources.archive import Archive
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's span, teams, wins, podiums and longest run of podiums."""
     archive = Archive(spark, data_dir)
-    return records.driver_careers(archive["race_results"], archive["races"], archive["drivers"])
+    return records.driver_careers(dated_finishes(archive), archive["drivers"])
 
 
 def constructor_dominance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,17 +16,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_path(spark) if output_dir is None else str(output_dir)
 
 
-def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a table in place of an earlier one of that name, and read it back.
 
-    A name that ends in ``.csv`` is written as CSV, any other as Parquet.
+    A name that ends in ``.csv`` is written as CSV. Any other is written as Parquet, with one
+    folder for each value of ``partition_by`` if that is given.
     """
     spark, path = rows.sparkSession, files.child(folder, name)
     if name.endswith(".csv"):
         return write_csv(rows, path)
     files.require_replaceable(spark, path)
-    rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored if partition_by is None else stored.select(*rows.columns)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pitwall.models.scoring import load_model, score
 from pitwall.operators import master
 from pitwall.operators.reports import podium_rate_by_grid
 from pitwall.sources import files
-from pitwall.sources.archive import Tables
+from pitwall.sources.archive import Tables, normalize_missing
 from pitwall.sources.versioned import AppendTable, KeyedTable
 from pitwall.streaming.runtime import RunningJob, Sink, relevant_to, start
 
@@ -27,7 +27,8 @@ def append_clean_master(
     lookups = {name: lookups[name] for name in master.MASTER_INPUTS if name != "race_results"}
 
     def cleaned(batch: DataFrame, tables: Tables) -> DataFrame:
-        return master.drop_unused(master.build_master({**tables, "race_results": batch}))
+        inputs = {**tables, "race_results": normalize_missing(batch)}
+        return master.drop_unused(master.build_master(inputs))
 
     def cleaned_batch(batch: DataFrame) -> DataFrame:
         keys = master.LOOKUP_KEYS

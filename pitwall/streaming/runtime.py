@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.sources import files
-from pitwall.sources.archive import normalize_missing
 from pitwall.sources.schemas import TABLES, ddl
 from pitwall.sources.versioned import AppendTable
 
@@ -51,7 +50,7 @@ def read_arrivals(
 ) -> DataFrame:
     """The rows of an archive table as a stream of the Parquet files that land in a folder."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
-    return normalize_missing(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def start(stream: DataFrame, sinks: Sequence[Sink], interval: str | None) -> StreamingQuery:
@@ -62,12 +61,12 @@ def start(stream: DataFrame, sinks: Sequence[Sink], interval: str | None) -> Str
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        if number < sinks[0].table.next_version():
+        if sinks[0].table.has_version(number):
             # Already stored, but it must be computed again to bring Spark's own state forward.
             batch.write.format("noop").mode("append").save()
         for sink in sinks:
-            if number >= sink.table.next_version():
-                sink.table.commit(sink.rows_from(batch), number)
+            if not sink.table.has_version(number):
+                sink.table.commit(sink.rows_from(batch))
             batch = sink.table.written_as(number)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}

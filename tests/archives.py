@@ -100,6 +100,9 @@ def damage(tables: Rows) -> Rows:
                 if chance.random() < 0.05:
                     row[column] = chance.choice(choices)
 
+    for row in tables["result_updates"]:
+        if row["update_id"] % 20 == 0:
+            row["points"] = math.nan
     tables["result_files"] += [
         {"file_id": -1, "file_name": "odd.csv", "csv_text": _DELIVERY},
         {"file_id": -2, "file_name": "bad_header.csv", "csv_text": 'result_id,"grid\n1,2'},

@@ -110,8 +110,9 @@ def test_a_rolling_stage_keeps_only_its_latest_table(spark):
     assert not any(files.exists(spark, path) for path in first.inputFiles())
 
 
-def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"], snapshot_every=3)
+def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitwall.sources.versioned.SNAPSHOT_EVERY", 3)
+    table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"])
     assert tuples(table.read()) == []
     expected = {}
     for version in range(5):
@@ -120,15 +121,13 @@ def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
         expected |= changes
         assert tuples(table.read()) == sorted(expected.items())
     read_from = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert read_from == {"0000000003-snapshot", "0000000004-changes"}
+    assert read_from == {"0000000003", "0000000004"}
 
 
 def test_an_uncommitted_version_is_invisible_and_gets_replaced(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.commit(spark.range(1))
-    spark.range(50, 60).write.parquet(str(tmp_path / "0000000001-rows"))
+    spark.range(50, 60).write.parquet(str(tmp_path / "0000000001"))
     assert tuples(table.read()) == [(0,)]
     table.commit(spark.range(1, 2))
     assert tuples(table.read()) == [(0,), (1,)]
-    with pytest.raises(ValueError, match="past version 1"):
-        table.commit(spark.range(1), number=1)

@@ -92,7 +92,8 @@ def test_the_streamed_fact_table_equals_the_batch_one(spark, run_with_a_stop, aw
     assert_matches_sql(table, cleaning_sql.CLEANED_ROWS, awkward_archive)
 
 
-def test_podium_rates_add_up_over_batches(spark, run_with_a_stop, tmp_path):
+def test_podium_rates_add_up_over_batches(spark, run_with_a_stop, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitwall.sources.versioned.SNAPSHOT_EVERY", 1)
     archive = write_archive(tmp_path / "archive", races=RACES)
 
     def job(arrivals, out):
