@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.conventions import FEATURES, FIRST_TEST_SEASON
+from pitwall.conventions import FEATURES, FIRST_TEST_SEASON, LABEL
 from pitwall.models.scaling import TrainingProfile
-from pitwall.operators import diagnostics, profiling, splitting
+from pitwall.operators import correlations, diagnostics, profiling, splitting
 from pitwall.operators.features import add_podium_label
 from pitwall.operators.master import counted_results, join_races
 from pitwall.plans.features import feature_matrix
@@ -25,7 +25,7 @@ def present_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution in 40 equal-width bins."""
-    return diagnostics.feature_histograms(stage(feature_matrix(spark, data_dir).select(*FEATURES)))
+    return diagnostics.feature_histograms(_staged_matrix(spark, data_dir))
 
 
 def grid_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def grid_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their linear correlation with the podium label."""
-    return diagnostics.target_correlations(feature_matrix(spark, data_dir))
+    return correlations.target_correlations(_staged_matrix(spark, data_dir))
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among all features and the label, for spotting redundant features."""
-    return diagnostics.correlation_matrix(feature_matrix(spark, data_dir))
+    return correlations.correlation_matrix(_staged_matrix(spark, data_dir))
 
 
 def temporal_split(
@@ -79,5 +79,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.approx_quantiles(_both_sides(spark, data_dir))
 
 
+def _staged_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(feature_matrix(spark, data_dir).select(*FEATURES, LABEL))
+
+
 def _both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.add_split_name(feature_matrix(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.conventions import FEATURES, LABEL, RESULT_ORDER
-from pitwall.operators import diagnostics, features, profiling
+from pitwall.operators import correlations, diagnostics, features, profiling
 from pitwall.operators.master import dated_finishes, join_driver_standings, join_qualifying
 from pitwall.operators.splitting import model_columns
 from pitwall.plans.cleaning import CLEANED_TABLE, cleaned_rows
@@ -111,7 +111,7 @@ def _run_feature_job(
     outputs = {
         table_name: table.orderBy(*map(F.asc_nulls_last, RESULT_ORDER)) if in_time_order else table,
         "feature_nulls": profiling.feature_nulls(table, FEATURES),
-        "target_correlations": diagnostics.target_correlations(table),
+        "target_correlations": correlations.target_correlations(table),
         "feature_histograms": diagnostics.feature_histograms(table),
         "grid_histogram_by_class": diagnostics.grid_histogram_by_class(table),
     }

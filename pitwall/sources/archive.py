@@ -69,7 +69,8 @@ class Archive(Tables):
         """
         spread = Archive(self._spark, self._folder, self._multiline_csv)
         results = self.as_stored("race_results")
-        if results.rdd.getNumPartitions() < self._spark.sparkContext.defaultParallelism:
+        splits = results.select("result_id").rdd.getNumPartitions()
+        if splits < self._spark.sparkContext.defaultParallelism:
             results = results.repartition("result_id")
         spread._opened["race_results"] = normalize_missing(results)
         return spread
