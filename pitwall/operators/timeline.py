@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pitwall.operators.joins import attach
 from pitwall.sources.scratch import stage
 
+# A key with no more rows than this setting is quicker to window whole, whatever its share.
+MIN_HOT_ROWS_SETTING = "spark.pitwall.minHotKeyRows"
+_MIN_HOT_ROWS = "50000"
 # Whatever the size of the data, no more hot keys are collected and no more blocks are made.
 _MAX_HOT_KEYS = 4096
 _MAX_BLOCKS = 100_000
@@ -46,7 +49,9 @@ class Timeline:
             return cls(key, order)
         shares = min(_shuffle_partitions(rows), _MAX_HOT_KEYS)
         sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-        hot = sizes.where(F.col("_size") * shares > sizes.agg(F.sum("_size")).scalar())
+        one_share = sizes.agg(F.sum("_size") / shares).scalar()
+        minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS))
+        hot = sizes.where(F.col("_size") > F.greatest(one_share, F.lit(minimum)))
         return cls(key, order, tuple(row[key] for row in hot.collect()))
 
     @property

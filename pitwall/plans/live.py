@@ -1,7 +1,8 @@
 """The streaming jobs, each fed by the Parquet files that land in ``arrivals_dir``.
 
 Without an ``interval`` a job works off the files that have arrived and returns its table; run it
-again for later files. With one, such as ``"1 minute"``, it keeps running.
+again for later files. With one, such as ``"1 minute"``, it keeps running. The archive's
+tables are read as they are when the job starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession

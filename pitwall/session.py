@@ -22,6 +22,7 @@ def build_session(
     builder = (
         SparkSession.builder.appName("pitwall")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording a Python call site for every column expression slows plan building.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

@@ -14,9 +14,13 @@ from pitwall.sources.archive import Tables, normalize_missing
 from pitwall.sources.versioned import AppendTable, KeyedTable
 from pitwall.streaming.runtime import RunningJob, Sink, relevant_to, start
 
-_DRIVER_STATE = """
+_PODIUM_RATES = """
+    season bigint, grid_position bigint, n_starts bigint, n_podiums bigint, podium_rate double
+"""
+_DRIVER_FORM = """
     driver_id bigint, n_starts bigint, n_podiums bigint,
-    latest array<struct<season bigint, round_no bigint, result_id bigint, position_order bigint>>
+    latest array<struct<season bigint, round_no bigint, result_id bigint, position_order bigint>>,
+    career_podium_rate double, last_result_id bigint, avg_finish_last5 double
 """
 
 
@@ -45,13 +49,26 @@ def keep_podium_rates(
 ) -> RunningJob:
     """Keep the table ``podium_rates`` current, per season and starting position.
 
-    The state is twenty counters a season, so it needs no watermark and no result is too late.
+    A batch is counted and added to the twenty counters stored per season, so none is too late.
     """
-    dated = master.join_races(results, races, ["season"]).where("season IS NOT NULL")
-    rates = podium_rate_by_grid(dated, "season")
+    keys = ["season", "grid_position"]
     folder = files.child(output_dir, "podium_rates")
-    table = KeyedTable(results.sparkSession, folder, rates.schema, ["season", "grid_position"])
-    return RunningJob([start(rates, [Sink(table)], interval)], table.read)
+    table = KeyedTable(results.sparkSession, folder, _PODIUM_RATES, keys)
+
+    def merged(batch: DataFrame) -> DataFrame:
+        return (
+            podium_rate_by_grid(_dated(batch, races, "season"), "season")
+            .unionByName(table.read())
+            .groupBy(*keys)
+            .agg(
+                F.sum("n_starts").alias("n_starts"),
+                F.sum("n_podiums").alias("n_podiums"),
+                (F.sum("n_podiums") / F.sum("n_starts")).alias("podium_rate"),
+            )
+        )
+
+    needed = results.select("race_id", "grid", "position_order")
+    return RunningJob([start(needed, [Sink(table, merged)], interval)], table.read)
 
 
 def keep_driver_form(
@@ -63,35 +80,16 @@ def keep_driver_form(
     merge in any order, and a batch is reduced to them before it is shuffled.
     """
     folder = files.child(output_dir, "driver_form")
-    table = KeyedTable(results.sparkSession, folder, _DRIVER_STATE, ["driver_id"])
+    table = KeyedTable(results.sparkSession, folder, _DRIVER_FORM, ["driver_id"])
 
     def merged(batch: DataFrame) -> DataFrame:
-        dated = master.join_races(batch, races, ["season", "round_no"])
-        arrived = _driver_summaries(dated.where(all_present(["driver_id", "season", "round_no"])))
-        newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-        return (
-            arrived.unionByName(relevant_to(table.read(), batch, ["driver_id"]))
-            .groupBy("driver_id")
-            .agg(
-                F.sum("n_starts").alias("n_starts"),
-                F.sum("n_podiums").alias("n_podiums"),
-                F.slice(newest_first, 1, FORM_WINDOW).alias("latest"),
-            )
-        )
-
-    def read() -> DataFrame:
-        finishes = "array_compact(latest.position_order)"
-        return table.read().selectExpr(
-            "driver_id",
-            "n_starts",
-            "n_podiums / n_starts AS career_podium_rate",
-            "latest[0].result_id AS last_result_id",
-            f"""try_divide(aggregate({finishes}, 0D, (sum, finish) -> sum + finish),
-                           array_size({finishes})) AS avg_finish_last5""",
-        )
+        arrived = _driver_summaries(_dated(batch, races, "season", "round_no"))
+        stored = relevant_to(table.read(), batch, ["driver_id"]).select(*arrived.columns)
+        return _merge_driver_summaries(arrived.union(stored))
 
     needed = results.select("result_id", "race_id", "driver_id", "position_order")
-    return RunningJob([start(needed, [Sink(table, merged)], interval)], read)
+    query = start(needed.where("driver_id IS NOT NULL"), [Sink(table, merged)], interval)
+    return RunningJob([query], lambda: table.read().drop("n_podiums", "latest"))
 
 
 def append_predictions(
@@ -121,6 +119,11 @@ def append_predictions(
     return RunningJob([query], table.read)
 
 
+def _dated(batch: DataFrame, races: DataFrame, *columns: str) -> DataFrame:
+    """The batch's results whose race has all these columns, with those added."""
+    return batch.join(races.select("race_id", *columns).where(all_present(columns)), "race_id")
+
+
 def _driver_summaries(dated: DataFrame) -> DataFrame:
     """Per driver: one row with the counters, and up to five that each hold a latest result."""
     counters = dated.groupBy("driver_id").agg(
@@ -133,3 +136,23 @@ def _driver_summaries(dated: DataFrame) -> DataFrame:
         .select("driver_id", F.array(F.struct(*RESULT_ORDER, "position_order")).alias("latest"))
     )
     return counters.unionByName(latest, allowMissingColumns=True)
+
+
+def _merge_driver_summaries(summaries: DataFrame) -> DataFrame:
+    newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
+    finishes = F.array_compact("latest.position_order")
+    places = F.aggregate(finishes, F.lit(0.0), lambda total, finish: total + finish)
+    return (
+        summaries.groupBy("driver_id")
+        .agg(
+            F.sum("n_starts").alias("n_starts"),
+            F.sum("n_podiums").alias("n_podiums"),
+            F.slice(newest_first, 1, FORM_WINDOW).alias("latest"),
+        )
+        .select(
+            "*",
+            F.expr("n_podiums / n_starts AS career_podium_rate"),
+            F.expr("latest[0].result_id AS last_result_id"),
+            F.try_divide(places, F.array_size(finishes)).alias("avg_finish_last5"),
+        )
+    )

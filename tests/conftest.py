@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from pitwall import build_session
+from pitwall.operators.timeline import MIN_HOT_ROWS_SETTING
 from tests.archives import damage, read_archive, write_archive
 from tests.helpers import KEEP_SMALL_PARTITIONS, session_settings
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        MIN_HOT_ROWS_SETTING: "0",
         "spark.driver.memory": "4g",
         # Hundreds of short queries run sooner without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -155,7 +155,7 @@ def test_the_whole_run_resumes_without_redoing_finished_stages(
     assert all(path.exists() for path in finished)
     assert_matches_sql(read_csv(spark, str(half_written)), features_sql.FEATURE_TABLE, raw)
 
-    monkeypatch.setattr(end_to_end, "write_csv", stop)
+    monkeypatch.setattr(end_to_end, "publish", stop)
     assert run().count() == 2
     write_table(tmp_path / "raw" / "races.parquet", "races", tables["races"][1:])
     with pytest.raises(InterruptedError):

@@ -92,8 +92,7 @@ def test_the_streamed_fact_table_equals_the_batch_one(spark, run_with_a_stop, aw
     assert_matches_sql(table, cleaning_sql.CLEANED_ROWS, awkward_archive)
 
 
-def test_podium_rates_add_up_over_batches(spark, run_with_a_stop, tmp_path, monkeypatch):
-    monkeypatch.setattr("pitwall.sources.versioned.SNAPSHOT_EVERY", 1)
+def test_podium_rates_add_up_over_batches(spark, run_with_a_stop, tmp_path):
     archive = write_archive(tmp_path / "archive", races=RACES)
 
     def job(arrivals, out):
@@ -130,7 +129,10 @@ def lap(race_id, driver_id, q3) -> dict:
     return {"race_id": race_id, "driver_id": driver_id, "q3": q3}
 
 
-def test_the_pole_board_counts_each_driver_once(spark, run_with_a_stop):
+@pytest.mark.parametrize("snapshot_every", [1, 20])
+def test_the_pole_board_counts_drivers_once(spark, run_with_a_stop, monkeypatch, snapshot_every):
+    monkeypatch.setattr("pitwall.sources.versioned.SNAPSHOT_EVERY", snapshot_every)
+
     def job(arrivals, out):
         return live.stream_pole_board(spark, arrivals, out)
 

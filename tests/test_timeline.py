@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitwall.operators.small_tables import from_rows
-from pitwall.operators.timeline import Recent, Timeline
-from tests.helpers import final_plan, tuples
+from pitwall.operators.timeline import MIN_HOT_ROWS_SETTING, Recent, Timeline
+from tests.helpers import final_plan, session_settings, tuples
 
 SCHEMA = "key bigint, time bigint, id bigint, value bigint"
 ORDER = ["time", "id"]
@@ -75,6 +75,12 @@ def test_results_do_not_depend_on_where_the_cuts_fall(spark, picks):
     assert history(timeline, table) == brute_force(rows)
 
 
+def test_a_small_key_is_not_hot_whatever_its_share(spark):
+    table = from_rows(spark, make_rows(600, 1), SCHEMA)
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: "300"}):
+        assert Timeline.measure(table, "key", ORDER).hot_keys == ()
+
+
 def test_without_a_hot_key_the_plan_is_one_plain_window(spark):
     table = spark.range(0, 1000, 1, 4).selectExpr("id % 50 AS key", "id AS time", "id")
     timeline = Timeline.measure(table, "key", ORDER)
