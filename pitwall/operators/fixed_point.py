@@ -10,6 +10,8 @@ from pitwall.sources.scratch import RollingStage
 Update = Callable[[DataFrame], DataFrame]
 
 _MEMORY = 20
+# Steps cannot shrink below about this share of the largest unknown.
+_ROUNDING_NOISE = 1e-12
 
 
 def fixed_point(
@@ -35,11 +37,12 @@ def fixed_point(
             )
         )
         remembered = min(len(products) + 1, _MEMORY)
-        longest_step, *latest = history.selectExpr(
+        largest, longest_step, *latest = history.selectExpr(
+            "coalesce(max(abs(updates[0])), 0)",
             "coalesce(max(abs(steps[0])), 0)",
             *(f"sum(steps[0] * steps[{age}])" for age in range(remembered)),
         ).first()
-        if longest_step < tolerance:
+        if longest_step < tolerance + _ROUNDING_NOISE * largest:
             return history.selectExpr("id", "updates[0] AS x")
         products = np.pad(products, (1, 0))[:remembered, :remembered]
         products[0, :] = products[:, 0] = latest

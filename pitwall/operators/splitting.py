@@ -13,9 +13,11 @@ from pitwall.functions.statistics import total
 from pitwall.operators.master import row_weight
 
 
-def model_columns(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def model_columns(
+    rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
+) -> DataFrame:
     """The feature matrix: the features and the label, with the result and season they are of."""
-    return rows.select("result_id", "season", *features, LABEL)
+    return rows.select("result_id", "season", *features, label)
 
 
 def split_by_season(

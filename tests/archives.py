@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow
@@ -51,6 +52,13 @@ _DELIVERY = (
 )
 
 
+def message(update_id: int, day: int | None, kind: str, result_id: int, **values) -> dict:
+    """An amendment issued in the last minute of a day in March."""
+    issued_at = day and datetime(2024, 3, day, 23, 59)
+    keys = {"update_id": update_id, "issued_at": issued_at, "result_id": result_id}
+    return {**keys, "change_kind": kind, **values}
+
+
 def read_archive(folder: str) -> Rows:
     """Every table of a small archive as Python rows."""
     return {

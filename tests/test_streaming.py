@@ -1,6 +1,6 @@
 """Each job is stopped after its first batch is stored but before Spark has recorded that."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -10,7 +10,7 @@ from pitwall.plans.pre_race import PRE_RACE_TABLE
 from pitwall.plans.training import prepare_pre_race_scoring
 from pitwall.streaming.qualifying import keep_pole_board
 from pitwall.streaming.runtime import read_arrivals
-from tests.archives import read_archive, write_archive, write_table
+from tests.archives import message, read_archive, write_archive, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.helpers import session_settings, tuples
 
@@ -36,12 +36,6 @@ def run_with_a_stop(spark, tmp_path):
         yield run
 
 
-def message(update_id, day, kind, result_id, **values) -> dict:
-    issued_at = day and datetime(2024, 3, day, 23, 59)
-    keys = {"update_id": update_id, "issued_at": issued_at, "result_id": result_id}
-    return {**keys, "change_kind": kind, **values}
-
-
 EARLY_MESSAGES = [
     message(1, 20, "upsert", 1, grid=1),
     message(2, 20, "delete", 2, grid=2),
