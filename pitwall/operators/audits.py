@@ -62,7 +62,7 @@ def race_classification_audit(results: DataFrame) -> DataFrame:
 
 
 def reconcile_standings(standings: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
-    """Each published standing beside the driver's summed points before and after its round."""
+    """Each published standing beside its driver's summed points before and after its round."""
     published = in_championships(standings.where("points IS NOT NULL"), races)
     scored = in_championships(results.where("driver_id IS NOT NULL AND points != 0"), races)
     before = F.coalesce(F.sum("scored").over(earlier_in_season("driver_id")), F.lit(0.0))

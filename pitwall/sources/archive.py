@@ -20,13 +20,11 @@ class Archive(Tables):
 
     A table is ``<name>.parquet`` or ``<name>.csv``, either a file or a folder of parts. Tables are
     opened on first use, with missing markers and non-finite numbers turned into nulls.
-    ``multiline_csv=False`` lets Spark split large CSV files that have no quoted line breaks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline_csv: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._multiline_csv = multiline_csv
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -67,7 +65,7 @@ class Archive(Tables):
         This pays before wide joins and writes, which one CSV file or a few Parquet row groups would
         otherwise confine to a few tasks. A table with enough splits is not shuffled.
         """
-        spread = Archive(self._spark, self._folder, self._multiline_csv)
+        spread = Archive(self._spark, self._folder)
         results = self.as_stored("race_results")
         splits = results.select("result_id").rdd.getNumPartitions()
         if splits < self._spark.sparkContext.defaultParallelism:
@@ -79,7 +77,7 @@ class Archive(Tables):
         """A table with its declared types, its text exactly as the files have it."""
         types, path = TABLES[name], self.locate(name)
         if path.endswith(".csv"):
-            return read_csv(self._spark, path, types, COLUMN_ALIASES.get(name), self._multiline_csv)
+            return read_csv(self._spark, path, types, COLUMN_ALIASES.get(name))
         return self._spark.read.schema(ddl(types)).parquet(path)
 
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.functions.parsing import parse_date, parse_decimal, parse_integer
 from pitwall.sources import files
@@ -11,13 +12,16 @@ from pitwall.sources.schemas import PUBLISHED_COLUMNS, ColumnTypes
 
 # Standard CSV doubles a quote where Spark would by default put a backslash before it.
 _DIALECT = {"header": True, "escape": '"'}
+MAX_WHOLE_FILE_BYTES = 256 * 2**20
+# A part that holds line breaks is read by one task, so parts are kept small.
+_MAX_ROWS_PER_PART = 500_000
 
 
 def write_csv(rows: DataFrame, path: str, null_text: str = "") -> DataFrame:
     """Write CSV parts with headers in place of an earlier table, and read them back typed."""
     spark = rows.sparkSession
     files.require_replaceable(spark, path)
-    rows.write.csv(
+    rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_PART).csv(
         path,
         mode="overwrite",
         nullValue=null_text,
@@ -35,18 +39,15 @@ def read_csv(
     path: str,
     types: ColumnTypes = PUBLISHED_COLUMNS,
     aliases: Mapping[str, str] | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file or a folder of parts, binding the declared types by header name.
 
     Undeclared columns pass through as text, and values that do not fit their type become null.
     Parts whose headers disagree raise an error rather than shift values into other columns.
-
-    A file that may hold line breaks inside quotes has to be read by one task. Pass
-    ``multiline=False`` for a huge file known to have none, and Spark splits it.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV table at {path}")
+    multiline = not _should_split_files(spark, path)
     text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
     text = text.toDF(*_declared_names(text.columns, types, aliases or {}))
     return parse_columns(text, types)
@@ -63,6 +64,22 @@ def parse_columns(rows: DataFrame, types: ColumnTypes) -> DataFrame:
     )
 
 
+def _should_split_files(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and the files can be split at any line end.
+
+    They cannot if a value holds a line break, which leaves a line with an odd number of quotes or
+    with a carriage return inside it. The search for such a line is itself split.
+    """
+    if files.size(spark, path) <= MAX_WHOLE_FILE_BYTES:
+        return False
+    parts = spark.read.format("binaryFile").load(path)
+    if parts.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unfinished = (quotes % 2 == 1) | F.col("value").rlike(r"\r(?!\z)")
+    return spark.read.text(path, lineSep="\n").where(unfinished).isEmpty()
+
+
 def _parsed(name: str, kind: str) -> Column:
     if kind in ("bigint", "int"):
         return parse_integer(name, kind)

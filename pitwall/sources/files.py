@@ -34,11 +34,16 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Not replacing {path}: {foreign[0]} is no table or model file")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """The size and modification time of a file or folder, for noticing that it has changed."""
     system, location = resolve(spark, path)
-    size = system.getContentSummary(location).getLength()
-    return f"{size}@{system.getFileStatus(location).getModificationTime()}"
+    return f"{size(spark, path)}@{system.getFileStatus(location).getModificationTime()}"
 
 
 def touch(spark: SparkSession, path: str) -> None:

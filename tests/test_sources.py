@@ -13,7 +13,7 @@ from pitwall.sources.scratch import CHECKPOINT_SETTING, RollingStage, shared_fol
 from pitwall.sources.versioned import AppendTable, KeyedTable
 from tests.archives import AWKWARD_TEXTS, write_archive
 from tests.comparison import assert_matches_sql
-from tests.helpers import tuples
+from tests.helpers import session_settings, tuples
 
 
 def test_csv_round_trip_changes_nothing(spark, tmp_path):
@@ -47,11 +47,10 @@ def test_columns_bind_by_header_and_unknown_ones_pass_through(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_camel_case_archives_load_under_the_declared_names(spark, tmp_path, multiline):
+def test_camel_case_archives_load_under_the_declared_names(spark, tmp_path):
     (tmp_path / "results.csv").write_text("resultId,position,positionOrder,rank\n1,\\N,4,2\n")
     (tmp_path / "races.csv").write_text("raceId,year,round,name,date\n1,2009,2,Cup,2009-03-29\n")
-    archive = Archive(spark, str(tmp_path), multiline_csv=multiline)
+    archive = Archive(spark, str(tmp_path))
     assert archive["race_results"].first().asDict() == {
         "result_id": 1,
         "finish_position": None,
@@ -62,6 +61,22 @@ def test_camel_case_archives_load_under_the_declared_names(spark, tmp_path, mult
     assert archive["races"].first().race_date == datetime.date(2009, 3, 29)
 
 
+@pytest.mark.parametrize(
+    ("field", "value", "is_split"),
+    [('"a, ""b"""', 'a, "b"', True), ('"a\nb"', "a\nb", False), ("a\rb", "a\rb", False)],
+)
+def test_a_large_file_is_split_unless_a_value_has_a_line_break(
+    spark, tmp_path, monkeypatch, field, value, is_split
+):
+    monkeypatch.setattr("pitwall.sources.csv_tables.MAX_WHOLE_FILE_BYTES", 1000)
+    lines = ["result_id,race_name", *(f"{i}, plain " for i in range(500)), f"500,{field}", "501,x"]
+    (tmp_path / "table.csv").write_bytes("\n".join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = read_csv(spark, str(tmp_path / "table.csv"))
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert tuples(table) == [*((i, " plain ") for i in range(500)), (500, value), (501, "x")]
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("result_id,grid\n1,2\n")
     (tmp_path / "b.csv").write_text("grid,result_id\n3,4\n")
