@@ -74,6 +74,13 @@ def test_team_form_per_race_never_sees_the_current_race(entries):
     assert column(pre_race.add_constructor_form_per_race(entries), TEAM_FORM) == expected
 
 
+def test_a_later_race_never_changes_earlier_features(spark):
+    later = [(0, 5, 2021, 1, 1, 100, 1, 19, 1.0, 999), (-1, None, None, None, 2, 100, 1, 1, 1.0, 9)]
+    table = features.add_features(from_rows(spark, later + ROWS[::-1], SCHEMA).repartition(3))
+    rows = table.where("result_id > 0").orderBy("result_id").collect()
+    assert {name: [row[name] for row in rows] for name in BY_HAND} == BY_HAND
+
+
 def test_the_window_is_a_parameter(entries):
     last_finish = [None, None, None, 1, 4, 3, 5, 2, None, 6, 8, 1]
     assert column(features.add_features(entries, window=1), DRIVER_FORM) == last_finish

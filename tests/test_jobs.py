@@ -13,6 +13,7 @@ from pitwall.plans import (
     audits,
     cleaning,
     cleaning_sql,
+    diagnostics,
     diagnostics_sql,
     end_to_end,
     exploration,
@@ -109,6 +110,23 @@ def test_a_model_saved_by_training_scores_the_archive_later(spark, small_archive
     assert replaced.where("p_podium = p_before_save").count() == scores.count()
 
 
+def test_a_saved_boosted_model_is_explained_without_retraining(spark, awkward_archive, tmp_path):
+    tested = training.boosted_podium_model(spark, awkward_archive, str(tmp_path), TWO_TREES)
+    model_path = str(tmp_path / "boosted" / "model")
+    explained = training.boosted_feature_attributions(spark, awkward_archive, None, model_path)
+    columns = ["result_id", "season", "is_podium", "p_podium"]
+    assert tuples(explained.where("rank_no = 1").select(columns)) == tuples(tested.select(columns))
+
+
+def test_the_split_is_published_as_two_separate_sets(spark, small_archive, tmp_path):
+    diagnostics.temporal_split(spark, small_archive, str(tmp_path), first_test_season=2023)
+    train, test = (
+        set(pyarrow.parquet.read_table(folder)["season"].to_pylist())
+        for folder in (tmp_path / "split" / f"split_name={side}" for side in ("train", "test"))
+    )
+    assert (max(train), test) == (2022, {2023, 2024})
+
+
 def test_tuning_refits_and_saves_the_best_candidate(spark, small_archive, tmp_path):
     table = training.tune_boosted_model(spark, small_archive, str(tmp_path), TWO_TREES)
     candidates = table.orderBy("candidate_no").collect()

@@ -18,9 +18,28 @@ from tests.helpers import pairwise_auc, tuples
 FEW_TREES = BoostingSettings(trees=12)
 
 
-@pytest.fixture(scope="module")
-def matrix(spark, medium_archive):
-    return stage(feature_matrix(spark, medium_archive))
+def built_rows() -> list[tuple]:
+    """Rows whose label follows the grid and one more feature, with gaps, copies and an outlier."""
+    chance = np.random.default_rng(5)
+    rows = []
+    for result_id in range(6000):
+        values = [float(chance.integers(1, 21)), *chance.normal(size=len(FEATURES) - 1).tolist()]
+        label = int(chance.logistic() < 1 - 0.4 * values[0] + 1.5 * values[-1])
+        season = [None, 1980, 1980, 2010, 2010, 2017, 2018, *range(2020, 2025)][result_id % 12]
+        with_gaps = [None if chance.random() < 0.03 else value for value in values]
+        rows.append((result_id, season, *with_gaps, label))
+    nothing_known = [(-1, season, *[None] * len(FEATURES), 0) for season in (2010, 2021)]
+    absurd_lap = (-2, 2010, 20.0, 1e4, *[0.0] * 6, 0)
+    return [*rows, *rows[:50], *nothing_known * 20, absurd_lap]
+
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def matrix(request, spark, medium_archive):
+    if request.param == "sample":
+        return stage(feature_matrix(spark, medium_archive))
+    features = ", ".join(f"{name} double" for name in FEATURES)
+    schema = f"result_id bigint, season bigint, {features}, {LABEL} int"
+    return stage(from_rows(spark, built_rows(), schema).coalesce(2))
 
 
 @pytest.fixture(scope="module")
