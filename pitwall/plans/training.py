@@ -21,6 +21,8 @@ from pitwall.sources.archive import Archive
 from pitwall.sources.outputs import output_folder, publish
 from pitwall.sources.scratch import stage
 
+PRE_RACE_MODEL = "pre_race_model"
+
 _ROW = ("result_id", "season", LABEL)
 
 
@@ -54,11 +56,14 @@ def train_and_evaluate(
 
 
 def logistic_baseline(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_test_season: int = FIRST_TEST_SEASON,
 ) -> DataFrame:
     """Train, evaluate and save the logistic baseline, and return its scored test rows."""
-    rows = stage(feature_matrix(spark, data_dir))
-    return train_and_evaluate(rows, fit_logistic, "logistic", output_folder(spark, output_dir))
+    rows, folder = stage(feature_matrix(spark, data_dir)), output_folder(spark, output_dir)
+    return train_and_evaluate(rows, fit_logistic, "logistic", folder, first_test_season)
 
 
 def boosted_podium_model(
@@ -66,11 +71,12 @@ def boosted_podium_model(
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
+    first_test_season: int = FIRST_TEST_SEASON,
 ) -> DataFrame:
     """Train, evaluate and save the boosted model, and return its scored test rows."""
-    rows = stage(feature_matrix(spark, data_dir))
+    rows, folder = stage(feature_matrix(spark, data_dir)), output_folder(spark, output_dir)
     fit = partial(fit_boosted, settings=settings)
-    return train_and_evaluate(rows, fit, "boosted", output_folder(spark, output_dir))
+    return train_and_evaluate(rows, fit, "boosted", folder, first_test_season)
 
 
 def score_archive(
@@ -92,7 +98,8 @@ def score_with_saved_model(
     rows = stage(feature_matrix(spark, data_dir))
     fitted = fit_logistic(split_by_season(rows)[0])
     loaded = load_model(spark, save_model(fitted, model_folder(folder, "logistic")))
-    return _publish_scores(loaded, add_probability(fitted, rows, "p_before_save"), folder)
+    rows = add_probability(fitted, rows, "p_before_save")
+    return _publish_scores(loaded, rows, folder, "p_before_save")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,13 +164,11 @@ def boosted_feature_attributions(
     return joined.select(*contributions.columns, "importance", "rank_no")
 
 
-def prepare_pre_race_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str
-) -> tuple[DataFrame, str]:
-    """Publish the pre-race features, and save a baseline fitted on them; return table and path."""
+def prepare_pre_race_scoring(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Publish the pre-race features and a baseline fitted on them, as streamed scoring needs."""
     table = pre_race_feature_table(spark, data_dir, output_dir)
-    model = fit_logistic(split_by_season(table)[0])
-    return table, save_model(model, model_folder(output_dir, "pre_race_logistic"))
+    save_model(fit_logistic(split_by_season(table)[0]), output_dir, PRE_RACE_MODEL)
+    return table
 
 
 def pre_race_podium_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +177,5 @@ def pre_race_podium_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_podiums(add_probability(fit_logistic(train), test))
 
 
-def _publish_scores(model: PipelineModel, rows: DataFrame, folder: str) -> DataFrame:
-    compared = [name for name in rows.columns if name == "p_before_save"]
-    scored = score(model, rows).select(*_ROW, SCORE, *compared, "prediction")
-    return publish(scored, folder, "scores")
+def _publish_scores(model: PipelineModel, rows: DataFrame, folder: str, *also: str) -> DataFrame:
+    return publish(score(model, rows).select(*_ROW, SCORE, *also, "prediction"), folder, "scores")

@@ -7,7 +7,7 @@ import pytest
 from pitwall.models.scoring import load_model, score
 from pitwall.plans import cleaning_sql, live
 from pitwall.plans.pre_race import PRE_RACE_TABLE
-from pitwall.plans.training import prepare_pre_race_scoring
+from pitwall.plans.training import PRE_RACE_MODEL, prepare_pre_race_scoring
 from pitwall.streaming.qualifying import keep_pole_board
 from pitwall.streaming.runtime import read_arrivals
 from tests.archives import message, read_archive, write_archive, write_table
@@ -154,7 +154,8 @@ def test_a_running_job_can_be_read_between_batches(spark, tmp_path):
 def test_streamed_scores_equal_the_saved_models_batch_scores(
     spark, run_with_a_stop, small_archive, tmp_path
 ):
-    features, model_path = prepare_pre_race_scoring(spark, small_archive, str(tmp_path))
+    features = prepare_pre_race_scoring(spark, small_archive, str(tmp_path))
+    model_path = str(tmp_path / PRE_RACE_MODEL)
 
     def job(arrivals, out):
         features_path = str(tmp_path / PRE_RACE_TABLE)
