@@ -91,7 +91,7 @@ def test_the_baseline_minimizes_its_objective_on_filled_rows(train):
 def test_odds_ratios_are_those_of_the_optimum_on_complete_rows(train):
     complete = local(train).dropna(subset=list(FEATURES))
     found = local(odds_ratios(train)).set_index("term").loc[[*FEATURES, "intercept"]]
-    assert found.odds_ratio.tolist() == pytest.approx(np.exp(newton_solution(complete)), rel=1e-6)
+    assert found.odds_ratio.tolist() == pytest.approx(np.exp(newton_solution(complete)), rel=1e-9)
     assert found.feature_std[:-1].tolist() == pytest.approx(
         complete[list(FEATURES)].std(ddof=0).tolist()
     )
