@@ -52,6 +52,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file that does not exist yet, and return its full URI."""
+    system, location = resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    return system.makeQualified(location).toString()
+
+
 def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects for a path or URI."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

@@ -1,14 +1,29 @@
 """Scratch space on the cluster's shared storage, for results that must outlive an executor."""
 
 import functools
+import io
 import tempfile
+import threading
 import uuid
-
+import zipfile
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scoped_stages: ContextVar[list | None] = ContextVar("scoped_stages", default=None)
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
+_contexts_with_library: set[SparkContext] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pitwall-")
     if context.getCheckpointDir() is None:
@@ -41,6 +56,36 @@ def stage(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession))
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the stages made inside this block, or this decorated function, when it ends.
+
+    Whatever outlives the block must have been published, or be staged by ``stage_result``.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _scoped_stages.set(made)
+    try:
+        yield
+    finally:
+        _scoped_stages.reset(outer)
+        for spark, path in made:
+            _remove_stage(spark, path)
+
+
+def stage_result[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function stage the rows it returns, and remove the stages it made on the way."""
+
+    @functools.wraps(build)
+    def staged(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with temporary_stages():
+            rows = stage(build(*args, **kwargs))
+            kept = _scoped_stages.get().pop()
+        _note_stage(*kept)
+        return rows
+
+    return staged
+
+
 class RollingStage:
     """Stages one iterate after another, freeing each one's space once the next is stored."""
 
@@ -53,8 +98,7 @@ class RollingStage:
         previous, self._latest = self._latest, scratch_path(spark)
         staged = _store(rows, self._latest)
         if previous is not None:
-            system, location = files.resolve(spark, previous)
-            system.delete(location, True)
+            _remove_stage(spark, previous)
         return staged
 
 
@@ -64,10 +108,61 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, wherever the driver found it."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    # A package that is no folder came as an archive, which spark-submit has already shipped.
+    if context in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{scratch_path(spark)}.zip"
+    context.addPyFile(files.write_bytes(spark, path, content.getvalue()))
+    _contexts_with_library.add(context)
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    # For these mostly numeric tables, ORC is smaller and quicker to write than Parquet.
-    rows.write.orc(path)
-    return rows.sparkSession.read.schema(rows.schema).orc(path)
+    spark = rows.sparkSession
+    _note_stage(spark, path)
+    with _shuffle_files_released(spark):
+        # For these mostly numeric tables, ORC is smaller and quicker to write than Parquet.
+        rows.write.orc(path)
+    return spark.read.schema(rows.schema).orc(path)
+
+
+def _note_stage(spark: SparkSession, path: str) -> None:
+    if (made := _scoped_stages.get()) is not None:
+        made.append((spark, path))
+
+
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    system, location = files.resolve(spark, path)
+    system.delete(location, True)
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a stage's shuffle files once it is written, since nothing reads them again.
+
+    Otherwise they fill the executors' disks until the driver happens to collect its garbage. A
+    session that has made its own choice keeps it.
+    """
+    with _running_writes_lock:
+        is_ours = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _running_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _running_writes_lock:
+            if is_ours:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 @functools.cache
