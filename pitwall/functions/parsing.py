@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.missing import finite, quoted
 
+ANY_SPACE = r"\s"
 # Possessive quantifiers keep matching linear in the length of the text.
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -23,12 +24,22 @@ def parse_integer(name: str, kind: str = "bigint") -> Column:
     )
 
 
-def parse_decimal(name: str) -> Column:
-    """A finite decimal number such as ``4``, ``.5`` or ``1e1``, which may be padded with spaces."""
+def parse_whole_number(name: str, kind: str = "bigint") -> Column:
+    """An integer that fits its type, however it is written: ``3``, ``3.00``, ``3.`` or ``3e0``."""
     text = quoted(name)
-    return finite(
-        F.expr(rf"CASE WHEN {text} RLIKE r'^ *+{_DECIMAL} *+\z' THEN double({text}) END")
+    # The cast through a double is exact only below 2**53.
+    written_as_decimal = F.expr(
+        rf"""CASE WHEN {text} RLIKE r'^\s*+{_DECIMAL}\s*+\z'
+                  THEN if(double({text}) % 1 = 0 AND abs(double({text})) < {2**53},
+                          try_cast(double({text}) AS {kind}), NULL) END"""
     )
+    return F.coalesce(parse_integer(name, kind), written_as_decimal)
+
+
+def parse_decimal(name: str, padding: str = " ") -> Column:
+    """A finite decimal number such as ``4``, ``.5`` or ``1e1``, with any ``padding`` around it."""
+    text, pattern = quoted(name), rf"^{padding}*+{_DECIMAL}{padding}*+\z"
+    return finite(F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN double({text}) END"))
 
 
 def parse_date(name: str, kind: str = "date") -> Column:

@@ -1,11 +1,15 @@
 """Loading the archive, and the fact table as a whole and join by join."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.conventions import RESULT_ORDER
 from pitwall.operators import master, profiling
 from pitwall.operators.timeline import Timeline
-from pitwall.sources.archive import Archive
+from pitwall.sources.archive import Archive, normalize_missing
+from pitwall.sources.csv_records import CsvRecords
+from pitwall.sources.csv_tables import bind_columns
 from pitwall.sources.outputs import output_folder, publish
 
 
@@ -14,6 +18,34 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(Archive(spark, data_dir).load())
 
 
+def load_csv(
+    spark: SparkSession,
+    csv_path: str,
+    columns: str,
+    output_dir: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Load any CSV file or folder as the typed table ``loaded``, losing no record silently.
+
+    ``columns`` declares the types, as in ``"result_id bigint, race_name string"``. Broken records
+    go to ``csv_quarantine`` under ``quarantine_dir``; without one, they stop the job. Returns every
+    record with its outcome, a broken one with only its first field to tell which it is.
+    """
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(columns)}
+    records = CsvRecords.scan(spark, csv_path)
+    loaded = bind_columns(records.rows.where("outcome = 'ok'"), records.header, types)
+    if absent := [name for name in types if name not in loaded.columns]:
+        raise ValueError(f"{csv_path} lacks the declared columns {', '.join(absent)}")
+    if quarantine_dir is None:
+        records.require_sound()
+    else:
+        publish(records.broken(), quarantine_dir, "csv_quarantine")
+    publish(normalize_missing(loaded), output_folder(spark, output_dir), "loaded")
+    fields = F.expr("if(outcome = 'ok', fields, slice(fields, 1, 1))")
+    shown = records.rows.withColumn("fields", fields)
+    return normalize_missing(bind_columns(shown, records.header, types, keep=["outcome"]))
+
+
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and columns of each raw table."""
     return profiling.table_shapes(Archive(spark, data_dir).load())
@@ -31,7 +63,7 @@ def lap_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: each result with its race, driver, team, qualifying and standings."""
-    return master.build_master(Archive(spark, data_dir))
+    return master.build_master(Archive(spark, data_dir).load(master.MASTER_INPUTS))
 
 
 def chronological_results(

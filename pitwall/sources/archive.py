@@ -1,16 +1,23 @@
 """The archive: a folder with one Parquet or CSV table per name."""
 
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.functions.missing import finite, without_markers
 from pitwall.session import run_together
 from pitwall.sources import files
-from pitwall.sources.csv_tables import read_csv
-from pitwall.sources.schemas import COLUMN_ALIASES, RAW_TABLES, TABLE_ALIASES, TABLES, ddl
+from pitwall.sources.csv_tables import declared_names, parse_columns, read_csv
+from pitwall.sources.schemas import (
+    COLUMN_ALIASES,
+    OPTIONAL_COLUMNS,
+    RAW_TABLES,
+    TABLE_ALIASES,
+    TABLES,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -75,10 +82,19 @@ class Archive(Tables):
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with its declared types, its text exactly as the files have it."""
-        types, path = TABLES[name], self.locate(name)
+        types, path, aliases = TABLES[name], self.locate(name), COLUMN_ALIASES.get(name, {})
         if path.endswith(".csv"):
-            return read_csv(self._spark, path, types, COLUMN_ALIASES.get(name))
-        return self._spark.read.schema(ddl(types)).parquet(path)
+            return read_csv(self._spark, path, types, aliases)
+        schema = _parquet_schema(self._spark, path, files.stamp(self._spark, path))
+        rows = self._spark.read.schema(schema).parquet(path)
+        if rows.dtypes == list(types.items()):
+            return rows
+        rows = rows.toDF(*declared_names(rows.columns, types, aliases))
+        absent = [column for column in types if column not in rows.columns]
+        if required := [column for column in absent if column not in OPTIONAL_COLUMNS]:
+            raise ValueError(f"{path} lacks the required columns {', '.join(required)}")
+        rows = parse_columns(rows, types).withColumns(dict.fromkeys(absent, F.lit(None)))
+        return rows.select(*(F.col(column).try_cast(kind) for column, kind in types.items()))
 
 
 def normalize_missing(rows: DataFrame) -> DataFrame:
@@ -90,3 +106,9 @@ def normalize_missing(rows: DataFrame) -> DataFrame:
             if kind in ("string", "double")
         }
     )
+
+
+@lru_cache(maxsize=256)
+def _parquet_schema(spark: SparkSession, path: str, stamp: str) -> StructType:
+    """A table's own columns. Reading them takes a Spark job, so they are kept until it changes."""
+    return spark.read.parquet(path).schema

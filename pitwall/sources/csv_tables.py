@@ -1,19 +1,20 @@
 """CSV tables with a header, written and read so that a round trip changes nothing."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitwall.functions.parsing import parse_date, parse_decimal, parse_integer
+from pitwall.functions.missing import quoted
+from pitwall.functions.parsing import parse_date, parse_decimal, parse_whole_number
 from pitwall.sources import files
+from pitwall.sources.csv_records import CsvRecords
 from pitwall.sources.schemas import PUBLISHED_COLUMNS, ColumnTypes
 
 # Standard CSV doubles a quote where Spark would by default put a backslash before it.
 _DIALECT = {"header": True, "escape": '"'}
-MAX_WHOLE_FILE_BYTES = 256 * 2**20
-# A part that holds line breaks is read by one task, so parts are kept small.
+# Spark's reader gives each part to one task, so parts are kept small.
 _MAX_ROWS_PER_PART = 500_000
 
 
@@ -29,8 +30,15 @@ def write_csv(rows: DataFrame, path: str, null_text: str = "") -> DataFrame:
         ignoreTrailingWhiteSpace=False,
         **_DIALECT,
     )
+    return read_own_csv(spark, path, rows.schema, null_text)
+
+
+def read_own_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, null_text: str = ""
+) -> DataFrame:
+    """Read parts that ``write_csv`` made, whose layout is known and needs no checking."""
     return spark.read.csv(
-        path, rows.schema, mode="FAILFAST", nullValue=null_text, multiLine=True, **_DIALECT
+        path, schema, mode="FAILFAST", nullValue=null_text, multiLine=True, **_DIALECT
     )
 
 
@@ -43,57 +51,61 @@ def read_csv(
     """Read a CSV file or a folder of parts, binding the declared types by header name.
 
     Undeclared columns pass through as text, and values that do not fit their type become null.
-    Parts whose headers disagree raise an error rather than shift values into other columns.
+    No record is ever dropped or padded: a broken one, or parts whose headers disagree, raise a
+    ``ValueError`` that names the file. ``csv_records`` says what a record is.
     """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"No CSV table at {path}")
-    multiline = not _should_split_files(spark, path)
-    text = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
-    text = text.toDF(*_declared_names(text.columns, types, aliases or {}))
-    return parse_columns(text, types)
+    records = CsvRecords.scan(spark, path)
+    records.require_sound()
+    return bind_columns(records.rows, records.header, types, aliases)
+
+
+def bind_columns(
+    records: DataFrame,
+    header: list[str],
+    types: ColumnTypes,
+    aliases: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The columns to ``keep``, then a typed one for each of the ``fields``; empty ones are null."""
+    names = declared_names(header, types, aliases or {}, keep)
+    values = (f"nullif(get(fields, {i}), '') AS {quoted(name)}" for i, name in enumerate(names))
+    return parse_columns(records.selectExpr(*keep, *values), types)
 
 
-def parse_columns(rows: DataFrame, types: ColumnTypes) -> DataFrame:
+def parse_columns(
+    rows: DataFrame,
+    types: ColumnTypes,
+    parse_integer: Callable[[str, str], Column] = parse_whole_number,
+) -> DataFrame:
     """Give text columns their declared types. Columns that are absent or typed are left alone."""
+
+    def parsed(name: str, kind: str) -> Column:
+        if kind in ("bigint", "int"):
+            return parse_integer(name, kind)
+        return parse_decimal(name) if kind == "double" else parse_date(name, kind)
+
     return rows.withColumns(
         {
-            name: _parsed(name, types[name])
+            name: parsed(name, types[name])
             for name, kind in rows.dtypes
             if kind == "string" and types.get(name, "string") != "string"
         }
     )
 
 
-def _should_split_files(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and the files can be split at any line end.
+def declared_names(
+    header: list[str], types: ColumnTypes, aliases: Mapping[str, str], taken: Sequence[str] = ()
+) -> list[str]:
+    """The header with known spellings of declared columns renamed; an exact name always wins.
 
-    They cannot if a value holds a line break, which leaves a line with an odd number of quotes or
-    with a carriage return inside it. The search for such a line is itself split.
+    A name that is empty, repeated or ``taken`` gets its place in the header appended.
     """
-    if files.size(spark, path) <= MAX_WHOLE_FILE_BYTES:
-        return False
-    parts = spark.read.format("binaryFile").load(path)
-    if parts.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    unfinished = (quotes % 2 == 1) | F.col("value").rlike(r"\r(?!\z)")
-    return spark.read.text(path, lineSep="\n").where(unfinished).isEmpty()
-
-
-def _parsed(name: str, kind: str) -> Column:
-    if kind in ("bigint", "int"):
-        return parse_integer(name, kind)
-    if kind == "double":
-        return parse_decimal(name)
-    return parse_date(name, kind)
-
-
-def _declared_names(header: list[str], types: ColumnTypes, aliases: Mapping[str, str]) -> list[str]:
-    """The header with known spellings of declared columns renamed; an exact name always wins."""
-    names = []
-    for name in header:
+    names = list(taken)
+    for place, name in enumerate(header):
         snake_case = re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
         declared = aliases.get(snake_case, snake_case)
-        is_free = declared in types and declared not in header and declared not in names
-        names.append(declared if is_free else name)
-    return names
+        if declared in types and declared not in header and declared not in names:
+            name = declared
+        is_free = name and name.lower() not in map(str.lower, names)
+        names.append(name if is_free else f"{name}_{place}")
+    return names[len(taken) :]

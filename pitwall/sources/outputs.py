@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.session import run_together
 from pitwall.sources import files
 from pitwall.sources.csv_tables import read_csv, write_csv
+from pitwall.sources.schemas import PUBLISHED_COLUMNS, ColumnTypes
 from pitwall.sources.scratch import scratch_path
 
 
@@ -16,6 +17,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_path(spark) if output_dir is None else str(output_dir)
 
 
+def is_csv(path: str) -> bool:
+    """Whether a table's name or path says that it is CSV rather than Parquet."""
+    return files.child(path).endswith(".csv")
+
+
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a table in place of an earlier one of that name, and read it back.
 
@@ -23,7 +29,7 @@ def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None =
     folder for each value of ``partition_by`` if that is given.
     """
     spark, path = rows.sparkSession, files.child(folder, name)
-    if name.endswith(".csv"):
+    if is_csv(name):
         return write_csv(rows, path)
     files.require_replaceable(spark, path)
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -31,10 +37,11 @@ def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None =
     return stored if partition_by is None else stored.select(*rows.columns)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
+def read_published(
+    spark: SparkSession, path: str, csv_types: ColumnTypes = PUBLISHED_COLUMNS
+) -> DataFrame:
     """A published table with its types, from CSV or Parquet as its name says."""
-    is_csv = files.child(path).endswith(".csv")
-    return read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    return read_csv(spark, path, csv_types) if is_csv(path) else spark.read.parquet(path)
 
 
 def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

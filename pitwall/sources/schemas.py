@@ -91,8 +91,32 @@ TABLES: Mapping[str, ColumnTypes] = {
         "result_id": "bigint",
         **RESULT_VALUES,
     },
+    "race_entries": {
+        "entry_id": "bigint",
+        "race_id": "bigint",
+        "driver_id": "bigint",
+        "constructor_id": "bigint",
+        "grid": "bigint",
+    },
 }
 
+# Columns that no figure is computed from, and that a Parquet table may therefore lack.
+OPTIONAL_COLUMNS = (
+    "car_number",
+    "laps",
+    "finish_time",
+    "finish_millis",
+    "fastest_lap",
+    "fastest_lap_time",
+    "race_name",
+    "race_date",
+    "driver_name",
+    "constructor_name",
+    "nationality",
+    "dob",
+    "circuit_name",
+)
+
 # What the fact table adds to a result, in column order.
 MASTER_ADDITIONS: ColumnTypes = {
     "season": "bigint",
