@@ -1,10 +1,16 @@
-"""Joining per-group figures back onto the rows they were computed from."""
+"""Joins that stay spread over the cluster when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import shuffle_partitions
+from pitwall.sources.scratch import stage
+
+# A key that a lookup lists more often is dealt out in shares of about this many rows.
+ROWS_PER_SHARE = 1000
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to every row the columns of its group's summary row. A null key matches a null key.
@@ -18,3 +24,27 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFram
     same_group = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = rows.join(summary.withColumnsRenamed(renamed), F.expr(same_group), "left")
     return joined.drop(*renamed.values())
+
+
+def join_repeating(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to a lookup that may list one key any number of times.
+
+    Adaptive execution splits only the left side of a left join. So the lookup's keys are counted
+    now, the rows of a hot one are dealt into shares, and the rows that meet it go to every share.
+    """
+    keys = list(keys)
+    shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE), F.lit(shuffle_partitions(lookup)))
+    hot = lookup.dropna(subset=keys).groupBy(*keys).agg(shares.alias("_shares")).where("_shares > 1")
+    if hot.isEmpty():
+        return rows.join(lookup, keys, "left")
+    hot = stage(hot)
+    # Even identical rows are dealt out in turn. Staging keeps a retried task from dealing anew.
+    turn = F.monotonically_increasing_id()
+    dealt = attach(lookup, hot, keys).withColumn("_share", turn % F.coalesce("_shares", F.lit(1)))
+    every_share = F.expr("explode(sequence(0, coalesce(_shares, 1) - 1))")
+    return (
+        attach(rows, hot, keys)
+        .withColumn("_share", every_share)
+        .join(stage(dealt.drop("_shares")), [*keys, "_share"], "left")
+        .drop("_share", "_shares")
+    )

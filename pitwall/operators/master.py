@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.conventions import RESULT_ORDER, SESSION_SECONDS, SESSIONS
 from pitwall.functions.missing import quoted
 from pitwall.functions.parsing import lap_seconds
-from pitwall.operators.joins import attach
+from pitwall.operators.joins import attach, join_repeating
 from pitwall.operators.small_tables import union_all
 from pitwall.sources.archive import Tables
 from pitwall.sources.schemas import MASTER_ADDITIONS
@@ -81,7 +81,7 @@ def join_qualifying(rows: DataFrame, qualifying: DataFrame) -> DataFrame:
     Parsing comes first, so that a query that drops the text never shuffles it.
     """
     keys = LOOKUP_KEYS["qualifying"]
-    return rows.join(add_lap_seconds(qualifying.select(*keys, *SESSIONS)), keys, "left")
+    return join_repeating(rows, add_lap_seconds(qualifying.select(*keys, *SESSIONS)), keys)
 
 
 def join_driver_standings(rows: DataFrame, standings: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def join_driver_standings(rows: DataFrame, standings: DataFrame) -> DataFrame:
         "standing_position AS position_driver_standing",
         "wins",
     )
-    return rows.join(published, keys, "left")
+    return join_repeating(rows, published, keys)
 
 
 def join_constructor_standings(rows: DataFrame, standings: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def join_constructor_standings(rows: DataFrame, standings: DataFrame) -> DataFra
         "points AS points_constructor_standing",
         "standing_position AS position_constructor_standing",
     )
-    return rows.join(published, keys, "left")
+    return join_repeating(rows, published, keys)
 
 
 def join_statuses(rows: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -148,23 +148,37 @@ def drop_unused(master: DataFrame) -> DataFrame:
     return master.drop(*UNUSED_COLUMNS)
 
 
-def counted_results(tables: Tables, lap_times: bool = False) -> DataFrame:
+def counted_results(tables: Tables) -> DataFrame:
     """Results with ``n_copies``, the number of fact table rows that each stands for.
 
     Reports that only count rows take this in place of the fact table. Each lookup shrinks to its
-    repeated keys before the join, and copies are never spelled out. With ``lap_times``, qualifying
-    is joined in full for its times.
+    repeated keys before the join, and copies are never spelled out.
     """
     rows = tables["race_results"].withColumn(COPIES, F.lit(1).cast("bigint"))
-    per_driver = [tables["driver_standings"]]
-    if lap_times:
-        rows = join_qualifying(rows, tables["qualifying"])
-    else:
-        per_driver.append(tables["qualifying"])
     rows = _count_matches(rows, [tables["constructor_standings"]], ["race_id", "constructor_id"])
+    per_driver = [tables["driver_standings"], tables["qualifying"]]
     return _count_matches(rows, per_driver, ["race_id", "driver_id"])
 
 
+def counted_lap_times(tables: Tables, *columns: str) -> DataFrame:
+    """``counted_results`` cut to the keys and ``columns``, for counting which laps have a time.
+
+    Both sides are reduced before they meet. Equal results become one row, and a driver's listings
+    one row, with their best times, for each combination of sessions that are timed.
+    """
+    entry = LOOKUP_KEYS["qualifying"]
+    laps = (
+        add_lap_seconds(tables["qualifying"])
+        .groupBy(*entry, *map(F.isnull, SESSION_SECONDS))
+        .agg(F.count("*").alias("_listed"), *(F.min(name).alias(name) for name in SESSION_SECONDS))
+        .select(*entry, "_listed", *SESSION_SECONDS)
+    )
+    results = tables["race_results"].groupBy(*entry, "constructor_id", *columns).count()
+    rows = attach(results, laps, entry).withColumn(COPIES, F.expr("count * coalesce(_listed, 1)"))
+    rows = _count_matches(rows, [tables["constructor_standings"]], ["race_id", "constructor_id"])
+    return _count_matches(rows, [tables["driver_standings"]], entry).drop("count", "_listed")
+
+
 def row_weight(rows: DataFrame) -> Column:
     """How often a report counts each row: ``n_copies`` times if the table has that, else once."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)

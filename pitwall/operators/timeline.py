@@ -13,14 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitwall.functions.missing import quoted
 from pitwall.operators.joins import attach
+from pitwall.session import shuffle_partitions
 from pitwall.sources.scratch import stage
 
 # A key with no more rows than this setting is quicker to window whole, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.pitwall.minHotKeyRows"
 _MIN_HOT_ROWS = "50000"
-# Whatever the size of the data, no more hot keys are collected and no more blocks are made.
-_MAX_HOT_KEYS = 4096
+# No more blocks are made. A hot key outgrows a block, so fewer hot keys than this are collected.
 _MAX_BLOCKS = 100_000
 _UNCUT = -1
 
@@ -47,7 +48,7 @@ class Timeline:
         """Count the keys now, and note those with more rows than an average shuffle partition."""
         if key is None:
             return cls(key, order)
-        shares = min(_shuffle_partitions(rows), _MAX_HOT_KEYS)
+        shares = min(shuffle_partitions(rows), _MAX_BLOCKS)
         sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
         one_share = sizes.agg(F.sum("_size") / shares).scalar()
         minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, _MIN_HOT_ROWS))
@@ -70,7 +71,7 @@ class Timeline:
             return rows
         if not self._has_blocks:
             return rows.withColumn(self.block, F.lit(_UNCUT))
-        count = [_MAX_BLOCKS] if _shuffle_partitions(rows) > _MAX_BLOCKS else []
+        count = [_MAX_BLOCKS] if shuffle_partitions(rows) > _MAX_BLOCKS else []
         sort_order = map(F.asc_nulls_last, [*self._keys, *self.order])
         is_hot = self._is_hot()
         ranges = rows.where(is_hot).repartitionByRange(*count, *sort_order)
@@ -101,7 +102,7 @@ class Timeline:
         """Number all rows from 1, and lay them out in that order across their partitions."""
         timeline, counter = cls(None, order), {name: F.lit(1)}
         rows = timeline.cut(rows)
-        laid_out = rows.repartitionById(_shuffle_partitions(rows), timeline.block)
+        laid_out = rows.repartitionById(shuffle_partitions(rows), timeline.block)
         counted = timeline._carry_sums(timeline._sum_in_blocks(laid_out, counter), rows, counter)
         numbered = counted.withColumn(name, F.col(name) + 1).drop(timeline.block)
         return numbered.sortWithinPartitions(name)
@@ -190,11 +191,17 @@ class Timeline:
         )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """The partitions that a shuffle starts with, before adaptive execution merges small ones."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+def number_as_stored(scan: DataFrame, name: str = "seq_no") -> DataFrame:
+    """Number the rows of files from 1, taking the files by name and their rows in turn.
+
+    Each file must be read whole by one task. The rows keep the order they have, so none is sorted.
+    """
+    row_id = F.monotonically_increasing_id().alias("_id")
+    rows = stage(scan.select("*", F.col("_metadata.file_path").alias("_file"), row_id))
+    sizes = rows.groupBy("_file").agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
+    starts = Timeline(None, ["_file"]).add_history(sizes, sums={"_before": F.col("_size")})
+    numbered = rows.join(starts, "_file").withColumn(name, F.expr("_before + _id - _first + 1"))
+    return numbered.select(name, *map(quoted, scan.columns))
 
 
 def _sum_before(amount: Column | str, window: WindowSpec) -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.conventions import SESSION_SECONDS
 from pitwall.operators import profiling, reports
-from pitwall.operators.master import COPIES, counted_results, dated_results
+from pitwall.operators.master import counted_lap_times, counted_results, dated_results
 from pitwall.operators.small_tables import from_rows, union_all
 from pitwall.sources.archive import Archive
 from pitwall.sources.outputs import output_folder, publish_all
-from pitwall.sources.scratch import stage
+from pitwall.sources.scratch import stage, temporary_stages
 
 # Which columns of each report are its item and its measure in the long table.
 _HEADLINES = {
@@ -23,17 +23,15 @@ _HEADLINES = {
 }
 
 
+@temporary_stages()
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every exploration report as a table, and return their figures as one long table."""
     tables = Archive(spark, data_dir).load()
     results = tables["race_results"]
-    entries = stage(
-        counted_results(tables, lap_times=True).select(
-            "constructor_id", "grid", "position_order", *SESSION_SECONDS, COPIES
-        )
-    )
+    counted = counted_lap_times(tables, "grid", "position_order")
+    entries = stage(counted.drop("race_id", "driver_id"))
     widths = [(name, len(rows.columns)) for name, rows in tables.items()]
     published = publish_all(
         {
@@ -73,7 +71,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualifying_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of entries without a usable time in each qualifying session."""
-    entries = counted_results(Archive(spark, data_dir), lap_times=True)
+    entries = counted_lap_times(Archive(spark, data_dir))
     return profiling.missing_rates(entries, SESSION_SECONDS)
 
 

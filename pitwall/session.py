@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -33,6 +33,13 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 
