@@ -74,7 +74,10 @@ def build_parser() -> argparse.ArgumentParser:
             option = "--" + parameter.name.replace("_", "-")
             kind = _ARGUMENT_TYPES.get(parameter.annotation)
             if parameter.annotation is bool:
-                command.add_argument(option, action="store_true")
+                action = argparse.BooleanOptionalAction
+                command.add_argument(option, action=action, default=parameter.default)
+            elif parameter.annotation == Sequence[str]:
+                command.add_argument(option, nargs="+", default=parameter.default)
             elif kind and parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
             elif kind:

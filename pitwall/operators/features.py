@@ -6,21 +6,21 @@ race; and the leader gap uses standings published after the race. ``pre_race`` h
 do not leak, and ``audits`` measures both leaks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.conventions import BACK_OF_GRID, FORM_WINDOW, LABEL, PODIUM_PLACES, RESULT_ORDER
-from pitwall.functions.missing import all_present, quoted
+from pitwall.functions.missing import all_present, finite, quoted
+from pitwall.functions.parsing import ANY_SPACE, parse_decimal
 from pitwall.functions.racing import podium_flag, starting_slot
 from pitwall.operators.joins import attach
 from pitwall.operators.master import build_entries
 from pitwall.operators.timeline import Recent, Timeline
 from pitwall.session import run_together
 from pitwall.sources.archive import Tables
-from pitwall.sources.csv_tables import parse_columns
 from pitwall.sources.schemas import FEATURE_ADDITIONS
 from pitwall.sources.scratch import stage
 
@@ -42,11 +42,21 @@ _LOOKUP_VALUES = (
     "q2_seconds",
     "q3_seconds",
 )
+_INPUTS = (*RESULT_ORDER, *_TEAM_ENTRY, "driver_id", "grid", "position_order", *_LOOKUP_VALUES)
 
 
 def coerce_positions(rows: DataFrame) -> DataFrame:
-    """Make ``grid`` and ``position_order`` numbers if they arrive as text; bad text is null."""
-    return parse_columns(rows, {"grid": "bigint", "position_order": "bigint"})
+    """Make ``grid`` and ``position_order`` numbers: text becomes a decimal, and bad text null.
+
+    Columns that are numeric already keep their type, and lose only values that are not finite.
+    """
+    return rows.withColumns(
+        {
+            name: parse_decimal(name, ANY_SPACE) if kind == "string" else finite(F.col(name))
+            for name, kind in rows.dtypes
+            if name in ("grid", "position_order") and kind in ("string", "float", "double")
+        }
+    )
 
 
 def add_podium_label(rows: DataFrame, places: int = PODIUM_PLACES) -> DataFrame:
@@ -117,12 +127,29 @@ def add_features(
 ) -> DataFrame:
     """Add the label and all six derived features to the cleaned fact table, keeping every row.
 
-    The values are those of the single ``add_`` functions, but the rows are shuffled only three
-    times: by driver, by race and team, and by team. ``keep_history`` adds ``HISTORY_COLUMNS``.
+    The values are those of the single ``add_`` functions. ``keep_history`` adds
+    ``HISTORY_COLUMNS``.
+    """
+    numbered = number_rows(cleaned)
+    added = (*FEATURE_ADDITIONS, *(HISTORY_COLUMNS if keep_history else ()))
+    return widen(derive_features(numbered, window), numbered, added)
+
+
+def number_rows(cleaned: DataFrame) -> DataFrame:
+    """Stage the cleaned table with a number for each row.
+
+    The numbers order exact copies the same way for drivers and for teams, let even a huge group of
+    copies be cut into blocks, and are an evenly spread key for joining features back.
+    """
+    return stage(coerce_positions(cleaned).withColumn("_row", F.monotonically_increasing_id()))
+
+
+def derive_features(numbered: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """The label and features of ``number_rows``, beside only the numbers they are computed from.
+
+    These narrow rows are shuffled three times: by driver, by race and team, and by team.
     """
-    # Stored row numbers order exact copies the same way for drivers and for teams, and let even
-    # a huge group of copies be cut into blocks.
-    base = stage(coerce_positions(cleaned).withColumn("_row", F.monotonically_increasing_id()))
+    base = numbered.select("_row", *(name for name in _INPUTS if name in numbered.columns))
     order = (*_time_order(base), "_row")
     by_driver, by_team = run_together(
         base.sparkSession,
@@ -134,17 +161,32 @@ def add_features(
     rows = _null_without(_with_career_rate(rows), "driver_id", [DRIVER_FORM])
     rows = attach(rows, _race_figures(base), _TEAM_ENTRY)
     rows = _with_team_form(_with_gap_to_leader(_with_gap_to_pole(rows)), by_team, window)
-    rows = rows.withColumns({LABEL: podium_flag(), "grid_position": starting_slot()})
+    return rows.withColumns({LABEL: podium_flag(), "grid_position": starting_slot()})
+
 
-    kept = [quoted(name) for name in cleaned.columns if name not in FEATURE_ADDITIONS]
-    return rows.select(*kept, *FEATURE_ADDITIONS, *(HISTORY_COLUMNS if keep_history else ()))
+def widen(
+    derived: DataFrame,
+    numbered: DataFrame,
+    added: Collection[str] = FEATURE_ADDITIONS,
+    in_time_order: bool = False,
+) -> DataFrame:
+    """All columns of ``number_rows``, followed by the ``added`` ones of ``derive_features``.
+
+    Names and other text are joined back here, once. ``in_time_order`` sorts every row after the
+    rows that its history counts.
+    """
+    own = [name for name in numbered.columns if name != "_row" and name not in added]
+    if others := [quoted(name) for name in own if name not in _INPUTS]:
+        narrow = derived.select("_row", *(name for name in own if name in _INPUTS), *added)
+        derived = narrow.join(numbered.select("_row", *others), "_row")
+    if in_time_order:
+        derived = derived.orderBy(*map(F.asc_nulls_last, (*_time_order(derived), "_row")))
+    return derived.select(*map(quoted, own), *added)
 
 
 def feature_inputs(tables: Tables) -> DataFrame:
     """The fact table's rows, cut to the columns that features depend on."""
-    return build_entries(tables).select(
-        *RESULT_ORDER, *_TEAM_ENTRY, "driver_id", "grid", "position_order", *_LOOKUP_VALUES
-    )
+    return build_entries(tables).select(*_INPUTS)
 
 
 def _time_order(rows: DataFrame) -> tuple[str, ...]:

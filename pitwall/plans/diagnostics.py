@@ -10,7 +10,7 @@ from pitwall.operators.master import counted_results, join_races
 from pitwall.plans.features import feature_matrix
 from pitwall.sources.archive import Archive
 from pitwall.sources.outputs import output_folder, publish
-from pitwall.sources.scratch import stage
+from pitwall.sources.scratch import stage, stage_result, temporary_stages
 
 
 def feature_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.correlation_matrix(_staged_matrix(spark, data_dir))
 
 
+@temporary_stages()
 def temporal_split(
     spark: SparkSession,
     data_dir: str,
@@ -79,8 +80,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.approx_quantiles(_both_sides(spark, data_dir))
 
 
+@stage_result
 def _staged_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(feature_matrix(spark, data_dir).select(*FEATURES, LABEL))
+    return feature_matrix(spark, data_dir).select(*FEATURES, LABEL)
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> DataFrame:

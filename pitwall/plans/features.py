@@ -1,33 +1,37 @@
 """The feature job, and the standard features one by one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitwall.conventions import FEATURES, LABEL, RESULT_ORDER
+from pitwall.conventions import FEATURES, LABEL
 from pitwall.operators import correlations, diagnostics, features, profiling
 from pitwall.operators.master import dated_finishes, join_driver_standings, join_qualifying
 from pitwall.operators.splitting import model_columns
 from pitwall.plans.cleaning import CLEANED_TABLE, cleaned_rows
 from pitwall.sources.archive import Archive
-from pitwall.sources.outputs import output_folder, publish, publish_all, read_published
-from pitwall.sources.scratch import stage
+from pitwall.sources.outputs import is_csv, output_folder, publish, publish_all, read_published
+from pitwall.sources.scratch import stage, stage_result, temporary_stages
 
 FEATURE_TABLE = "features.csv"
+_STARTER = ("result_id", "race_id", "driver_id")
 
 
-def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish an archive's cleaned table as CSV, and run the feature job on those files."""
+@temporary_stages()
+def feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_time_order: bool = True
+) -> DataFrame:
+    """Publish an archive's cleaned table as CSV, and run ``publish_features`` on those files."""
     folder = output_folder(spark, output_dir)
     cleaned = publish(cleaned_rows(spark, data_dir), folder, CLEANED_TABLE)
-    return _run_feature_job(cleaned, folder, FEATURE_TABLE, in_time_order=False)
+    return _run_feature_job(cleaned, folder, FEATURE_TABLE, in_time_order)
 
 
+@temporary_stages()
 def publish_features(
     spark: SparkSession,
     cleaned_path: str,
     output_dir: str,
     table_name: str = FEATURE_TABLE,
-    in_time_order: bool = False,
+    in_time_order: bool = True,
 ) -> DataFrame:
     """Add the features to a stored cleaned table, and publish the result with its diagnostics.
 
@@ -44,6 +48,18 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_columns(features.add_features(entries))
 
 
+def stored_matrix(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
+    """The feature matrix in stored form, for jobs that pass over it again and again.
+
+    It comes from the published feature table at ``features_path``, and otherwise from the archive.
+    """
+    if features_path is None:
+        return stage_result(feature_matrix)(spark, data_dir)
+    if is_csv(features_path):
+        return stage_result(lambda: model_columns(read_published(spark, features_path)))()
+    return model_columns(read_published(spark, features_path))
+
+
 def podium_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's finish and whether it is a podium."""
     labelled = features.add_podium_label(Archive(spark, data_dir)["race_results"])
@@ -91,29 +107,27 @@ def career_podium_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's Q3 time and its gap to the best starter's."""
     archive = Archive(spark, data_dir)
-    rows = features.add_gap_to_pole(join_qualifying(archive["race_results"], archive["qualifying"]))
-    return rows.select("result_id", "race_id", "driver_id", "q3_seconds", "q3_gap_to_pole")
+    timed = join_qualifying(archive["race_results"], archive["qualifying"])
+    return features.add_gap_to_pole(stage(timed.select(*_STARTER, "q3_seconds")))
 
 
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's championship points and their gap to the best starter's."""
     archive = Archive(spark, data_dir)
-    rows = join_driver_standings(archive["race_results"], archive["driver_standings"])
-    return features.add_gap_to_leader(rows).select(
-        "result_id", "race_id", "driver_id", "points_driver_standing", "points_gap_to_leader"
-    )
+    ranked = join_driver_standings(archive["race_results"], archive["driver_standings"])
+    return features.add_gap_to_leader(stage(ranked.select(*_STARTER, "points_driver_standing")))
 
 
 def _run_feature_job(
     cleaned: DataFrame, folder: str, table_name: str, in_time_order: bool
 ) -> DataFrame:
-    table = stage(features.add_features(cleaned))
+    numbered = features.number_rows(cleaned)
+    derived = stage(features.derive_features(numbered).drop(*features.HISTORY_COLUMNS))
     outputs = {
-        table_name: table.orderBy(*map(F.asc_nulls_last, RESULT_ORDER)) if in_time_order else table,
-        "feature_nulls": profiling.feature_nulls(table, FEATURES),
-        "target_correlations": correlations.target_correlations(table),
-        "feature_histograms": diagnostics.feature_histograms(table),
-        "grid_histogram_by_class": diagnostics.grid_histogram_by_class(table),
+        table_name: features.widen(derived, numbered, in_time_order=in_time_order),
+        "feature_nulls": profiling.feature_nulls(derived, FEATURES),
+        "target_correlations": correlations.target_correlations(derived),
+        "feature_histograms": diagnostics.feature_histograms(derived),
+        "grid_histogram_by_class": diagnostics.grid_histogram_by_class(derived),
     }
-    publish_all(outputs, folder)
-    return table
+    return publish_all(outputs, folder)[table_name]

@@ -6,7 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitwall.functions.missing import MISSING_MARKERS, without_markers
-from pitwall.functions.parsing import csv_fields, lap_seconds, parse_decimal, parse_integer
+from pitwall.functions.parsing import (
+    csv_fields,
+    lap_seconds,
+    parse_decimal,
+    parse_integer,
+    parse_whole_number,
+)
+from pitwall.operators.features import add_grid_position, add_podium_label
 from pitwall.operators.small_tables import from_rows
 
 
@@ -76,3 +83,16 @@ def test_csv_fields_reject_broken_quoting_and_survive_long_lines(spark):
     assert parsed(spark, csv_fields, broken) == dict.fromkeys(broken)
     long_line = '"' + 'a""' * 100_000 + '"' + ",1" * 50_000
     assert len(parsed(spark, csv_fields, [long_line])[long_line]) == 50_001
+
+
+def test_positions_are_decimals_and_declared_integers_must_be_whole(spark):
+    decimals = {"3.00": 3, "2.5": 2.5, "4.": 4, ".5": 0.5, "1e1": 10, "\t-0\v": 0, "9" * 20: 1e20}
+    decimals |= dict.fromkeys(["PL", "12d", "1_0", "1,5", "1e999", "nan", "", "\u00a01"])
+    texts = from_rows(spark, [(text,) for text in decimals], "text string")
+    rows = add_podium_label(texts.selectExpr("text", "text AS grid", "text AS position_order"))
+    for row in add_grid_position(rows).withColumn("whole", parse_whole_number("text")).collect():
+        value = decimals[row.text]
+        assert (row.grid, row.position_order) == (value, value)
+        assert row.grid_position == (20 if value == 0 else value)
+        assert row.is_podium == (value is not None and value <= 3)
+        assert row.whole == (value if isinstance(value, int) else None)

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import Archive
 from pitwall.operators import features, master
-from pitwall.plans import evaluation, exploration
+from pitwall.plans import cleaning, evaluation, exploration
 from pitwall.plans import features as feature_plans
 from pitwall.sources.schemas import RAW_TABLES
 from tests.helpers import final_plan, session_settings
@@ -41,6 +42,52 @@ def test_every_join_of_the_fact_table_splits_a_hot_key(spark, small_archive, hot
     assert final_plan(master.build_master(tables)).count("SortMergeJoin(skew=true)") == 6
 
 
+def rows_per_task(rows, condition: str) -> list[int]:
+    """How many rows that meet a condition each of the last tasks produces."""
+    placed = rows.withColumn("task", F.spark_partition_id()).withColumn("hot", F.expr(condition))
+    return placed.toArrow().to_pandas().groupby("task").hot.sum().tolist()
+
+
+@pytest.mark.parametrize(
+    ("name", "join"),
+    [
+        ("qualifying", master.join_qualifying),
+        ("driver_standings", master.join_driver_standings),
+        ("constructor_standings", master.join_constructor_standings),
+    ],
+)
+def test_no_task_holds_a_key_that_is_hot_on_either_side(spark, hot_results, name, join):
+    def lookup(value: str):
+        columns = (f"{kind}({value}) AS {column}" for column, kind in RAW_TABLES[name].items())
+        return spark.range(0, 30_000, 1, 8).selectExpr(*columns)
+
+    keys = ("result_id", *master.LOOKUP_KEYS[name])
+    results = spark.range(100).selectExpr(*(f"nullif(id, 50) AS {key}" for key in keys))
+    joined = join(results, lookup("if(id >= 20000, 1, id)"))
+    assert joined.count() == 10_100
+    shares = rows_per_task(joined, "race_id <=> 1")
+    assert sum(shares) == 10_001 > 2 * max(shares)
+    shares = rows_per_task(join(hot_results, lookup("id")), "race_id <=> 1")
+    assert sum(shares) == 20_000 > 2 * max(shares)
+
+
+def test_lap_time_reports_reduce_both_sides_before_joining(spark, small_archive, hot_results):
+    listings = spark.range(30_000).selectExpr(
+        "1L AS race_id", "1L AS driver_id", "'80' AS q1", "'' AS q2", "if(id < 5, '79', '') AS q3"
+    )
+    tables = {name: rows.limit(0) for name, rows in Archive(spark, small_archive).items()}
+    counted = master.counted_lap_times(tables | {"race_results": hot_results, "qualifying": listings})
+    hot = counted.where("race_id = 1").select("q3_seconds", master.COPIES)
+    assert dict(hot.collect()) == {79: 20_000 * 5, None: 20_000 * 29_995}
+
+
+def test_text_crosses_one_shuffle_on_its_way_to_the_feature_table(spark, small_archive):
+    plan = final_plan(features.add_features(cleaning.cleaned_rows(spark, small_archive)))
+    lines = plan.splitlines()
+    assert sum("race_name" in line for line in lines if "FileScan" in line) == 1
+    assert sum("race_name" in line for line in lines if "Project" in line) == 1
+
+
 def test_joining_an_aggregate_back_splits_a_hot_key(hot_results):
     plan = final_plan(features.add_team_best_finish(hot_results))
     assert "SortMergeJoin(skew=true)" in plan
