@@ -1,7 +1,8 @@
 """Streaming jobs over the amendment feed.
 
-A message may be received again or late by any length of time and must still count exactly once,
-so these jobs set no watermark: their state holds one small entry per message.
+A message may be received again or late by any length of time and must still count exactly once, so
+no watermark could ever drop its state. The messages seen are therefore kept in a stored table, not
+in executor memory. Copies within a batch are combined before they are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,17 @@ from pitwall.operators.amendments import (
 from pitwall.sources import files
 from pitwall.sources.schemas import RESULT_VALUES
 from pitwall.sources.versioned import AppendTable, KeyedTable
-from pitwall.streaming.runtime import RunningJob, Sink, start
+from pitwall.streaming.runtime import RunningJob, Sink, relevant_to, start
+
+_ID = ["update_id"]
+_RECEIPTS = "update_id bigint, issue_date date, kind string, n_received bigint, is_new boolean"
+_ACTIVITY = {
+    "n_received": "sum(n_received)",
+    "n_messages": "count_if(is_new)",
+    "n_upserts": "count_if(is_new AND kind = 'upsert')",
+    "n_deletes": "count_if(is_new AND kind = 'delete')",
+    "n_invalid": "count_if(is_new AND kind = 'invalid')",
+}
 
 
 def keep_amended_results(
@@ -24,43 +35,66 @@ def keep_amended_results(
 ) -> RunningJob:
     """Keep each amended result's latest state in ``amended_results``, the rest in ``quarantine``.
 
-    Deleted results stay in the table, flagged, so that an older message cannot revive them.
+    Deleted results stay in the table, flagged, so that an older message cannot revive them. The
+    table ``messages`` holds every valid message once.
     """
-    spark = updates.sparkSession
-    latest = winning_messages(valid_messages(updates).dropDuplicates(["update_id"])).select(
-        "result_id", "update_id", "is_deleted", *RESULT_VALUES, "n_messages"
-    )
-    rejected = invalid_messages(updates)
-    table = KeyedTable(
-        spark, files.child(output_dir, "amended_results"), latest.schema, ["result_id"]
-    )
+    spark, valid, rejected = updates.sparkSession, valid_messages(updates), invalid_messages(updates)
+    seen = AppendTable(spark, files.child(output_dir, "messages"), updates.schema, _ID)
+    schema = winning_messages(seen.written_as()).schema
+    table = KeyedTable(spark, files.child(output_dir, "amended_results"), schema, ["result_id"])
     quarantine = AppendTable(spark, files.child(output_dir, "quarantine"), rejected.schema)
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        known = relevant_to(seen.read(), batch, _ID).select(*_ID, F.lit(True).alias("is_known"))
+        return batch.distinct().join(known, _ID, "left").where("is_known IS NULL").drop("is_known")
+
+    def merged(messages: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("issued_at", "update_id", "is_deleted", *RESULT_VALUES))
+        return (
+            winning_messages(messages)
+            .unionByName(relevant_to(table.read(), messages, ["result_id"]))
+            .groupBy("result_id")
+            .agg(latest.alias("latest"), F.sum("n_messages").alias("n_messages"))
+            .select("result_id", "latest.*", "n_messages")
+        )
+
     queries = [
-        start(latest, [Sink(table)], interval),
+        start(valid, [Sink(seen, unseen), Sink(table, merged)], interval),
         start(rejected, [Sink(quarantine)], interval),
     ]
-    return RunningJob(queries, table.read)
+    shown = ["result_id", "update_id", "is_deleted", *RESULT_VALUES, "n_messages"]
+    return RunningJob(queries, lambda: table.read().select(*shown))
 
 
 def keep_update_activity(
     updates: DataFrame, output_dir: str, interval: str | None = None
 ) -> RunningJob:
-    """Keep daily counts of rows received and of distinct messages in ``update_activity``."""
+    """Keep daily counts of rows received and of distinct messages in ``update_activity``.
+
+    The table ``receipts`` says how often each batch held each message, and whether it was new.
+    """
+    spark = updates.sparkSession
+    receipts = AppendTable(spark, files.child(output_dir, "receipts"), _RECEIPTS, _ID)
+    schema = _daily_activity(receipts.written_as()).schema
+    table = KeyedTable(spark, files.child(output_dir, "update_activity"), schema, ["issue_date"])
+
+    def counted(batch: DataFrame) -> DataFrame:
+        known = relevant_to(receipts.read().where("is_new"), batch, _ID).select(*_ID, "is_new")
+        copies = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_received"))
+        return copies.join(known, _ID, "left").withColumn("is_new", F.isnull("is_new"))
+
+    def added_up(batch: DataFrame) -> DataFrame:
+        days = _daily_activity(batch).unionByName(table.read())
+        return days.groupBy("issue_date").agg(*(F.sum(name).alias(name) for name in _ACTIVITY))
+
     kind = F.when(rejection_reason().isNull(), F.col("change_kind")).otherwise("invalid")
     received = updates.where("issued_at IS NOT NULL").select(
         "update_id", F.to_date("issued_at").alias("issue_date"), kind.alias("kind")
     )
-    # Streams cannot count distinct values, so first sightings run beside all receipts.
-    events = received.withColumn("kind", F.lit("receipt")).union(
-        received.dropDuplicates(["update_id"])
-    )
-    activity = events.groupBy("issue_date").agg(
-        F.expr("count_if(kind = 'receipt') AS n_received"),
-        F.expr("count_if(kind != 'receipt') AS n_messages"),
-        F.expr("count_if(kind = 'upsert') AS n_upserts"),
-        F.expr("count_if(kind = 'delete') AS n_deletes"),
-        F.expr("count_if(kind = 'invalid') AS n_invalid"),
-    )
-    folder = files.child(output_dir, "update_activity")
-    table = KeyedTable(updates.sparkSession, folder, activity.schema, ["issue_date"])
-    return RunningJob([start(activity, [Sink(table)], interval)], table.read)
+    query = start(received, [Sink(receipts, counted), Sink(table, added_up)], interval)
+    return RunningJob([query], table.read)
+
+
+def _daily_activity(receipts: DataFrame) -> DataFrame:
+    figures = (F.expr(f"{sql} AS {name}") for name, sql in _ACTIVITY.items())
+    return receipts.groupBy("issue_date").agg(*figures)

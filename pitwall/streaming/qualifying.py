@@ -42,13 +42,17 @@ def keep_pole_board(
 ) -> RunningJob:
     """Keep the tables ``best_laps`` and ``pole_board`` current, redoing only the races touched."""
     spark = qualifying.sparkSession
-    improved = best_laps(qualifying)
-    laps = KeyedTable(spark, files.child(output_dir, "best_laps"), improved.schema, _ENTRY)
+    folder = files.child(output_dir, "best_laps")
+    laps = KeyedTable(spark, folder, best_laps(qualifying).schema, _ENTRY)
     schema = pole_board(laps.read()).schema
     board = KeyedTable(spark, files.child(output_dir, "pole_board"), schema, ["race_id"])
 
+    def improved(batch: DataFrame) -> DataFrame:
+        both = best_laps(batch).unionByName(relevant_to(laps.read(), batch, _ENTRY))
+        return both.groupBy(*_ENTRY).agg(F.min("seconds").alias("seconds"))
+
     def touched_races(batch: DataFrame) -> DataFrame:
         return pole_board(relevant_to(laps.read(), batch, ["race_id"]))
 
-    query = start(improved, [Sink(laps), Sink(board, touched_races)], interval)
+    query = start(qualifying, [Sink(laps, improved), Sink(board, touched_races)], interval)
     return RunningJob([query], board.read)

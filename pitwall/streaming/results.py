@@ -1,5 +1,8 @@
 """Streaming jobs over arriving race results."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +12,11 @@ from pitwall.functions.racing import podium_flag
 from pitwall.models.scoring import load_model, score
 from pitwall.operators import master
 from pitwall.operators.reports import podium_rate_by_grid
+from pitwall.session import run_together
 from pitwall.sources import files
 from pitwall.sources.archive import Tables, normalize_missing
 from pitwall.sources.versioned import AppendTable, KeyedTable
-from pitwall.streaming.runtime import RunningJob, Sink, relevant_to, start
+from pitwall.streaming.runtime import RunningJob, Sink, relevant_to, sorted_for_lookups, start
 
 _PODIUM_RATES = """
     season bigint, grid_position bigint, n_starts bigint, n_podiums bigint, podium_rate double
@@ -29,15 +33,14 @@ def append_clean_master(
 ) -> RunningJob:
     """Append arriving results to the table ``master_cleaned``, joined as the batch job joins."""
     lookups = {name: lookups[name] for name in master.MASTER_INPUTS if name != "race_results"}
+    lookups = _for_each_lookup(lookups, sorted_for_lookups)
 
     def cleaned(batch: DataFrame, tables: Tables) -> DataFrame:
         inputs = {**tables, "race_results": normalize_missing(batch)}
         return master.drop_unused(master.build_master(inputs))
 
     def cleaned_batch(batch: DataFrame) -> DataFrame:
-        keys = master.LOOKUP_KEYS
-        relevant = {name: relevant_to(rows, batch, keys[name]) for name, rows in lookups.items()}
-        return cleaned(batch, relevant)
+        return cleaned(batch, _for_each_lookup(lookups, partial(relevant_to, batch=batch)))
 
     folder = files.child(output_dir, "master_cleaned")
     table = AppendTable(results.sparkSession, folder, cleaned(results, lookups).schema)
@@ -104,7 +107,8 @@ def append_predictions(
     A result without stored features is scored as one with gaps, not dropped.
     """
     model = load_model(results.sparkSession, model_path)
-    features = features.select("result_id", "season", LABEL, *FEATURES)
+    needed = features.select("result_id", "season", LABEL, *FEATURES)
+    features = sorted_for_lookups(needed, ["result_id"])
 
     def predictions(rows: DataFrame) -> DataFrame:
         return score(model, rows).select("result_id", "season", LABEL, SCORE, "prediction")
@@ -119,6 +123,12 @@ def append_predictions(
     return RunningJob([query], table.read)
 
 
+def _for_each_lookup(lookups: Tables, function: Callable[..., DataFrame]) -> Tables:
+    """Apply a function of a table and its ``keys`` to all lookups side by side."""
+    calls = [partial(function, lookups[name], keys=master.LOOKUP_KEYS[name]) for name in lookups]
+    return dict(zip(lookups, run_together(lookups["races"].sparkSession, calls)))
+
+
 def _dated(batch: DataFrame, races: DataFrame, *columns: str) -> DataFrame:
     """The batch's results whose race has all these columns, with those added."""
     return batch.join(races.select("race_id", *columns).where(all_present(columns)), "race_id")

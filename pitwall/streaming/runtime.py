@@ -8,18 +8,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.sources import files
 from pitwall.sources.schemas import TABLES, ddl
-from pitwall.sources.versioned import AppendTable
+from pitwall.sources.scratch import stage, temporary_stages
+from pitwall.sources.versioned import VersionedTable
+
+# A scan is told a batch's keys one by one up to this many, and beyond that only their range.
+_MOST_LISTED_KEYS = 256
 
 
 @dataclass(frozen=True)
 class Sink:
     """A table, and how a batch is turned into the rows to commit to it."""
 
-    table: AppendTable
+    table: VersionedTable
     rows_from: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
 
@@ -57,13 +62,11 @@ def start(stream: DataFrame, sinks: Sequence[Sink], interval: str | None) -> Str
     """Commit every batch as the table version of its number; each sink feeds the next one.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without one it works off
-    what has arrived and ends. An aggregated stream hands over only the groups that changed.
+    what has arrived and ends. The stream itself must be stateless: all state lies in the tables.
     """
 
+    @temporary_stages()
     def store(batch: DataFrame, number: int) -> None:
-        if sinks[0].table.has_version(number):
-            # Already stored, but it must be computed again to bring Spark's own state forward.
-            batch.write.format("noop").mode("append").save()
         for sink in sinks:
             if not sink.table.has_version(number):
                 sink.table.commit(sink.rows_from(batch))
@@ -71,18 +74,30 @@ def start(stream: DataFrame, sinks: Sequence[Sink], interval: str | None) -> Str
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", files.child(sinks[0].table.folder, "_progress"))
         .trigger(**trigger)
         .start()
     )
 
 
+def sorted_for_lookups(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store a table once in key order, so that ``relevant_to`` can skip most of it every batch."""
+    return stage(table.orderBy(*keys))
+
+
 def relevant_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table that a batch can match.
 
-    A left join would shuffle the whole table for every batch. This way round the batch's keys are
-    the side that Spark broadcasts when they are few enough, and the table is only scanned.
+    The batch's values of the first key reach the scan as a filter, which skips the parts of a sorted
+    table that hold none. A semi-join does the rest, since Spark can broadcast the batch's side of
+    that when it is small enough, where a left join would shuffle the table.
     """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    key = F.col(keys[0])
+    values = batch.select(key).dropna()
+    listed = [row[0] for row in values.distinct().take(_MOST_LISTED_KEYS + 1)]
+    if len(listed) <= _MOST_LISTED_KEYS:
+        nearby = key.isin(listed)
+    else:
+        nearby = key.between(*values.agg(F.min(key), F.max(key)).first())
+    return table.where(nearby).join(batch.select(*keys).distinct(), list(keys), "left_semi")

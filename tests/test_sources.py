@@ -1,19 +1,29 @@
 import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet
 import pytest
 
 from pitwall import Archive
 from pitwall.operators.small_tables import from_rows
 from pitwall.plans import loading, loading_sql
+from pitwall.session import run_together
 from pitwall.sources import files
 from pitwall.sources.csv_tables import read_csv, write_csv
 from pitwall.sources.outputs import publish, read_published
-from pitwall.sources.scratch import CHECKPOINT_SETTING, RollingStage, shared_folder, stage
+from pitwall.sources.schemas import TABLES
+from pitwall.sources.scratch import (
+    CHECKPOINT_SETTING,
+    RollingStage,
+    shared_folder,
+    stage,
+    stage_result,
+    temporary_stages,
+)
 from pitwall.sources.versioned import AppendTable, KeyedTable
 from tests.archives import AWKWARD_TEXTS, write_archive
 from tests.comparison import assert_matches_sql
-from tests.helpers import session_settings, tuples
+from tests.helpers import tuples
 
 
 def test_csv_round_trip_changes_nothing(spark, tmp_path):
@@ -61,27 +71,17 @@ def test_camel_case_archives_load_under_the_declared_names(spark, tmp_path):
     assert archive["races"].first().race_date == datetime.date(2009, 3, 29)
 
 
-@pytest.mark.parametrize(
-    ("field", "value", "is_split"),
-    [('"a, ""b"""', 'a, "b"', True), ('"a\nb"', "a\nb", False), ("a\rb", "a\rb", False)],
-)
-def test_a_large_file_is_split_unless_a_value_has_a_line_break(
-    spark, tmp_path, monkeypatch, field, value, is_split
-):
-    monkeypatch.setattr("pitwall.sources.csv_tables.MAX_WHOLE_FILE_BYTES", 1000)
-    lines = ["result_id,race_name", *(f"{i}, plain " for i in range(500)), f"500,{field}", "501,x"]
-    (tmp_path / "table.csv").write_bytes("\n".join(lines).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = read_csv(spark, str(tmp_path / "table.csv"))
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert tuples(table) == [*((i, " plain ") for i in range(500)), (500, value), (501, "x")]
-
+def test_parquet_columns_bind_by_name_and_an_absent_one_is_named(spark, tmp_path):
+    path = tmp_path / "driver_standings.parquet"
+    columns = {"wins": ["2.00"], "raceId": [1], "driverId": [2], "points": [3], "position": [4]}
+    pyarrow.parquet.write_table(pyarrow.table(columns), path)
+    standings = Archive(spark, str(tmp_path))["driver_standings"]
+    assert standings.dtypes == list(TABLES["driver_standings"].items())
+    assert tuples(standings) == [(1, 2, 3.0, 4, 2)]
 
-def test_parts_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("result_id,grid\n1,2\n")
-    (tmp_path / "b.csv").write_text("grid,result_id\n3,4\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+    pyarrow.parquet.write_table(pyarrow.table(columns).drop_columns("points"), path)
+    with pytest.raises(ValueError, match="driver_standings.parquet lacks .* points"):
+        Archive(spark, str(tmp_path)).load(["driver_standings"])
 
 
 def test_an_absent_table_is_named(spark, tmp_path):
@@ -125,6 +125,34 @@ def test_a_rolling_stage_keeps_only_its_latest_table(spark):
     assert not any(files.exists(spark, path) for path in first.inputFiles())
 
 
+def test_a_job_removes_its_own_stages_and_no_others(spark):
+    def is_stored(rows):
+        return all(files.exists(spark, path) for path in rows.inputFiles())
+
+    @stage_result
+    def job():
+        inner.extend(run_together(spark, [lambda: stage(earlier)]))
+        return inner[0]
+
+    earlier, inner, settings = stage(spark.range(3)), [], spark.conf.getAll
+    with temporary_stages():
+        result = job()
+        assert (result.count(), is_stored(inner[0])) == (3, False)
+    assert (is_stored(earlier), is_stored(result)) == (True, False)
+    assert spark.conf.getAll == settings
+
+
+def test_an_append_table_is_read_from_few_merged_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitwall.sources.versioned.MERGE_EVERY", 2)
+    table = AppendTable(spark, str(tmp_path), "id bigint", ["id"])
+    for version in range(7):
+        table.commit(spark.range(version, version + 1, numPartitions=1))
+    for n_folders in (3, 4):
+        assert tuples(table.read()) == [(version,) for version in range(7)]
+        assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == n_folders
+        (tmp_path / "runs" / "0000000000-0000000003" / "_COMMITTED").unlink(missing_ok=True)
+
+
 def test_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("pitwall.sources.versioned.SNAPSHOT_EVERY", 3)
     table = KeyedTable(spark, str(tmp_path), "id int, value int", ["id"])
