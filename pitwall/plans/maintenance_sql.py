@@ -28,8 +28,8 @@ def _delivered(name: str, kind: str) -> str:
     return f"CASE WHEN fits AND regexp_full_match({text}, '{pattern}') THEN {value} END AS {name}"
 
 
-INGEST_RESULT_FILES = rf"""
-WITH lines AS (
+_RECORDS = rf"""
+lines AS (
     SELECT file_id, lines[1] AS header, unnest(lines) AS line,
            generate_subscripts(lines, 1)::INT AS line_no
     FROM (SELECT file_id, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM result_files)
@@ -37,7 +37,11 @@ WITH lines AS (
 records AS (
     SELECT file_id, line_no, {_fields("header")} AS names, {_fields("line")} AS fields
     FROM lines WHERE line != '' AND line != header
-),
+)
+"""
+
+INGEST_RESULT_FILES = f"""
+WITH {_RECORDS},
 typed AS (
     SELECT file_id, line_no, fits,
            {", ".join(_delivered(name, kind) for name, kind in DELIVERED_COLUMNS.items())}
@@ -50,6 +54,22 @@ SELECT file_id, line_no,
 FROM typed
 """
 
+
+def _decimal(text: str) -> str:
+    trimmed = rf"regexp_replace({text}, '^[\s\v]+|[\s\v]+$', '', 'g')"
+    value = present(f"try_cast({trimmed} AS DOUBLE)", "double")
+    return f"CASE WHEN regexp_full_match({trimmed}, '{DECIMAL_PATTERN}') THEN {value} END"
+
+
+DELIVERED_POSITIONS = f"""
+WITH {_RECORDS}
+SELECT *, {_decimal("grid_text")} AS grid, {_decimal("position_order_text")} AS position_order,
+       if(grid = 0, 20, grid) AS grid_position, if(position_order <= 3, 1, 0) AS is_podium
+FROM (SELECT file_id, line_no, {present("fields[list_position(names, 'grid')]")} AS grid_text,
+             {present("fields[list_position(names, 'position_order')]")} AS position_order_text
+      FROM records WHERE len(names) = len(fields))
+"""
+
 WINNING_MESSAGES = """
 SELECT *, count(DISTINCT update_id) OVER (PARTITION BY result_id) AS n_messages
 FROM result_updates
