@@ -17,9 +17,14 @@ def starting_slot(back_of_grid: int = BACK_OF_GRID) -> Column:
     return F.when(grid == 0, back_of_grid).otherwise(grid)
 
 
+def known_score() -> Column:
+    """The score, with NaN as null. Every metric treats such a row as the least likely podium."""
+    return F.nanvl(F.col(SCORE).cast("double"), F.lit(None))
+
+
 def predicted_podium(threshold: float = DECISION_THRESHOLD) -> Column:
     """1 for a score strictly above the threshold, else 0."""
-    return F.when(F.col(SCORE) > threshold, 1).otherwise(0)
+    return F.when(known_score() > threshold, 1).otherwise(0)
 
 
 def decade() -> Column:
