@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from pitwall.conventions import FEATURES, LABEL
@@ -13,7 +15,7 @@ from pitwall.operators.small_tables import from_rows
 from pitwall.operators.splitting import split_by_season
 from pitwall.plans.features import feature_matrix
 from pitwall.sources.scratch import stage
-from tests.helpers import pairwise_auc, tuples
+from tests.helpers import pairwise_auc, session_settings, tuples
 
 FEW_TREES = BoostingSettings(trees=12)
 
@@ -137,6 +139,35 @@ def test_boosting_does_not_depend_on_the_layout_of_its_input(train, boosted):
         assert tree.toDebugString.splitlines()[1:] == same_tree.toDebugString.splitlines()[1:]
 
 
+def test_boosting_many_rows_gives_the_same_trees_on_any_cluster(spark, monkeypatch):
+    values = (f"hash(id, '{name}') % 1000 AS {name}" for name in FEATURES)
+    label = f"int(hash(id) % 1000 < hash(id, 'grid_position') % 1000) AS {LABEL}"
+    rows, fits = spark.range(120_000).selectExpr(*values, label), []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            model = fit_boosted(rows.repartition(cores), BoostingSettings(trees=2)).stages[-1]
+        fits.append([tree.toDebugString.splitlines()[1:] for tree in model.trees])
+    assert fits[0] == fits[1]
+
+
+def test_the_default_settings_reach_the_classifier(spark, monkeypatch):
+    monkeypatch.setattr(GBTClassifier, "fit", lambda classifier, rows: (classifier, rows))
+    rows = spark.range(2).selectExpr("id AS x", f"int(id) AS {LABEL}")
+    classifier, examples = fit_boosted(rows, features=["x"]).stages[-1]
+    expected = {
+        "maxIter": 300,
+        "maxDepth": 4,
+        "stepSize": 0.05,
+        "subsamplingRate": 0.8,
+        "featureSubsetStrategy": "0.8",
+        "seed": 42,
+        "lossType": "logistic",
+    }
+    assert {name: classifier.getOrDefault(name) for name in expected} == expected
+    assert tuples(examples.select(LABEL, classifier.getWeightCol())) == [(0, 1), (1, 5)]
+
+
 def test_contributions_add_up_to_each_prediction(boosted, hold_out):
     contributions = stage(feature_contributions(boosted, hold_out.dropDuplicates(["result_id"])))
     by_result = local(contributions).groupby("result_id")
