@@ -80,3 +80,12 @@ LEFT JOIN ({_race_history("driver_id")}) own USING (race_id, driver_id)
 LEFT JOIN ({_race_history("constructor_id")}) team USING (race_id, constructor_id)
 JOIN ({PRE_RACE_GAP_TO_LEADER}) USING (result_id)
 """
+
+EXTENDED_FEATURE_TABLE = f"""
+SELECT features.*, avg_points_before, driver_podium_rate, grid_podium_rate,
+       if(position_order = 1, 1, 0) AS is_winner
+FROM race_results
+LEFT JOIN ({CONSTRUCTOR_SEASON_STRENGTH}) USING (race_id, constructor_id)
+JOIN ({PRE_RACE_FEATURE_TABLE}) features USING (result_id)
+JOIN ({CIRCUIT_CONTEXT_FEATURES}) USING (result_id)
+"""

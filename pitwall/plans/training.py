@@ -1,29 +1,50 @@
-"""Jobs that train, evaluate, save, compare and apply podium models."""
+"""Jobs that train, evaluate, save, compare and apply podium models.
 
-from collections.abc import Callable
+Given the ``features_path`` of a published feature table, a job reads that instead of the archive.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.conventions import FIRST_TEST_SEASON, FIRST_VALIDATION_SEASON, LABEL, SCORE
+from pitwall.conventions import FEATURES, FIRST_TEST_SEASON, FIRST_VALIDATION_SEASON, LABEL, SCORE
+from pitwall.functions.missing import quoted
 from pitwall.models import attributions, calibration, selection
 from pitwall.models.boosted import BoostingSettings, fit_boosted
 from pitwall.models.evaluation import evaluate, model_folder
 from pitwall.models.logistic import fit_logistic, odds_ratios
-from pitwall.models.scoring import add_probability, load_model, pick_podiums, save_model, score
-from pitwall.operators.pre_race import pre_race_features
+from pitwall.models.scoring import (
+    add_probability,
+    load_model,
+    number_picks,
+    pick_podiums,
+    save_model,
+    score,
+)
+from pitwall.operators import pre_race
+from pitwall.operators.small_tables import from_rows, union_all
 from pitwall.operators.splitting import split_by_season, split_summary
-from pitwall.plans.features import feature_matrix
-from pitwall.plans.pre_race import pre_race_feature_table
+from pitwall.plans.features import stored_matrix
+from pitwall.plans.pre_race import EXTENDED_TABLE, extended_feature_table, pre_race_feature_table
 from pitwall.session import run_together
-from pitwall.sources.archive import Archive
-from pitwall.sources.outputs import output_folder, publish
-from pitwall.sources.scratch import stage
+from pitwall.sources import files
+from pitwall.sources.archive import Archive, normalize_missing
+from pitwall.sources.outputs import output_folder, publish, read_published
+from pitwall.sources.schemas import PUBLISHED_COLUMNS, TABLES
+from pitwall.sources.scratch import stage, stage_result, temporary_stages
 
 PRE_RACE_MODEL = "pre_race_model"
 
 _ROW = ("result_id", "season", LABEL)
+_WINNER_FEATURES = (
+    "grid_position",
+    "constructor_avg_finish_last5",
+    "driver_career_podium_rate",
+    "avg_points_before",
+)
 
 
 def train_and_evaluate(
@@ -32,87 +53,155 @@ def train_and_evaluate(
     model_name: str,
     output_dir: str,
     first_test_season: int = FIRST_TEST_SEASON,
+    label: str = LABEL,
 ) -> DataFrame:
     """Fit on a stored feature matrix's training seasons, and return the scored test rows.
 
     The model's folder gets ``model``, ``split_summary``, ``test_scores`` and the evaluation tables.
+    These call the positive class a podium, whichever ``label`` the model learned.
     """
     folder = model_folder(output_dir, model_name)
     train, test = split_by_season(rows, first_test_season)
-    model = fit(train)
+    model, target = fit(train), F.col(quoted(label))
 
     def score_and_evaluate() -> DataFrame:
-        scored = score(model, test).select(*_ROW, SCORE, "prediction")
+        scored = score(model, test).withColumn(LABEL, target).select(*_ROW, SCORE, "prediction")
         scored = publish(scored, folder, "test_scores")
         evaluate(scored, model_name, output_dir)
         return scored
 
+    sides = split_summary(rows.withColumn(LABEL, target), first_test_season)
     actions = [
         score_and_evaluate,
-        lambda: publish(split_summary(rows, first_test_season), folder, "split_summary"),
+        lambda: publish(sides, folder, "split_summary"),
         lambda: save_model(model, folder),
     ]
     return run_together(rows.sparkSession, actions)[0]
 
 
+@temporary_stages()
 def logistic_baseline(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     first_test_season: int = FIRST_TEST_SEASON,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Train, evaluate and save the logistic baseline, and return its scored test rows."""
-    rows, folder = stage(feature_matrix(spark, data_dir)), output_folder(spark, output_dir)
+    rows, folder = stored_matrix(spark, data_dir, features_path), output_folder(spark, output_dir)
     return train_and_evaluate(rows, fit_logistic, "logistic", folder, first_test_season)
 
 
+@temporary_stages()
 def boosted_podium_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
     first_test_season: int = FIRST_TEST_SEASON,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Train, evaluate and save the boosted model, and return its scored test rows."""
-    rows, folder = stage(feature_matrix(spark, data_dir)), output_folder(spark, output_dir)
+    rows, folder = stored_matrix(spark, data_dir, features_path), output_folder(spark, output_dir)
     fit = partial(fit_boosted, settings=settings)
     return train_and_evaluate(rows, fit, "boosted", folder, first_test_season)
 
 
+@temporary_stages()
+def train_on_table(
+    spark: SparkSession,
+    table_path: str,
+    output_dir: str,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    kind: str = "logistic",
+    first_test_season: int = FIRST_TEST_SEASON,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Train, evaluate and save a ``logistic`` or ``boosted`` model on chosen columns of a table.
+
+    The table needs ``result_id``, ``season`` and a label of 0 and 1. The folder ``<label>_<kind>``
+    also gets ``model_columns``, the names of the features and the label. Returns the test scores.
+    """
+    fits = {"logistic": fit_logistic, "boosted": partial(fit_boosted, settings=settings)}
+    if kind not in fits:
+        raise ValueError(f"Unknown model kind {kind}; choose {' or '.join(fits)}")
+    rows, name = _chosen_columns(spark, table_path, features, label), f"{label}_{kind}"
+    fit = partial(fits[kind], features=features, label=label)
+    scored = train_and_evaluate(rows, fit, name, output_dir, first_test_season, label)
+    chosen = from_rows(spark, [(list(features), label)], "features array<string>, label string")
+    publish(chosen, model_folder(output_dir, name), "model_columns")
+    renamed = scored.withColumnsRenamed({LABEL: "label_value", SCORE: "p_label"})
+    return renamed.select(F.lit(label).alias("label_name"), "*")
+
+
+def train_podium_and_winner(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Store the extended leak-free table, and train a boosted podium and a logistic winner model."""
+    folder = output_folder(spark, output_dir)
+    extended_feature_table(spark, data_dir, folder)
+    train = partial(train_on_table, spark, files.child(folder, EXTENDED_TABLE), folder)
+    fits = [
+        partial(train, (*FEATURES, *pre_race.CONTEXT_FEATURES), kind="boosted", settings=settings),
+        partial(train, _WINNER_FEATURES, pre_race.WINNER),
+    ]
+    return union_all(run_together(spark, fits))
+
+
+@temporary_stages()
 def score_archive(
-    spark: SparkSession, data_dir: str, model_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    output_dir: str | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Score every row of the feature table with a saved model, and publish them as ``scores``."""
-    model = load_model(spark, model_path)
-    return _publish_scores(model, feature_matrix(spark, data_dir), output_folder(spark, output_dir))
+    model, rows = load_model(spark, model_path), stored_matrix(spark, data_dir, features_path)
+    return _publish_scores(model, rows, output_folder(spark, output_dir))
 
 
+@temporary_stages()
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Fit and save the baseline, then score all rows from the saved files alone.
 
     ``p_before_save`` is the fitted model's score, as evidence that saving lost nothing.
     """
     folder = output_folder(spark, output_dir)
-    rows = stage(feature_matrix(spark, data_dir))
+    rows = stored_matrix(spark, data_dir, features_path)
     fitted = fit_logistic(split_by_season(rows)[0])
     loaded = load_model(spark, save_model(fitted, model_folder(folder, "logistic")))
     rows = add_probability(fitted, rows, "p_before_save")
     return _publish_scores(loaded, rows, folder, "p_before_save")
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+@temporary_stages()
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """Each feature's effect on the odds of a podium in the training seasons."""
-    train, _ = split_by_season(feature_matrix(spark, data_dir))
+    train, _ = split_by_season(stored_matrix(spark, data_dir, features_path))
     return odds_ratios(train)
 
 
+@stage_result
 def calibrated_podium_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Calibrate the baseline on the last training seasons, save both, and score the test rows."""
-    train, test = split_by_season(stage(feature_matrix(spark, data_dir)))
+    train, test = split_by_season(stored_matrix(spark, data_dir, features_path))
     fit_rows, held_out = split_by_season(train, FIRST_VALIDATION_SEASON)
     model = calibration.calibrate(fit_logistic(fit_rows), held_out)
     save_model(model, model_folder(output_folder(spark, output_dir), "calibrated"))
@@ -120,42 +209,52 @@ def calibrated_podium_model(
     return scored.select(*_ROW, "p_raw", "p_calibrated")
 
 
+@temporary_stages()
 def tune_boosted_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
+    features_path: str | None = None,
 ) -> DataFrame:
     """Choose the boosted model's depth and learning rate, and save the refitted winner."""
     folder = model_folder(output_folder(spark, output_dir), "tuned")
-    rows = stage(feature_matrix(spark, data_dir))
+    rows = stored_matrix(spark, data_dir, features_path)
     candidates, winner = selection.tune_boosted(rows, settings=settings)
     save_model(winner, folder)
     return publish(candidates, folder, "candidates")
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+@stage_result
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """The baseline retrained before each test season and measured on it, beside the grid alone."""
-    return selection.walk_forward(stage(feature_matrix(spark, data_dir)))
+    return selection.walk_forward(stored_matrix(spark, data_dir, features_path))
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+@stage_result
+def feature_ablation(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """What each feature adds to the baseline's test AUC."""
-    return selection.feature_ablation(stage(feature_matrix(spark, data_dir)))
+    return selection.feature_ablation(stored_matrix(spark, data_dir, features_path))
 
 
+@temporary_stages()
 def boosted_feature_attributions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_path: str | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Each feature's contribution to every test prediction, beside its overall importance.
 
     The boosted model is loaded from ``model_path``, or trained first if there is none.
     """
     folder = output_folder(spark, output_dir)
-    train, test = split_by_season(stage(feature_matrix(spark, data_dir)))
+    train, test = split_by_season(stored_matrix(spark, data_dir, features_path))
     model = fit_boosted(train) if model_path is None else load_model(spark, model_path)
     explained = attributions.feature_contributions(model, test)
     contributions = publish(explained, folder, "contributions")
@@ -171,11 +270,59 @@ def prepare_pre_race_scoring(spark: SparkSession, data_dir: str, output_dir: str
     return table
 
 
+@stage_result
 def pre_race_podium_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest podium finishers of each test race, from what is known before it."""
-    train, test = split_by_season(stage(pre_race_features(Archive(spark, data_dir))))
+    train, test = split_by_season(stage(pre_race.pre_race_features(Archive(spark, data_dir))))
     return pick_podiums(add_probability(fit_logistic(train), test))
 
 
+@temporary_stages()
+def predict_entries(
+    spark: SparkSession,
+    data_dir: str,
+    entries_path: str,
+    model_path: str,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rank the entry lists of races still to be run with a saved pre-race model.
+
+    Publishes ``predictions``, and as ``entries_left_out`` those without a race or whose race
+    already has results.
+    """
+    model, archive = load_model(spark, model_path), Archive(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    listed = read_published(spark, entries_path, TABLES["race_entries"])
+    entries = stage(pre_race.explain_entries(listed, archive["race_results"]))
+    publish(entries.where("reason IS NOT NULL"), folder, "entries_left_out")
+    rows = pre_race.upcoming_features(entries.where("reason IS NULL"), archive)
+    return publish(number_picks(score(model, rows), "entry_id"), folder, "predictions")
+
+
+def upcoming_race_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the pre-race baseline, and predict the archive's races that await results."""
+    folder, entries = output_folder(spark, output_dir), Archive(spark, data_dir).locate("race_entries")
+    prepare_pre_race_scoring(spark, data_dir, folder)
+    return predict_entries(spark, data_dir, entries, files.child(folder, PRE_RACE_MODEL), folder)
+
+
+def _chosen_columns(spark: SparkSession, path: str, features: Sequence[str], label: str) -> DataFrame:
+    """A stored table cut to a model's columns. Raises ``ValueError`` naming one that is unfit."""
+    if not features or label in features:
+        raise ValueError(f"Choose at least one feature, and not the label {label}")
+    table = read_published(spark, path, {**dict.fromkeys(features, "double"), **PUBLISHED_COLUMNS})
+    names = list(dict.fromkeys(["result_id", "season", *features]))
+    if absent := [name for name in (*names, label) if name not in table.columns]:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    value = F.col(quoted(label)).try_cast("double")
+    target = F.when(value.isin(0, 1), value.cast("int")).alias(label)
+    rows = stage(normalize_missing(table.select(*map(quoted, names), target)))
+    if not rows.where(f"season IS NOT NULL AND {quoted(label)} IS NULL").isEmpty():
+        raise ValueError(f"The label {label} has values other than 0 and 1")
+    return rows
+
+
 def _publish_scores(model: PipelineModel, rows: DataFrame, folder: str, *also: str) -> DataFrame:
     return publish(score(model, rows).select(*_ROW, SCORE, *also, "prediction"), folder, "scores")
