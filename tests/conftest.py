@@ -29,12 +29,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,9 @@ def small_partitions(spark):
     """Stop Spark from merging small partitions, so that a few rows are spread as many would be."""
     with session_settings(spark, KEEP_SMALL_PARTITIONS):
         yield
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
