@@ -91,9 +91,11 @@ def host_reputations(
     """From rows of a ``host`` and ``is_good``, null if unknown: the posterior of every ``site``.
 
     A site is a host without user, port and final dot. Its posterior is a beta distribution with the
-    mean ``good_share`` and the weight of ``evidence`` pages, and ``upper_bound`` is Wilson's
-    approximation of its ``confidence`` quantile.
+    mean ``good_share`` and the weight of ``evidence`` pages, and ``upper_bound`` is its ``confidence``
+    quantile.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("confidence must be at least 0.5 and below 1")
     counts = sightings.groupBy(_site().alias("site")).agg(
         F.count("is_good").alias("n"), F.count_if("is_good").alias("n_good")
     )
@@ -117,10 +119,22 @@ def host_reputations(
     )
     for depth in range(2, len(_LEVELS) + 1):
         posteriors = _shrink(_totals(sites, _LEVELS[:depth]), posteriors, _LEVELS[: depth - 1])
-    z = f"{NormalDist().inv_cdf(confidence)!r}D"
-    spread = f"sqrt(evidence * good_share * (1 - good_share) + {z} * {z} / 4)"
-    bound = f"(evidence * good_share + {z} * {z} / 2 + {z} * {spread}) / (evidence + {z} * {z})"
-    return posteriors.withColumn("upper_bound", F.expr(bound)).drop("everything")
+    a, b = F.expr("evidence * good_share"), F.expr("evidence * (1 - good_share)")
+    return posteriors.withColumn("upper_bound", _beta_quantile(a, b, confidence)).drop("everything")
+
+
+def _beta_quantile(a: Column, b: Column, level: float) -> Column:
+    """An upper quantile, taking the cube roots of gamma variables as normal (Paulson, 1942).
+
+    Where ``b`` is too small for that to have a solution, the quantile is all but 1.
+    """
+    z = NormalDist().inv_cdf(level)
+    variance_a, variance_b = (1 / (9 * F.greatest(shape, F.lit(1e-6))) for shape in (a, b))
+    mean_a, mean_b = 1 - variance_a, 1 - variance_b
+    divisor = mean_b**2 - z**2 * variance_b
+    root = (mean_a * mean_b + z * F.sqrt(mean_a**2 * variance_b + divisor * variance_a)) / divisor
+    odds = a / b * F.greatest(root, F.lit(0)) ** 3
+    return F.when(mean_b > z * F.sqrt(variance_b), odds / (1 + odds)).otherwise(1.0)
 
 
 def _totals(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
