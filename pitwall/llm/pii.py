@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.corpus import DOCUMENT_KEY, annotate, let, texts
 from pitwall.llm.label_model import LabelModel, vote
 from pitwall.llm.pii_lexicon import BASE_KINDS, IMPERSONAL_CUES, LEARNED_KINDS, Kind, any_of
-from pitwall.sources.scratch import stage, stage_result
+from pitwall.sources.scratch import stage_result
 
 LABELERS = ("regex_vote", "gazetteer_vote", "context_vote")
 _CONTEXT_CHARS = 32

@@ -3,7 +3,6 @@
 import string
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pitwall.llm.batches import Batches, Ragged, hash_ngrams, hash_words, map_batches, slices
