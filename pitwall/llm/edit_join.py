@@ -7,9 +7,12 @@ The texts are fetched for the candidates alone, and verified bit-parallel in a d
 
 Variants of one template crowd into the same segments. Such buckets are split by a second
 pigeonhole: ``k`` edits touch at most ``2k`` letters, so if the alphabet is dealt into ``2k + 1``
-classes, both strings read the same in one of them. Nothing is capped and no match is lost.
+classes, both strings read the same in one of them. For the same reason, at most ``2k`` letters can be
+there an odd number of times in only one of them. Nothing is capped and no match is lost.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,27 +22,69 @@ from pitwall.sources.scratch import stage, stage_result
 
 # The band and the carry out of it have to fit a signed 64-bit word.
 MAX_EDITS = 30
+_CODES = "transform(split(value, ''), letter -> ascii(letter))"
+
+
+def add_segment_keys(strings: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Add the ``keys`` of each ``value``: those of its segments, then those it only looks up.
+
+    A value of fewer than ``min_chars`` characters gets none, and so matches nothing.
+    """
+    if not 0 <= max_edits <= min(MAX_EDITS, min_chars - 1):
+        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_chars")
+    n_segments = max_edits + 1
+
+    def key(shorter_by: int, segment: int, shift: int) -> str:
+        length = f"(length(wide) DIV 4 - {shorter_by})"
+        start, stop = (f"{length} * {edge} DIV {n_segments}" for edge in (segment, segment + 1))
+        substring = f"substr(wide, 4 * int({start} + {shift}) + 1, 4 * int({stop} - {start}))"
+        return f"xxhash64({length}, {segment}, {substring})"
+
+    own = [(0, segment, 0) for segment in range(n_segments)]
+    # Some whole segment has no more edits before it than segments, and no more after it either.
+    others = [
+        (shorter_by, segment, shift)
+        for shorter_by in range(n_segments)
+        for segment in range(n_segments)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
+    ]
+    keys = ", ".join(key(*lookup) for lookup in own + others)
+    # At four bytes a character, a substring is found without walking the text before it.
+    return (
+        strings.withColumn("wide", F.encode("value", "UTF-32"))
+        .withColumn("keys", F.expr(f"if(length(wide) >= {4 * min_chars}, array({keys}), array())"))
+        .drop("wide")
+    )
 
 
 @stage_result
-def similar_strings(strings: DataFrame, max_edits: int, crowded_above: int = 8) -> DataFrame:
-    """Every pair ``left_id < right_id`` of ``(id, value)`` rows at most ``max_edits`` apart.
+def similar_strings(
+    keyed: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    max_edits: int,
+    crowded_above: int = 8,
+) -> DataFrame:
+    """Every pair of distinct strings at most ``max_edits`` apart, with their ``distance``.
 
-    Values must be distinct and longer than ``max_edits``. ``distance`` counts the characters
-    inserted, deleted or replaced. ``crowded_above`` affects only the work, not the result.
+    ``keyed`` has each string's ``id`` and its ``keys`` from ``add_segment_keys``. ``fetch`` gives a
+    table of some ids their ``value``, and a unique ``rank`` that says which of a pair is the
+    ``left_id`` and which the ``right_id``. ``crowded_above`` affects only the work, not the result.
     """
-    if not 0 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
-    hits = stage(_probe_segments(strings, max_edits))
+    hits = stage(_probe_segments(keyed, max_edits))
     met = hits.selectExpr("explode(array(id, first_id)) AS id").distinct()
-    values = stage(strings.join(met, "id", "left_semi"))
-    candidates = _candidates(hits, values, max_edits, crowded_above)
-    for side in ("left", "right"):
-        candidates = candidates.join(values.toDF(f"{side}_id", f"{side}_value"), f"{side}_id")
-    distance = banded_distance("left_value", "right_value", max_edits)
+    odd_letters = f"aggregate({_CODES}, 0L, (odd, code) -> odd ^ shiftleft(1L, code))"
+    values = stage(fetch(met).selectExpr("id", "value", "rank", f"{odd_letters} AS odd_letters"))
+    pairs = _candidates(hits, values, max_edits, crowded_above)
+    for side in ("one", "other"):
+        named = values.select("id", "value", "rank").toDF(side, f"{side}_value", f"{side}_rank")
+        pairs = pairs.join(named, side)
+    distance = banded_distance("one_value", "other_value", max_edits)
     # As a generator's output, the distance is computed once instead of again for the filter.
-    measured = candidates.select(
-        "left_id", "right_id", F.explode_outer(F.array(distance)).alias("distance")
+    measured = pairs.select(
+        F.expr("if(one_rank < other_rank, one, other) AS left_id"),
+        F.expr("if(one_rank < other_rank, other, one) AS right_id"),
+        F.explode_outer(F.array(distance)).alias("distance"),
     )
     return measured.where(F.col("distance") <= max_edits)
 
@@ -61,67 +106,44 @@ def banded_distance(left: str, right: str, max_edits: int) -> Column:
     return F.expr(f"if({too_unequal}, {max_edits + 1}, {body})")
 
 
-def _probe_segments(strings: DataFrame, max_edits: int) -> DataFrame:
+def _probe_segments(keyed: DataFrame, max_edits: int) -> DataFrame:
     """The lookups that met another string, each with its bucket's ``size`` and ``first_id``."""
-    n_segments = max_edits + 1
-
-    def key(shorter_by: int, segment: int, shift: int) -> str:
-        length = f"(n - {shorter_by})"
-        start, stop = (f"{length} * {edge} DIV {n_segments}" for edge in (segment, segment + 1))
-        substring = f"substr(value, int({start}) + {shift + 1}, int({stop} - {start}))"
-        return f"xxhash64({length}, {segment}, {substring})"
-
-    own = [(0, segment, 0) for segment in range(n_segments)]
-    # Some whole segment has no more edits before it than segments, and no more after it either.
-    others = [
-        (shorter_by, segment, shift)
-        for shorter_by in range(n_segments)
-        for segment in range(n_segments)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
-    ]
-    measured = strings.withColumn("n", F.length("value").cast("long"))
-
-    def keys(lookups: list[tuple[int, int, int]]) -> DataFrame:
-        listed = ", ".join(key(*lookup) for lookup in lookups)
-        return measured.selectExpr("id", f"posexplode(array({listed})) AS (lookup, key)")
-
-    buckets = keys(own).groupBy("key").agg(
-        F.count("*").alias("size"), F.min("id").alias("first_id")
+    buckets = (
+        keyed.selectExpr("id", f"explode(slice(keys, 1, {max_edits + 1})) AS key")
+        .groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
     )
-    probes = keys(own + others).selectExpr("key", "id", f"lookup < {n_segments} AS is_indexed")
-    return attach(probes, buckets, ["key"]).where("size > 1 OR first_id != id")
+    probes = keyed.selectExpr("id", "posexplode(keys) AS (lookup, key)").selectExpr(
+        "key", "id", f"lookup <= {max_edits} AS is_indexed"
+    )
+    # Buckets have one small row per key, so hashing them is safe, and saves sorting the probes.
+    return attach(probes, buckets.hint("shuffle_hash"), ["key"]).where("size > 1 OR first_id != id")
 
 
 def _candidates(
     hits: DataFrame, values: DataFrame, max_edits: int, crowded_above: int
 ) -> DataFrame:
-    """The distinct pairs of a probing string and a member of the bucket it met."""
-    shared = hits.where("size > 1")
-    crowded = shared.where(F.col("size") > crowded_above)
+    """The distinct pairs of a probing string and a plausible member of the bucket it met."""
+    crowded = hits.where(F.col("size") > crowded_above)
     n_classes = 2 * max_edits + 1
     in_class = f"filter(codes, code -> code % {n_classes} = class)"
-    readings = let(
-        "codes",
-        "transform(split(value, ''), letter -> ascii(letter))",
-        f"transform(sequence(0, {n_classes - 1}), class -> xxhash64(class, {in_class}))",
-    )
-    by_class = values.join(crowded, "id", "left_semi").selectExpr(
-        "id", f"explode_outer({readings}) AS reading"
+    readings = f"transform(sequence(0, {n_classes - 1}), class -> xxhash64(class, {in_class}))"
+    by_class = values.join(crowded.select("id").distinct(), "id").selectExpr(
+        "id", f"explode_outer({let('codes', _CODES, readings)}) AS reading"
     )
-    entries = (
+    entries = stage(
         crowded.join(by_class, "id")
         .selectExpr("xxhash64(key, reading) AS key", "id", "is_indexed")
-        .union(shared.where(F.col("size") <= crowded_above).select("key", "id", "is_indexed"))
-        .transform(stage)
+        .union(hits.where(F.col("size") <= crowded_above).select("key", "id", "is_indexed"))
+        .union(hits.where("size = 1").selectExpr("key", "first_id", "true").distinct())
+        .join(values.select("id", "odd_letters"), "id")
     )
-    members = entries.where("is_indexed").selectExpr("key", "id AS other_id")
     return (
-        entries.join(members, "key")
-        .where("id != other_id")
-        .select("id", "other_id")
-        .union(hits.where("size = 1").select("id", "first_id"))
-        .selectExpr("least(id, other_id) AS left_id", "greatest(id, other_id) AS right_id")
+        entries.alias("probe")
+        .join(entries.where("is_indexed").alias("member"), "key")
+        .where("probe.id != member.id")
+        .where(f"bit_count(probe.odd_letters ^ member.odd_letters) <= {2 * max_edits}")
+        .selectExpr("least(probe.id, member.id) AS one", "greatest(probe.id, member.id) AS other")
         .distinct()
     )
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import DOCUMENT_KEY, annotate, let, texts
-from pitwall.llm.edit_join import similar_strings
+from pitwall.llm.edit_join import add_segment_keys, similar_strings
+from pitwall.operators.joins import attach
 from pitwall.sources.scratch import stage, stage_result
 
 _HAS_WORD = r"RLIKE r'\S'"
 _LINES = r"split(doc.text, '\n')"
-_N_LINES = f"bigint(coalesce(array_size(filter({_LINES}, line -> line {_HAS_WORD})), 0))"
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -26,14 +26,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     equal too they are one document and get the same result. Other columns pass through unless they
     have a count's name.
     """
-    return annotate(
+    cleaned = annotate(
         docs,
         _lines_to_keep(docs, max_edits, min_chars),
         text=_remaining_text(),
-        n_lines=_N_LINES,
-        n_exact_repeats=f"{_N_LINES} - coalesce(found.n_first, 0)",
+        n_lines=f"bigint(coalesce(array_size(filter({_LINES}, line -> line {_HAS_WORD})), 0))",
+        n_exact_repeats="-coalesce(found.n_first, 0)",
         n_near_repeats="coalesce(found.n_first - array_size(found.kept), 0)",
     )
+    return cleaned.withColumn("n_exact_repeats", F.expr("n_lines + n_exact_repeats"))
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -55,23 +56,28 @@ def _remaining_text() -> str:
 @stage_result
 def _lines_to_keep(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Per document, the ``n_first`` lines that occur first in it, and the places of those kept."""
-    if min_chars <= max_edits:
-        raise ValueError("min_chars must exceed max_edits")
-    split = f"posexplode({_LINES}) AS (place, value)"
-    lines = texts(docs).alias("doc").selectExpr(*DOCUMENT_KEY, split)
-    # Copies of a line shrink to one row per task before the shuffle, however many there are.
+    docs = texts(docs).alias("doc")
+    lines = docs.selectExpr(*DOCUMENT_KEY, f"posexplode({_LINES}) AS (place, value)")
+    # A line travels as 128 bits of hash, and its copies shrink to one row per task before that.
     distinct = stage(
-        lines.where(f"value {_HAS_WORD}")
-        .groupBy("value")
-        .agg(F.min(F.struct(*DOCUMENT_KEY, "place")).alias("first"))
-        .withColumn("id", F.monotonically_increasing_id())
+        add_segment_keys(lines.where(f"value {_HAS_WORD}"), max_edits, min_chars)
+        .groupBy(F.xxhash64("value"), F.xxhash64(F.lit(1), "value"))
+        .agg(F.min(F.struct(*DOCUMENT_KEY, "place")).alias("first"), F.first("keys").alias("keys"))
+        .select(F.monotonically_increasing_id().alias("id"), "first", "keys")
     )
-    long_lines = distinct.where(F.length("value") >= min_chars).select("id", "value")
-    pairs = similar_strings(long_lines, max_edits)
     firsts = distinct.select("id", "first")
-    for side in ("left", "right"):
-        pairs = pairs.join(firsts.toDF(f"{side}_id", f"{side}_first"), f"{side}_id")
-    later = pairs.selectExpr("if(left_first < right_first, right_id, left_id) AS id", "true AS goes")
+
+    def fetch(ids: DataFrame) -> DataFrame:
+        wanted = (
+            firsts.join(ids, "id")
+            .groupBy(*(f"first.{name}" for name in DOCUMENT_KEY))
+            .agg(F.collect_list(F.struct("id", "first")).alias("wanted"))
+        )
+        picked = "transform(wanted, w -> struct(w.id, lines[w.first.place], w.first))"
+        found = f"inline_outer({let('lines', _LINES, picked)}) AS (id, value, rank)"
+        return attach(wanted, docs, DOCUMENT_KEY).alias("doc").selectExpr(found).distinct()
+
+    later = similar_strings(distinct, fetch, max_edits).selectExpr("right_id AS id", "true AS goes")
     return (
         firsts.join(later.distinct(), "id", "left")
         .select("first.*", "goes")
