@@ -2,12 +2,13 @@
 
 Treating unlabelled web text as negative would teach a model to reject the good part of it. Instead
 the loss on negatives is estimated as the loss on unlabelled text, less the good text's share of the
-loss on trusted text. That estimate is unbiased, and keeping it from going below zero keeps the model
-from overfitting (Kiryo et al., 2017). The share of good text is estimated first, from how much of
-the unlabelled text scores like the best-scoring trusted text (Garg et al., 2021).
+loss on trusted text. That estimate is unbiased, and keeping it from going below zero keeps the
+model from overfitting (Kiryo et al., 2017). The share of good text is estimated first, from how
+much of the unlabelled text scores like the best-scoring trusted text (Garg et al., 2021).
 """
 
 import math
+import zlib
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from pitwall.llm.text_features import FEATURE_NAMES
 
 _HIDDEN_UNITS = 16
 _STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 2048, 0.02, 2e-4
+# The share of good text that the models which only rank rows, to estimate it, start from.
+_ASSUMED_SHARE = 0.7
 # A model needs rows on both sides of the split that estimates the share of good text.
 _FEWEST_ROWS = 4
 
@@ -43,12 +46,14 @@ class _Network(NamedTuple):
         hidden = np.maximum(rows @ self.inner + self.inner_bias, 0)
         return hidden @ self.outer + self.outer_bias, hidden
 
-    def gradient(self, rows: np.ndarray, hidden: np.ndarray, slopes: np.ndarray) -> "_Network":
+    def gradient(
+        self, rows: np.ndarray, hidden: np.ndarray, slopes: np.ndarray, decay: float
+    ) -> "_Network":
         back = np.outer(slopes, self.outer) * (hidden > 0)
         return _Network(
-            rows.T @ back + _WEIGHT_DECAY * self.inner,
+            rows.T @ back + decay * self.inner,
             back.sum(axis=0),
-            slopes @ hidden + _WEIGHT_DECAY * self.outer,
+            slopes @ hidden + decay * self.outer,
             slopes.sum(keepdims=True),
         )
 
@@ -66,7 +71,7 @@ class QualityModel:
     def fit(
         cls, trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 20_000, seed: int = 0
     ) -> "QualityModel":
-        """Fit to two tables of ``text_features``, using at most ``max_rows`` distinct texts of each.
+        """Fit to at most ``max_rows`` distinct texts from each of two ``text_features`` tables.
 
         They are chosen by their hash, so copies, ids and partitioning have no effect. With fewer
         than four texts on either side nothing can be learned, and every text scores 0.5.
@@ -78,7 +83,9 @@ class QualityModel:
         centre, scale = mixed.mean(axis=0), mixed.std(axis=0) + 0.05
         good, mixed = (good - centre) / scale, (mixed - centre) / scale
         share = _estimate_good_share(good, mixed, random)
-        return cls(share, centre, scale, _train(good, mixed, share, random))
+        # Too high a share makes the model accept junk, while too low a one only dims its scores.
+        cautious = share * (1 - 1 / math.sqrt(len(mixed)))
+        return cls(share, centre, scale, _train(good, mixed, cautious, random))
 
     def score(self, described: DataFrame) -> DataFrame:
         """Replace the ``features`` of ``text_features`` by a ``score``, the chance of good text.
@@ -92,7 +99,8 @@ class QualityModel:
 
 def _score(model: QualityModel, batches: Batches) -> Batches:
     for batch in batches:
-        log_odds, _ = model.network.forward((_matrix(batch["features"]) - model.centre) / model.scale)
+        rows = (_matrix(batch["features"]) - model.centre) / model.scale
+        log_odds, _ = model.network.forward(rows)
         # The last bits of a matrix product depend on a row's place in the batch.
         scores = pa.array(_sigmoid(log_odds).round(9))
         yield batch.select(["doc_id", "text_hash"]).append_column("score", scores)
@@ -112,15 +120,22 @@ def _estimate_good_share(good: np.ndarray, mixed: np.ndarray, random: np.random.
     """The share of unlabelled rows above a score, relative to that of trusted rows.
 
     Above a score that only good text reaches, this is the share of good text. The score is the one
-    with the lowest upper confidence bound on the ratio, judged on rows that the scorer never saw.
+    with the lowest upper confidence bound on the ratio. Each half of the rows is scored by a model
+    of the other half, and a text that is on both sides falls into the same half on both.
     """
-    scorer = _train(good[::2], mixed[::2], 0.5, random)
-    good_scores, mixed_scores = (np.sort(scorer.forward(rows[1::2])[0]) for rows in (good, mixed))
+    scores = [[], []]
+    halves = [np.array([zlib.crc32(row) % 2 for row in rows]) for rows in (good, mixed)]
+    for half in (0, 1):
+        seen = [rows[own == half] for rows, own in zip((good, mixed), halves)]
+        if not all(map(len, seen)):
+            return _ASSUMED_SHARE
+        scorer = _train(*seen, _ASSUMED_SHARE, random)
+        for found, rows, own in zip(scores, (good, mixed), halves):
+            found.extend(scorer.forward(rows[own != half])[0])
     good_above, mixed_above = (
-        1 - np.searchsorted(scores, good_scores) / len(scores)
-        for scores in (good_scores, mixed_scores)
+        1 - np.searchsorted(np.sort(own), scores[0]) / len(own) for own in scores
     )
-    slack = sum(math.sqrt(math.log(40) / (2 * len(side))) for side in (good_scores, mixed_scores))
+    slack = sum(math.sqrt(math.log(40) / (2 * len(own))) for own in scores)
     best = np.argmin((mixed_above + slack) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
@@ -131,6 +146,8 @@ def _train(
     """Minimise the non-negative risk by Adam (Kingma and Ba, 2015), with a falling rate."""
     network = _Network.untrained(random)
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))
+    # Few rows need a firmer hold on the weights than many.
+    decay = _WEIGHT_DECAY + 0.3 / len(good)
     for step in range(1, _STEPS + 1):
         good_batch, mixed_batch = (
             side if len(side) <= _BATCH_ROWS else side[random.integers(len(side), size=_BATCH_ROWS)]
@@ -140,7 +157,7 @@ def _train(
         log_odds, hidden = network.forward(rows)
         slopes = _risk_slopes(*np.split(log_odds, [len(good_batch)]), share)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        gradient = network.gradient(rows, hidden, slopes)
+        gradient = network.gradient(rows, hidden, slopes, decay)
         for part, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)

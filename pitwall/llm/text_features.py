@@ -26,7 +26,7 @@ _BYTE_KINDS = {
     "beyond_ascii": bytes(range(128, 256)),
 }
 _WORD_FEATURES = (
-    "log_words",
+    "shortness",
     "log_word_length",
     "distinct_words",
     "commonest_word",
@@ -51,7 +51,8 @@ def _describe(batches: Batches) -> Batches:
             [
                 # The root spreads out the small shares, where most of the difference lies.
                 np.sqrt(histograms @ _IS_OF_KIND / n_bytes[:, None]),
-                np.log(n_words),
+                # This says how noisy the shares are, without making length a sign of quality.
+                1 / np.sqrt(n_words),
                 np.log(n_bytes / n_words),
                 list(map(_repetition, words, hash_ngrams(words, 3))),
             ]
@@ -61,7 +62,7 @@ def _describe(batches: Batches) -> Batches:
 
 
 def _repetition(words: np.ndarray, triples: np.ndarray) -> tuple[float, float, float, float]:
-    """The shares of distinct words, repeats of the commonest, doubled words and distinct triples."""
+    """The shares of distinct words, the commonest's repeats, doubled words and distinct triples."""
     if len(triples) == 0:
         return 1.0, 0.0, 0.0, 1.0
     _, counts = np.unique(words, return_counts=True)
