@@ -79,8 +79,8 @@ def find_leaks(
     """One row per document and leaked item of a benchmark of ``(item_id, text)``.
 
     Words are compared without case and punctuation. A seed is ``seed_words`` in a row that chance
-    gives at most once in ``2 ** min_seed_bits``. ``score`` is the best alignment's, which covers the
-    document's words from ``start`` up to ``end``, and ``similarity`` is its share of a perfect
+    gives at most once in ``2 ** min_seed_bits``. ``score`` is the best alignment's, which covers
+    the document's words from ``start`` up to ``end``, and ``similarity`` is its share of a perfect
     copy's. An item has leaked if the score is that of ``enough_words`` matching words, or reaches
     both ``min_similarity`` and that of ``fewest_words``; a shorter item must match in full.
 
@@ -260,7 +260,7 @@ def _seeded_documents(bitmap: Broadcast, seed_words: int, batches: Batches) -> B
 
 
 def _passages(seeded: DataFrame, seeds: DataFrame) -> DataFrame:
-    """For each stretch where seeds say an item starts, the words an item's length around the item."""
+    """Where seeds say an item lies, the document's words with an item's length on either side."""
     hits = seeded.selectExpr(*DOCUMENT_KEY, "inline(arrays_zip(seed, place))").join(seeds, "seed")
     stretch = "floor((place - item_place) / length)"
     stretches = hits.selectExpr(

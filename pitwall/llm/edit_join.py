@@ -7,8 +7,8 @@ The texts are fetched for the candidates alone, and verified bit-parallel in a d
 
 Variants of one template crowd into the same segments. Such buckets are split by a second
 pigeonhole: ``k`` edits touch at most ``2k`` letters, so if the alphabet is dealt into ``2k + 1``
-classes, both strings read the same in one of them. For the same reason, at most ``2k`` letters can be
-there an odd number of times in only one of them. Nothing is capped and no match is lost.
+classes, both strings read the same in one of them. For the same reason, at most ``2k`` letters can
+be there an odd number of times in only one of them. Nothing is capped and no match is lost.
 """
 
 from collections.abc import Callable
@@ -153,8 +153,9 @@ def _shared_length(end: str, left: str, right: str, limit: str) -> str:
     longer = "found + shiftleft(1, bit)"
     return f"""aggregate(
         sequence(int(log2({limit} + 1)), 0, -1), 0,
-        (found, bit) -> if({longer} <= {limit} AND {end}({left}, {longer}) = {end}({right}, {longer}),
-                           {longer}, found))"""
+        (found, bit) -> if(
+            {longer} <= {limit} AND {end}({left}, {longer}) = {end}({right}, {longer}),
+            {longer}, found))"""
 
 
 def _middle_characters(value: str) -> str:
@@ -165,10 +166,10 @@ def _middle_characters(value: str) -> str:
 def _scan_band(max_edits: int) -> str:
     """Myers's bit vectors in a band that slides down the diagonal (Hyyrö, 2003).
 
-    At column ``j``, bit ``b`` stands for row ``j - max_edits + b``. ``rises`` and ``falls`` mark the
-    cells that are one more or less than the cell above, and ``level`` those equal to the cell
-    diagonally before. ``edits`` follows the diagonal that ends in the last cell. It never falls,
-    so the scan does no more work once it has passed the limit.
+    At column ``j``, bit ``b`` stands for row ``j - max_edits + b``. ``rises`` and ``falls`` mark
+    the cells that are one more or less than the cell above, and ``level`` those equal to the cell
+    diagonally before. ``edits`` follows the diagonal that ends in the last cell. It never falls, so
+    the scan does no more work once it has passed the limit.
     """
     width = 2 * max_edits + 1
     band, above_first_row = 2**width - 1, 2**max_edits - 1

@@ -147,7 +147,8 @@ def _groups(
     postings = stage(
         map_batches(distinct, index, "signature long, doc_id long, size long, reach long")
     )
-    roots = _connect(postings, distinct, copy_links.selectExpr("doc_id AS node", "lower"), threshold)
+    known_links = copy_links.selectExpr("doc_id AS node", "lower")
+    roots = _connect(postings, distinct, known_links, threshold)
 
     members = _with_component(sets.select(*DOCUMENT_KEY, "size").distinct(), roots)
     others = roots.groupBy(F.col("root").alias("component_id")).agg(F.count("*").alias("n_links"))

@@ -156,7 +156,8 @@ def _spans_by_document(
 
     in_document = Window.partitionBy(*DOCUMENT_KEY)
     base_end = F.max(F.expr("if(is_base, end, 0)")).over(in_document.orderBy("start"))
-    base_start = F.min(F.expr("if(is_base, start, NULL)")).over(in_document.orderBy(F.desc("start")))
+    backwards = in_document.orderBy(F.desc("start"))
+    base_start = F.min(F.expr("if(is_base, start, NULL)")).over(backwards)
     is_clear = (base_end <= F.col("start")) & (F.coalesce(base_start, "end") >= F.col("end"))
     in_order = F.sort_array(
         F.collect_list(F.struct("start", "kind_no", "end", "kind", "is_base", "probability"))
@@ -173,9 +174,11 @@ def _search(number: int, pattern: str) -> str:
     """A pattern's matches, each with the gap before it, from which their places add up."""
     described = f"""transform(matches, (value, i) -> struct(
         {number} AS search, i AS place, value AS value, length(gaps[i]) AS gap,
-        right(gaps[i], {_CONTEXT_CHARS}) AS before, left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
+        right(gaps[i], {_CONTEXT_CHARS}) AS before,
+        left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
     gaps = f"if(size(matches) > 0, split(text, r'{pattern}'), NULL)"
-    return let("matches", f"regexp_extract_all(text, r'{pattern}', 0)", let("gaps", gaps, described))
+    matches = f"regexp_extract_all(text, r'{pattern}', 0)"
+    return let("matches", matches, let("gaps", gaps, described))
 
 
 def _features() -> Column:

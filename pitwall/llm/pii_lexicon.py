@@ -28,7 +28,9 @@ GIVEN_NAMES = (
     "richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang"
 ).split()
 # Common top-level domains.
-TOP_LEVEL_DOMAINS = "au br ca ch cn com de edu es eu fr gov in info io it jp net nl org ru uk us".split()
+TOP_LEVEL_DOMAINS = (
+    "au br ca ch cn com de edu es eu fr gov in info io it jp net nl org ru uk us"
+).split()
 # Calling codes of populous countries.
 CALLING_CODES = "1 7 20 27 31 33 34 39 41 44 48 49 52 55 61 62 81 82 86 90 91 234".split()
 # Leading digits of the large card networks.
@@ -36,7 +38,9 @@ CARD_ISSUERS = "4 34 35 36 37 51 52 53 54 55 62 65 6011".split()
 # Countries whose bank accounts have an IBAN.
 IBAN_COUNTRIES = "at be ch cz de dk es fi fr gb gr ie it lu nl no pl pt se".split()
 # Words that end the name of a street.
-STREET_TYPES = "ave avenue blvd boulevard court drive lane place rd road square st street way".split()
+STREET_TYPES = (
+    "ave avenue blvd boulevard court drive lane place rd road square st street way"
+).split()
 # Words that name a credential.
 CREDENTIALS = "key passwd password pwd secret token".split()
 # Words that announce a number or name which is not a person's.

@@ -23,6 +23,8 @@ STOP_WORDS = (
     "le la les de et des un une du est "
     "el los las que y en del por con una"
 ).split()
+# Letters, with at most one punctuation mark at either end.
+_PLAIN_WORD = r"(?<!\S)\p{P}?+\p{L}[\p{L}\p{M}\x27’-]*+\p{P}?+(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,9 @@ def judge_by_rules(
     more than ``max_repeat_percent`` of them repeat. Any other is kept if ``p_quality`` reaches
     ``min_probability``. The model is fitted to all distinct texts, so copies cannot sway it.
 
-    There is one result row per input row, whatever its id, and equal texts get equal results. A null
-    or empty text has no words, and texts may have any length. Other columns are left out; pass the
-    rejected rows to ``corpus.without`` to filter a table. An empty table gives no rows.
+    There is one result row per input row, whatever its id, and equal texts get equal results. A
+    null or empty text has no words, and texts may have any length. Other columns are left out; pass
+    the rejected rows to ``corpus.without`` to filter a table. An empty table gives no rows.
     """
     votes = {name: vote(rule.against, rule.in_favour) for name, rule in rules.items()}
     voted = stage(measure_texts(docs)).withColumns(votes)
@@ -85,8 +87,8 @@ def judge_by_rules(
 def measure_texts(docs: DataFrame) -> DataFrame:
     r"""Counts per document. Words are separated by ASCII white space and lines by ``\n``.
 
-    Only lines with a word count. ``n_dup_lines`` equal an earlier one, and ``n_repeat_words`` lie in
-    some run of three words that the text has at least twice.
+    Only lines with a word count. ``n_dup_lines`` equal an earlier one, and ``n_repeat_words`` lie
+    in some run of three words that the text has at least twice.
     """
     measurements = {
         "n_words": "size(words)",
@@ -98,7 +100,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_distinct_words": "size(array_distinct(words))",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_exclamations": "octet_length(text) - octet_length(replace(text, '!'))",
-        "n_plain_words": r"regexp_count(text, r'(?<!\S)\p{P}?+\p{L}[\p{L}\p{M}\x27’-]*+\p{P}?+(?!\S)')",
+        "n_plain_words": f"regexp_count(text, r'{_PLAIN_WORD}')",
         "n_stop_words": f"size(filter(words, word -> word IN {tuple(STOP_WORDS)}))",
         "n_sentences": r"regexp_count(text, r'[.?!](?<![?!].)(?!\S)')",
     }
@@ -112,7 +114,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words() -> str:
-    """Sort a text's three-word windows, so that equal ones are neighbours, and add up their cover."""
+    """Sort a text's three-word windows to make equal ones neighbours, and add up their cover."""
     columns = ", ".join(f"slice(words, {first}, size(words) - 2)" for first in (1, 2, 3))
     windows = f"sort_array(arrays_zip({columns}, sequence(0, size(words) - 3)))"
     is_repeat = " AND ".join(f"windows[i].`{word}` = windows[i - 1].`{word}`" for word in (2, 1, 0))

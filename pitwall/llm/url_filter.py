@@ -2,8 +2,8 @@
 
 Most hosts have few labelled pages or none. So a host's share of good pages is estimated under a
 beta prior centred on its registered domain, the domain's under one centred on its suffix, and the
-suffix's under one centred on all pages. How strongly each level pulls is estimated from how much its
-members differ. Everything is built-in SQL, and only one number per level is collected.
+suffix's under one centred on all pages. How strongly each level pulls is estimated from how much
+its members differ. Everything is built-in SQL, and only one number per level is collected.
 """
 
 import string
@@ -91,8 +91,8 @@ def host_reputations(
     """From rows of a ``host`` and ``is_good``, null if unknown: the posterior of every ``site``.
 
     A site is a host without user, port and final dot. Its posterior is a beta distribution with the
-    mean ``good_share`` and the weight of ``evidence`` pages, and ``upper_bound`` is its ``confidence``
-    quantile.
+    mean ``good_share`` and the weight of ``evidence`` pages, and ``upper_bound`` is its
+    ``confidence`` quantile.
     """
     if not 0.5 <= confidence < 1:
         raise ValueError("confidence must be at least 0.5 and below 1")

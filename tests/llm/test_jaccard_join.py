@@ -29,7 +29,8 @@ def groups_by_brute_force(rows: Docs, n: int, threshold: Fraction) -> Counter:
 
 def families() -> Docs:
     """Texts with variants on both sides of the thresholds, variants of variants, and tiny texts."""
-    chance, texts = random.Random(3), ["Hi", "hi", "HI there", "hi\tthere", "É", "é", "a " * 9, "a a a"]
+    chance = random.Random(3)
+    texts = ["Hi", "hi", "HI there", "hi\tthere", "É", "é", "a " * 9, "a a a"]
     for family, (n_words, n_variants) in enumerate([(12, 10), (40, 30), (90, 120), (300, 30)]):
         members = [words(prose(family, n_words))]
         for _ in range(n_variants):
@@ -43,7 +44,7 @@ def families() -> Docs:
     return [*enumerate(texts), *odd_rows(), (1000, prose("no id")), (1001, prose("two of two"))]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_similar_sets_share_a_signature_that_bounds_their_overlap(threshold):
     chance, n_similar = random.Random(5), 0
     for _ in range(2000):

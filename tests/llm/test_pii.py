@@ -26,7 +26,8 @@ BASE = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
 FRAGMENTS = [
-    *"a@b.c _ @ . - + x é 🏁 7 1.2.3.4 0255.1.1.256 9.9 4111111111111111 5500-0000-0000-0004".split(),
+    *"a@b.c _ @ . - + x é 🏁 7 1.2.3.4 0255.1.1.256 9.9".split(),
+    *("4111111111111111", "5500-0000-0000-0004"),
     *(" ", "\n", "+1 (555) 010-0199", "4111 1111 1111 1112"),
 ]
 LEARNED = {

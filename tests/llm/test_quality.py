@@ -44,7 +44,8 @@ def test_the_label_model_recovers_accuracies_without_labels(spark):
     table = from_rows(spark, rows, "truth int, a int, b int, c int, d int")
     model = LabelModel.fit(table, list(accuracies))
     assert model.positive_share == pytest.approx(0.7, abs=0.02)
-    assert {name: model.accuracy(name) for name in accuracies} == pytest.approx(accuracies, abs=0.02)
+    for name, accuracy in accuracies.items():
+        assert model.accuracy(name) == pytest.approx(accuracy, abs=0.02)
     n_right = table.where((model.posterior() > 0.5) == (table.truth == 1)).count()
     assert n_right > np.count_nonzero((sum(votes) >= 0) == (truth == 1)) + 500
 

@@ -22,7 +22,7 @@ def places(spark, *trees: ShardTree) -> Counter:
 
 
 def test_shards_take_rows_in_proportion_to_their_weight(spark):
-    shards = [Shard(0, "a", "x", 1), Shard(1, "a", "x", 2), Shard(2, "a", "y", 3), Shard(3, "b", "x", 4)]
+    shards = [Shard(n, *place, weight=n + 1) for n, place in enumerate(["ax", "ax", "ay", "bx"])]
     sizes = {place.shard: n for (place,), n in places(spark, ShardTree.balanced(shards)).items()}
     assert sizes == pytest.approx({s.number: N_KEYS * s.weight / 10 for s in shards}, rel=0.06)
 
