@@ -34,7 +34,8 @@ def join_repeating(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     """
     keys = list(keys)
     shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE), F.lit(shuffle_partitions(lookup)))
-    hot = lookup.dropna(subset=keys).groupBy(*keys).agg(shares.alias("_shares")).where("_shares > 1")
+    counted = lookup.dropna(subset=keys).groupBy(*keys).agg(shares.alias("_shares"))
+    hot = counted.where("_shares > 1")
     if hot.isEmpty():
         return rows.join(lookup, keys, "left")
     hot = stage(hot)

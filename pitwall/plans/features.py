@@ -48,7 +48,9 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_columns(features.add_features(entries))
 
 
-def stored_matrix(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
+def stored_matrix(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> DataFrame:
     """The feature matrix in stored form, for jobs that pass over it again and again.
 
     It comes from the published feature table at ``features_path``, and otherwise from the archive.

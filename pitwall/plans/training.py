@@ -141,7 +141,7 @@ def train_podium_and_winner(
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Store the extended leak-free table, and train a boosted podium and a logistic winner model."""
+    """Store the extended leak-free table; train a boosted podium and a logistic winner model."""
     folder = output_folder(spark, output_dir)
     extended_feature_table(spark, data_dir, folder)
     train = partial(train_on_table, spark, files.child(folder, EXTENDED_TABLE), folder)
@@ -303,12 +303,15 @@ def upcoming_race_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the pre-race baseline, and predict the archive's races that await results."""
-    folder, entries = output_folder(spark, output_dir), Archive(spark, data_dir).locate("race_entries")
+    folder = output_folder(spark, output_dir)
+    entries = Archive(spark, data_dir).locate("race_entries")
     prepare_pre_race_scoring(spark, data_dir, folder)
     return predict_entries(spark, data_dir, entries, files.child(folder, PRE_RACE_MODEL), folder)
 
 
-def _chosen_columns(spark: SparkSession, path: str, features: Sequence[str], label: str) -> DataFrame:
+def _chosen_columns(
+    spark: SparkSession, path: str, features: Sequence[str], label: str
+) -> DataFrame:
     """A stored table cut to a model's columns. Raises ``ValueError`` naming one that is unfit."""
     if not features or label in features:
         raise ValueError(f"Choose at least one feature, and not the label {label}")

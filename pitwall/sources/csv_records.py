@@ -1,4 +1,4 @@
-"""Cutting CSV files into records by one rule, however large they are and wherever Spark splits them.
+"""Cutting CSV files into records by one rule, whatever their size and wherever Spark splits them.
 
 A record ends at an LF or CRLF outside quotes, and blank lines between records are skipped. A quote
 opens a value only at the start of a field, and is doubled inside one. Each file's first record is
@@ -69,7 +69,8 @@ class CsvRecords:
                            WHEN size(fields) < {len(header)} THEN 'too_few_fields'
                            WHEN size(fields) > {len(header)} THEN 'too_many_fields' ELSE 'ok' END"""
         rows = records.withColumn("fields", F.expr(_FIELDS))
-        return cls(header, rows.selectExpr("file", "text", "fields", f"{outcome} AS outcome"), is_sound)
+        judged = rows.selectExpr("file", "text", "fields", f"{outcome} AS outcome")
+        return cls(header, judged, is_sound)
 
     def broken(self) -> DataFrame:
         """The records that cannot be loaded, with ``file``, ``raw_text`` and ``reason``."""
@@ -80,7 +81,8 @@ class CsvRecords:
         """Raise ``ValueError``, naming the file, if any record is broken."""
         found = None if self.is_known_sound else self.broken().first()
         if found is not None:
-            raise ValueError(f"{found.file} has a record with {found.reason}: {found.raw_text!r:.200}")
+            file, text, reason = found
+            raise ValueError(f"{file} has a record with {reason}: {text[:200]!r}")
 
 
 def _every_line_is_a_sound_record(lines: DataFrame, header: str, names: list[str]) -> bool:
@@ -181,8 +183,8 @@ def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _shared_header(headers: DataFrame, path: str) -> list[str]:
-    named = headers.groupBy(F.expr(f"{_FIELDS} AS names"), "is_open").agg(F.min("file").alias("file"))
-    kinds = named.take(2)
+    named = headers.withColumn("names", F.expr(_FIELDS))
+    kinds = named.groupBy("names", "is_open").agg(F.min("file").alias("file")).take(2)
     if len(kinds) > 1:
         raise ValueError(f"The headers of {kinds[0].file} and {kinds[1].file} differ")
     if not kinds or kinds[0].is_open:

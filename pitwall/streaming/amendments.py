@@ -38,7 +38,8 @@ def keep_amended_results(
     Deleted results stay in the table, flagged, so that an older message cannot revive them. The
     table ``messages`` holds every valid message once.
     """
-    spark, valid, rejected = updates.sparkSession, valid_messages(updates), invalid_messages(updates)
+    spark = updates.sparkSession
+    valid, rejected = valid_messages(updates), invalid_messages(updates)
     seen = AppendTable(spark, files.child(output_dir, "messages"), updates.schema, _ID)
     schema = winning_messages(seen.written_as()).schema
     table = KeyedTable(spark, files.child(output_dir, "amended_results"), schema, ["result_id"])

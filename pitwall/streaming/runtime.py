@@ -89,9 +89,9 @@ def sorted_for_lookups(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def relevant_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table that a batch can match.
 
-    The batch's values of the first key reach the scan as a filter, which skips the parts of a sorted
-    table that hold none. A semi-join does the rest, since Spark can broadcast the batch's side of
-    that when it is small enough, where a left join would shuffle the table.
+    The batch's values of the first key reach the scan as a filter, which skips the parts of a
+    sorted table that hold none. A semi-join does the rest, since Spark can broadcast the batch's
+    side of that when it is small enough, where a left join would shuffle the table.
     """
     key = F.col(keys[0])
     values = batch.select(key).dropna()

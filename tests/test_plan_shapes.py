@@ -76,7 +76,8 @@ def test_lap_time_reports_reduce_both_sides_before_joining(spark, small_archive,
         "1L AS race_id", "1L AS driver_id", "'80' AS q1", "'' AS q2", "if(id < 5, '79', '') AS q3"
     )
     tables = {name: rows.limit(0) for name, rows in Archive(spark, small_archive).items()}
-    counted = master.counted_lap_times(tables | {"race_results": hot_results, "qualifying": listings})
+    tables |= {"race_results": hot_results, "qualifying": listings}
+    counted = master.counted_lap_times(tables)
     hot = counted.where("race_id = 1").select("q3_seconds", master.COPIES)
     assert dict(hot.collect()) == {79: 20_000 * 5, None: 20_000 * 29_995}
 

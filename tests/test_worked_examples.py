@@ -51,10 +51,12 @@ TABLES = {
     "constructors": table("constructor_id constructor_ref", (1, "red"), (2, "blue")),
     "circuits": table("circuit_id circuit_name country", (1, "Ring", "UK"), (2, r"\N", "NA")),
     "statuses": table(
-        "status_id status_text", (1, "Finished"), (2, "Engine"), (3, "Engine"), (4, "engine"), (5, "")
+        "status_id status_text", *enumerate(["Finished", "Engine", "Engine", "engine", ""], 1)
     ),
     "qualifying": table("race_id driver_id q3", (1, 1, "80"), (1, 1, "1:20"), (8, 8, "70")),
-    "driver_standings": table("race_id driver_id points", (2, 1, 10), (2, 1, 9), (2, 4, 12), (3, 3, 20)),
+    "driver_standings": table(
+        "race_id driver_id points", (2, 1, 10), (2, 1, 9), (2, 4, 12), (3, 3, 20)
+    ),
 }
 NO_HISTORY = (0, None, 0, None)
 PODIUMS_OF_2019 = [1, 0, 0, 1, 1, 1]
@@ -175,7 +177,10 @@ def test_standardizing(run):
     rows = run("standardize_features").where("result_id IN (1, 10, 12)")
     assert_close(
         rows.select("split_name", "result_id", "grid_position", "q3_seconds", "q1_seconds"),
-        [("test", 10, 185 / sqrt(3472), None, None), *[("train", 1, -24 / sqrt(3472), 0, None)] * 2],
+        [
+            ("test", 10, 185 / sqrt(3472), None, None),
+            *[("train", 1, -24 / sqrt(3472), 0, None)] * 2,
+        ],
     )
 
 
@@ -186,7 +191,7 @@ def test_ties_at_the_end_of_a_top_list(spark, tmp_path):
         for i, driver in enumerate([None, 3, 1, 3, 2, 4])
     ]
     statuses = table("status_id status_text", *enumerate(texts))
-    archive = write_archive(tmp_path, race_results=results, races=TABLES["races"], statuses=statuses)
+    archive = write_archive(tmp_path, **TABLES | {"race_results": results, "statuses": statuses})
     causes = commands()["retirement_causes"](spark, archive)
     assert tuples(causes, "rank_no") == [(2010, t, 1, 1 / 6, i) for i, t in enumerate("ABabc", 1)]
     assert tuples(commands()["podium_pick_hit_rate"](spark, archive)) == [(2018, 1, 3, 2, 2 / 3, 0)]
