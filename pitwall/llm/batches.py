@@ -32,6 +32,14 @@ class Ragged:
         """Consecutive rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_spans(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
+        """Rows copied from stretches of an array."""
+        ends = np.cumsum(lengths, dtype=np.int64)
+        sources = np.repeat(starts - ends + lengths, lengths)
+        sources += np.arange(len(sources))
+        return cls(values.take(sources), np.concatenate([[0], ends]))
+
     @classmethod
     def of_bytes(cls, column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> "Ragged":
         """A binary or string column without nulls, read as numbers."""
@@ -64,13 +72,6 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
-    def spans(self, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
-        """New rows copied from stretches of the flat values."""
-        ends = np.cumsum(lengths, dtype=np.int64)
-        sources = np.repeat(starts - ends + lengths, lengths)
-        sources += np.arange(len(sources))
-        return Ragged(self.values[sources], np.concatenate([[0], ends]))
-
     def to_binary(self) -> pa.Array:
         """One binary value per row, which Spark moves far faster than an array."""
         offsets = (self.offsets * self.values.itemsize).astype(np.int64)

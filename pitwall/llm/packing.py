@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.batches import Batches, Ragged, map_batches, slices
 from pitwall.llm.corpus import corpus_bytes, texts
-from pitwall.llm.tokenizing import Vocabulary
+from pitwall.llm.tokenizing import ID_DTYPE, Vocabulary
 
 _CHUNK_COLUMNS = "doc_id long, start long, doc_tokens long, ids binary"
 _PIECE_COLUMNS = (
@@ -68,7 +68,7 @@ def pack_documents(
     """One row per piece of a document, with its place in a sequence of ``capacity`` tokens.
 
     A piece holds the ``length`` ids from ``start`` on of its document's ``doc_tokens``, packed in
-    ``ids`` as ``vocabulary.dtype``. Every id lies in exactly one piece, and a sequence's pieces
+    ``ids`` as ``ID_DTYPE``. Every id lies in exactly one piece, and a sequence's pieces
     follow each other from ``offset`` 0. Padding is less than one sequence per ``pool_bytes`` of
     text. Sequence ids are unique but have gaps. The result does not depend on partitioning.
 
@@ -88,6 +88,7 @@ def pack_documents(
         for chunks in _bounded_tables(batches):
             ids = Ragged.of_bytes(chunks["ids"], vocabulary.dtype)
             plan = Placement(*np.array(sorted(balance(ids.lengths.tolist(), capacity, cost))).T)
+            cut = Ragged.of_spans(ids.values, ids.offsets[plan.chunk] + plan.skipped, plan.length)
             yield pa.record_batch(
                 {
                     "doc_id": chunks["doc_id"].take(plan.chunk).combine_chunks(),
@@ -97,9 +98,7 @@ def pack_documents(
                     "sequence_id": (n_sequences + plan.sequence) * n_pools + key[0].as_py(),
                     "offset": plan.offset,
                     "cost": cost(plan.length.astype(float)),
-                    "ids": ids.spans(
-                        ids.offsets[plan.chunk] + plan.skipped, plan.length
-                    ).to_binary(),
+                    "ids": Ragged(cut.values.astype(ID_DTYPE), cut.offsets).to_binary(),
                 }
             )
             n_sequences += plan.sequence[-1] + 1
@@ -113,7 +112,7 @@ def assemble_sequences(
     pieces: DataFrame, vocabulary: Vocabulary, capacity: int = 1024
 ) -> DataFrame:
     """One row per sequence: its ``ids`` padded with the end id, and its pieces' ``boundaries``."""
-    padding = F.lit(np.array(vocabulary.end_id, vocabulary.dtype).tobytes())
+    padding = F.lit(np.array(vocabulary.end_id, ID_DTYPE).tobytes())
     joined = F.expr("aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids))")
     return (
         pieces.groupBy("sequence_id")
@@ -123,7 +122,7 @@ def assemble_sequences(
             F.sum("cost").alias("cost"),
         )
         .withColumn("boundaries", F.col("pieces.offset"))
-        .withColumn("ids", F.rpad(joined, capacity * vocabulary.dtype.itemsize, padding))
+        .withColumn("ids", F.rpad(joined, capacity * ID_DTYPE.itemsize, padding))
         .drop("pieces")
     )
 

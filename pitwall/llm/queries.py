@@ -4,10 +4,6 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parqu
 carry checksums in place of bulky outputs, so that two runs can be compared cheaply.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +50,7 @@ def huffman_token_files(
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1)
     folder = files.child(output_folder(spark, output_dir), "token_files")
     written = write_token_files(read_table(spark, corpus_dir, "documents"), vocabulary, folder)
-    return written.documents().select("doc_id", "start", "n_tokens", _ids_crc32(written.dtype))
+    return written.documents().select("doc_id", "start", "n_tokens", _ids_crc32())
 
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -96,7 +92,8 @@ def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's text without the lines that are at most two edits from an earlier line."""
-    return remove_repeated_lines(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, corpus_dir, "documents")
+    return remove_repeated_lines(docs.select("doc_id", "text"))
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -159,17 +156,10 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of documents packed for training, with their byte-level ids and a checksum."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0)
     return pack_documents(docs, vocabulary, SEQUENCE_TOKENS).select(
-        *("doc_id", "start", "length", _ids_crc32(vocabulary.dtype), "doc_tokens"),
+        *("doc_id", "start", "length", _ids_crc32(), "doc_tokens"),
         *("sequence_id", "offset", "cost", "ids"),
     )
 
 
-def _ids_crc32(dtype: np.dtype) -> Column:
-    """The CRC-32 of packed ``ids`` as little-endian 32-bit integers, however they are stored."""
-
-    @F.arrow_udf("long")
-    def checksum(packed: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(ids.as_buffer(), dtype).astype("<u4") for ids in packed)
-        return pa.array(map(zlib.crc32, widened), pa.int64())
-
-    return checksum("ids").alias("ids_crc32")
+def _ids_crc32() -> Column:
+    return F.crc32("ids").alias("ids_crc32")

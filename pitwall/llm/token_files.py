@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.batches import Batches, Ragged, map_batches, slices
 from pitwall.llm.corpus import texts
 from pitwall.llm.huffman import HuffmanCode
-from pitwall.llm.tokenizing import Vocabulary, id_dtype
+from pitwall.llm.tokenizing import ID_DTYPE, Vocabulary
 from pitwall.operators.timeline import Timeline
 from pitwall.sources import files
 from pitwall.sources.scratch import stage, temporary_stages
@@ -35,7 +35,7 @@ _ROW_GROUP_BYTES = 16 * 2**20
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """Token files opened for reading."""
+    """Token files opened for reading. Ids are returned packed as ``ID_DTYPE``."""
 
     code: HuffmanCode
     segments: DataFrame
@@ -50,16 +50,11 @@ class TokenFiles:
         lengths = code.toArrow().sort_by("id")["bits"].to_numpy().astype(np.uint8)
         return cls(HuffmanCode(lengths), segments, index)
 
-    @property
-    def dtype(self) -> np.dtype:
-        """How the ``ids`` columns that this returns are packed."""
-        return id_dtype(len(self.code.lengths))
-
     def documents(self) -> DataFrame:
         """Every document's ``ids``, their number ``n_tokens`` and the ``start`` of the first."""
         located = self.segments.join(self.index.drop("n_tokens"), "segment_id")
         columns = "doc_id long, start long, n_tokens long, ids binary"
-        return map_batches(located, partial(_decode_documents, self.code, self.dtype), columns)
+        return map_batches(located, partial(_decode_documents, self.code), columns)
 
     def between(self, start: int, stop: int) -> DataFrame:
         """The ``ids`` from place ``start`` up to ``stop``, as one row per segment they lie in.
@@ -70,7 +65,7 @@ class TokenFiles:
         first, last = wanted.agg(F.min("segment_id"), F.max("segment_id")).first()
         segments = self.segments.where(F.col("segment_id").between(first, last))
         located = segments.select("segment_id", "checkpoints", "bits").join(wanted, "segment_id")
-        decode = partial(_decode_between, self.code, self.dtype, start, stop)
+        decode = partial(_decode_between, self.code, start, stop)
         return map_batches(located, decode, "start long, ids binary")
 
 
@@ -152,15 +147,17 @@ def _encode_segments(
         )
 
 
-def _decode(code: HuffmanCode, batch: pa.RecordBatch, row: int, start: int, stop: int):
+def _decode(
+    code: HuffmanCode, batch: pa.RecordBatch, row: int, start: int, stop: int
+) -> np.ndarray:
     checkpoints = batch["checkpoints"][row].values.to_numpy()
-    return code.decode(batch["bits"][row].as_py(), checkpoints, start, stop)
+    return code.decode(batch["bits"][row].as_py(), checkpoints, start, stop).astype(ID_DTYPE)
 
 
-def _decode_documents(code: HuffmanCode, dtype: np.dtype, batches: Batches) -> Batches:
+def _decode_documents(code: HuffmanCode, batches: Batches) -> Batches:
     for batch in batches:
         for row, n_tokens in enumerate(batch["n_tokens"].to_pylist()):
-            decoded = _decode(code, batch, row, 0, n_tokens).astype(dtype)
+            decoded = _decode(code, batch, row, 0, n_tokens)
             ids = Ragged.of_lengths(decoded, batch["doc_tokens"][row].values.to_numpy())
             yield pa.record_batch(
                 {
@@ -172,11 +169,9 @@ def _decode_documents(code: HuffmanCode, dtype: np.dtype, batches: Batches) -> B
             )
 
 
-def _decode_between(
-    code: HuffmanCode, dtype: np.dtype, start: int, stop: int, batches: Batches
-) -> Batches:
+def _decode_between(code: HuffmanCode, start: int, stop: int, batches: Batches) -> Batches:
     for batch in batches:
         for row, origin in enumerate(batch["start"].to_pylist()):
             first, end = max(start - origin, 0), min(stop - origin, batch["n_tokens"][row].as_py())
-            ids = _decode(code, batch, row, first, end).astype(dtype)
+            ids = _decode(code, batch, row, first, end)
             yield pa.record_batch({"start": [origin + first], "ids": [ids.tobytes()]})

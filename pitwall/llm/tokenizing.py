@@ -4,23 +4,34 @@ import os
 import string
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pitwall.llm.batches import Ragged
 
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_CACHE_ENTRY = 120
+# How ids are packed into the binary columns that operators return.
+ID_DTYPE = np.dtype("<u4")
 
+# Each Python worker remembers the ids of at most this many words, in 128 MiB.
+_CACHE_SLOTS = 2**21
+_SLOT_BYTES, _WORD_BYTES = 64, 24
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+_STOPS = '.,;:!?")]-/#$%&*'
 _BYTES = np.arange(256)
 _IS_GAP = np.isin(_BYTES, list(b" \n"))
-_IS_GAP_OR_STOP = _IS_GAP | np.isin(_BYTES, list(b".,;:!?"))
+_IS_GAP_OR_STOP = _IS_GAP | np.isin(_BYTES, list(_STOPS.encode()))
 _IS_ALPHANUMERIC = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
-# Has every kind of place where texts are cut, to tell whether a tokenizer joins across one.
-_PROBE = "It's 3.14, of the  (end).\n\nOf 1,000: café é\nx; a!? \n b.c in the\n"
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
+# Has every kind of place where texts are cut, and every letter of a plain word.
+_PROBE = f"It's 3.14, of the  (end).\n\nOf 1,000: café é. é\nx; a!? \n b.c in the {_LETTERS}\n"
+_PROBE += "".join(f" a{stop}s" for stop in _STOPS)
 
 
 @dataclass(frozen=True)
@@ -40,8 +51,8 @@ class Vocabulary:
 
     @property
     def dtype(self) -> np.dtype:
-        """How ids are stored in binary columns."""
-        return id_dtype(self.size)
+        """The narrowest type that holds every id, in which ids are shuffled and staged."""
+        return np.dtype("<u2") if self.size <= 2**16 else ID_DTYPE
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens but followed by the end id."""
@@ -50,63 +61,95 @@ class Vocabulary:
         return Ragged.of_lengths(ended, ids.lengths + 1)
 
 
-def id_dtype(vocabulary_size: int) -> np.dtype:
-    """Little-endian unsigned integers of two bytes, or of four for a larger vocabulary."""
-    return np.dtype("<u2" if vocabulary_size <= 2**16 else "<u4")
-
-
 class _WordEncoder:
-    """Cuts texts where no token can reach across, and tokenizes each distinct word only once.
+    """Cuts texts where no token can reach across, and looks the ids of each word up in a cache.
 
-    This gives the tokenizer's own ids several times faster. A tokenizer that does not split at
-    those places is given whole texts.
+    This gives the tokenizer's own ids several times faster. A tokenizer for which a trial shows
+    otherwise, because it splits words differently, is given whole texts.
     """
 
     def __init__(self, definition: str, dtype: np.dtype):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._dtype = dtype
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-        probed = self._by_word(pa.array([_PROBE])).values.tobytes()
-        self._splits_at_words = [probed] == self._tokenize([_PROBE])
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        self._spellings[ord(" ")] = self._spelling(" a").removesuffix("a")
+        # A slot holds a word and its ids. A word has one slot, and takes it from any other.
+        self._cache = np.zeros((_CACHE_SLOTS, _SLOT_BYTES), np.uint8)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        trial = " ".join([_PROBE, *(token.content for token in added)])
+        self._splits_at_words = self._by_word(pa.array([trial])).values.tolist() == self._ids(trial)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._splits_at_words:
             return self._by_word(texts)
-        return self._rows(self._tokenize(texts.to_pylist()))
+        return self._rows(list(map(self._ids, texts.to_pylist())))
 
     def _by_word(self, texts: pa.Array) -> Ragged:
         content = Ragged.of_bytes(texts, np.uint8)
         cuts = _word_boundaries(content)
         words = Ragged(content.values, cuts).to_binary().dictionary_encode()
-        known = self._rows(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        which = words.indices.to_numpy()
-        ids = known.spans(known.offsets[which], known.lengths[which])
+        known, which = self._look_up(words.dictionary), words.indices.to_numpy()
+        ids = Ragged.of_spans(known.values, known.offsets.take(which), known.lengths.take(which))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        # A full cache keeps its words, the frequent ones having come first, until it mostly misses.
-        if self._cached_bytes >= _CACHE_BYTES and 2 * len(new) > len(words):
-            self._cache, self._cached_bytes = {}, 0
-        for place, ids in zip(new, self._tokenize([words[place].decode() for place in new])):
-            found[place] = ids
-            if self._cached_bytes < _CACHE_BYTES:
-                self._cache[words[place]] = ids
-                self._cached_bytes += _BYTES_PER_CACHE_ENTRY + len(words[place]) + len(ids)
-        return found
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
-
-    def _rows(self, packed: list[bytes]) -> Ragged:
-        return Ragged.of_bytes(pa.array(packed, pa.large_binary()), self._dtype)
+    def _look_up(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. Those not cached are tokenized, and stored if they fit."""
+        keys, word_fits = _fixed_width(Ragged.of_bytes(words, np.uint8), _WORD_BYTES)
+        slots = (keys.view(np.uint64) @ _MULTIPLIERS >> 32) * len(self._cache) >> 32
+        entries = self._cache.take(slots.view(np.int64), axis=0)
+        is_other = entries[:, :_WORD_BYTES].view(np.uint64) != keys.view(np.uint64)
+        missed = np.flatnonzero(is_other.any(axis=1) | ~word_fits)
+        new = self._tokenize_words(words.take(missed).view(pa.string()))
+
+        packed = Ragged.of_bytes(new.to_binary(), np.uint8)
+        values, ids_fit = _fixed_width(packed, _SLOT_BYTES - _WORD_BYTES)
+        fits = word_fits[missed] & ids_fit
+        self._cache[slots[missed][fits]] = np.hstack([keys[missed], values])[fits]
+
+        width = self._dtype.itemsize
+        starts = len(new.values) + (np.arange(len(words)) * _SLOT_BYTES + _WORD_BYTES) // width
+        lengths = entries[:, -1].astype(np.int64) // width
+        starts[missed], lengths[missed] = new.offsets[:-1], new.lengths
+        both = np.concatenate([new.values, entries.view(self._dtype).ravel()])
+        return Ragged.of_spans(both, starts, lengths)
+
+    def _tokenize_words(self, words: pa.Array) -> Ragged:
+        """A word of plain letters needs no splitting, and goes straight to the model."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        are_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        return self._rows(
+            [
+                [token.id for token in tokenize(word.translate(spellings))]
+                if is_plain
+                else self._ids(word)
+                for word, is_plain in zip(words.to_numpy(zero_copy_only=False), are_plain.tolist())
+            ]
+        )
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelling(self, text: str) -> str:
+        """The text as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+    def _rows(self, rows: list[list[int]]) -> Ragged:
+        ids = np.fromiter(chain.from_iterable(rows), self._dtype)
+        return Ragged.of_lengths(ids, np.fromiter(map(len, rows), np.int64))
+
+
+def _fixed_width(rows: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of bytes padded with zeros and ending in their length, and which of them fit."""
+    padded = np.concatenate([rows.values, np.zeros(width, np.uint8)])
+    lengths = rows.lengths.clip(max=width).astype(np.uint8)
+    table = np.lib.stride_tricks.sliding_window_view(padded, width)[rows.offsets[:-1]]
+    table *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    table[:, -1] = lengths
+    return table, lengths < width
 
 
 @lru_cache(maxsize=1)
@@ -116,13 +159,21 @@ def _encoder(definition: str, dtype: np.dtype) -> _WordEncoder:
 
 
 def _word_boundaries(content: Ragged) -> np.ndarray:
-    """Where texts start or end, where a gap follows a non-space, and a stop follows a letter."""
+    """Where a text starts or ends, a gap follows a non-space or a stop follows a letter.
+
+    A line end between a non-space and a letter is also cut off from that letter.
+    """
     data = content.values
     places = np.flatnonzero(_IS_GAP_OR_STOP.take(data[2:])) + 2
     last, second_last = data[places - 1], data[places - 2]
     # Lead bytes C3 to DF start the two-byte characters from U+00C0 on, and none is white space.
     is_visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
+    # Those led by C3 are letters, apart from the signs for times and divided by.
+    is_letter = _IS_ALPHANUMERIC[last] | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = _IS_ALPHANUMERIC[last] | (_IS_GAP[data[places]] & is_visible)
+    is_cut[places] = is_letter | (_IS_GAP[data[places]] & is_visible)
+    line_starts = places[is_cut[places] & (data[places] == ord("\n"))] + 1
+    first = data.take(line_starts, mode="clip")
+    is_cut[line_starts[_IS_ALPHANUMERIC[first] | (first == 0xC3)]] = True
     is_cut[content.offsets] = True
     return np.flatnonzero(is_cut)
