@@ -75,7 +75,7 @@ def write_token_files(
     vocabulary: Vocabulary,
     folder: str,
     max_bits: int = 18,
-    segment_tokens: int = 2**17,
+    segment_tokens: int = 2**18,
 ) -> TokenFiles:
     """Tokenize the documents once and write them as token files, which must not exist yet.
 
@@ -87,9 +87,10 @@ def write_token_files(
     ordered by a hash of their text. Other columns are left out. An empty table gives valid files
     without documents.
     """
-    columns = "doc_id long, text_hash long, ids binary"
-    tokenized = stage(map_batches(texts(docs), partial(_tokenize, vocabulary), columns))
-    code = HuffmanCode.from_counts(_count_ids(tokenized, vocabulary), max_bits)
+    columns = "doc_id long, text_hash long, ids binary, counts array<long>"
+    staged = stage(map_batches(texts(docs), partial(_tokenize_and_count, vocabulary), columns))
+    tokenized = staged.where("ids IS NOT NULL").drop("counts")
+    code = HuffmanCode.from_counts(_total_counts(staged, vocabulary.size), max_bits)
     spark = docs.sparkSession
     lengths = pa.table({"id": np.arange(vocabulary.size), "bits": code.lengths.astype(np.int8)})
     spark.createDataFrame(lengths).coalesce(1).write.parquet(files.child(folder, "code"))
@@ -108,22 +109,21 @@ def write_token_files(
     return TokenFiles.open(spark, folder)
 
 
-def _tokenize(vocabulary: Vocabulary, batches: Batches) -> Batches:
+def _tokenize_and_count(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    """A row with ``ids`` for each document, and a last one with the task's ``counts`` by id."""
+    counts, counts_type, rows = np.zeros(vocabulary.size, np.int64), pa.list_(pa.int64()), None
     for batch in slices(batches, "text"):
         ids = vocabulary.encode(batch["text"])
-        yield batch.drop_columns("text").append_column("ids", ids.to_binary())
+        counts += np.bincount(ids.values, minlength=vocabulary.size)
+        rows = batch.drop_columns("text").append_column("ids", ids.to_binary())
+        yield rows.append_column("counts", pa.nulls(len(rows), counts_type))
+    if rows is not None:
+        no_document = rows.take(pa.nulls(1, pa.int64()))
+        yield no_document.append_column("counts", pa.array([counts], counts_type))
 
 
-def _count_ids(tokenized: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    size, dtype = vocabulary.size, vocabulary.dtype
-
-    def count_in_task(batches: Batches) -> Batches:
-        counts = np.zeros(size, np.int64)
-        for batch in slices(batches, "ids"):
-            counts += np.bincount(Ragged.of_bytes(batch["ids"], dtype).values, minlength=size)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    by_task = map_batches(tokenized.select("ids"), count_in_task, "id long, n long")
+def _total_counts(staged: DataFrame, size: int) -> np.ndarray:
+    by_task = staged.selectExpr("posexplode(counts) AS (id, n)").where("n > 0")
     totals = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
