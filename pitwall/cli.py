@@ -7,6 +7,7 @@ command. Its required parameters are positional arguments and the others are opt
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +46,11 @@ _PLANS = (
 _ARGUMENT_TYPES = {str: str, str | None: str, int: int}
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _PLANS) -> dict[str, Callable[..., DataFrame]]:
     """The queries and jobs by name."""
     return {
         name: function
-        for module in _PLANS
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -59,14 +60,14 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _PLANS) -> argparse.ArgumentParser:
     """One subcommand per query or job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="pitwall", description="Motor-racing analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="pitwall", description="Run a query or job on Spark.")
     parser.add_argument("--master", help="Spark master, if not started by spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         text = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
@@ -85,9 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _PLANS) -> None:
     """Run the command that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     function, master, n_shown, path = map(arguments.pop, ("function", "master", "show", "save"))
     spark = build_session(master)
     result = function(spark, **arguments)
