@@ -9,7 +9,9 @@ from pitwall.session import shuffle_partitions
 from pitwall.sources.scratch import stage
 
 # A key that a lookup lists more often is dealt out in shares of about this many rows.
-ROWS_PER_SHARE = 1000
+_ROWS_PER_SHARE = 1000
+# Keys are counted on this part of a lookup. That decides only how rows are spread, not which match.
+_COUNTED_FRACTION = 0.02
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,19 +35,20 @@ def join_repeating(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     now, the rows of a hot one are dealt into shares, and the rows that meet it go to every share.
     """
     keys = list(keys)
-    shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE), F.lit(shuffle_partitions(lookup)))
-    counted = lookup.dropna(subset=keys).groupBy(*keys).agg(shares.alias("_shares"))
-    hot = counted.where("_shares > 1")
+    estimate = F.count("*") / _COUNTED_FRACTION
+    shares = F.least(F.ceil(estimate / _ROWS_PER_SHARE), F.lit(shuffle_partitions(lookup)))
+    counted = lookup.select(*keys).dropna().sample(_COUNTED_FRACTION, seed=0)
+    hot = counted.groupBy(*keys).agg(shares.alias("_shares")).where("_shares > 1")
     if hot.isEmpty():
         return rows.join(lookup, keys, "left")
-    hot = stage(hot)
-    # Even identical rows are dealt out in turn. Staging keeps a retried task from dealing anew.
-    turn = F.monotonically_increasing_id()
-    dealt = attach(lookup, hot, keys).withColumn("_share", turn % F.coalesce("_shares", F.lit(1)))
-    every_share = F.expr("explode(sequence(0, coalesce(_shares, 1) - 1))")
+    hot, n_shares = stage(hot), F.coalesce("_shares", F.lit(1))
+    # Even identical rows get different shares. Staging keeps a retried task from dealing anew.
+    share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shares)
+    dealt = stage(attach(lookup, hot, keys).withColumn("_share", share))
     return (
         attach(rows, hot, keys)
-        .withColumn("_share", every_share)
-        .join(stage(dealt.drop("_shares")), [*keys, "_share"], "left")
-        .drop("_share", "_shares")
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+        .join(dealt.withColumnRenamed("_shares", "_met"), [*keys, "_share"], "left")
+        .where("_shares IS NULL OR _met IS NOT NULL")
+        .drop("_share", "_shares", "_met")
     )

@@ -63,7 +63,7 @@ def test_no_task_holds_a_key_that_is_hot_on_either_side(spark, hot_results, name
 
     keys = ("result_id", *master.LOOKUP_KEYS[name])
     results = spark.range(100).selectExpr(*(f"nullif(id, 50) AS {key}" for key in keys))
-    joined = join(results, lookup("if(id >= 20000, 1, id)"))
+    joined = join(results, lookup("if(id >= 10000 AND id % 2 = 0, 1, id)"))
     assert joined.count() == 10_100
     shares = rows_per_task(joined, "race_id <=> 1")
     assert sum(shares) == 10_001 > 2 * max(shares)
