@@ -32,7 +32,8 @@ def annotate(
 ) -> DataFrame:
     """Add or replace ``columns``, given at most one row of findings per ``DOCUMENT_KEY``.
 
-    They and ``where`` are SQL over ``doc.*`` and ``found.*``; the latter are null without a finding.
+    They and ``where`` are SQL over ``doc.*`` and ``found.*``; the latter are null without a
+    finding.
     """
     outputs = {name.lower(): f"doc.{quoted(name)}" for name in docs.columns}
     outputs |= {name: f"{sql} AS {name}" for name, sql in columns.items()}
@@ -64,10 +65,13 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def _join(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """The hash is a column of its own, so that texts are shuffled only if they are wanted."""
     doc_id, text_hash = _key(F.col("doc.doc_id"), F.col("doc.text"))
+    unused_name = "_" * (max(map(len, docs.columns)) + 1)
+    keyed = docs.alias("doc").withColumn(unused_name, text_hash)
     same_id = doc_id.eqNullSafe(F.col("found.doc_id"))
-    same_text = text_hash == F.col("found.text_hash")
-    return docs.alias("doc").join(findings.alias("found"), same_id & same_text, how)
+    same_text = F.col(unused_name) == F.col("found.text_hash")
+    return keyed.join(findings.alias("found"), same_id & same_text, how).drop(unused_name)
 
 
 def _or_empty(text: Column) -> Column:
