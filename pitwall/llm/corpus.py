@@ -56,6 +56,17 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, n: int) -> DataFrame:
+    """A sample of at most ``n`` distinct rows that is the same on any cluster.
+
+    Only about twice that many leave their tasks, where a plain top-n would send ``n`` from each.
+    """
+    n_rows = rows.count()
+    if n_rows > 2 * n:
+        rows = rows.where(hashed < 2**64 * 2 * n // n_rows - 2**63)
+    return rows.orderBy(hashed).limit(n)
+
+
 def let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once and calls it ``name`` in ``body``.
 

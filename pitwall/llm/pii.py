@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import DOCUMENT_KEY, annotate, let, texts
+from pitwall.llm.corpus import DOCUMENT_KEY, annotate, let, lowest_hashes, texts
 from pitwall.llm.label_model import LabelModel, vote
 from pitwall.llm.pii_lexicon import BASE_KINDS, IMPERSONAL_CUES, LEARNED_KINDS, Kind, any_of
 from pitwall.sources.scratch import stage_result
@@ -22,6 +22,8 @@ LABELERS = ("regex_vote", "gazetteer_vote", "context_vote")
 _CONTEXT_CHARS = 32
 _N_WEIGHTS = 4096
 _TRAINING_STEPS = 300
+# Keeps a rare neighbouring word from outweighing the votes.
+_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
@@ -33,27 +35,11 @@ class SpanClassifier:
     @classmethod
     def fit(cls, spans: DataFrame, target: Column, max_examples: int) -> "SpanClassifier":
         """Fit to soft labels. Spans with equal features are one example, chosen by their hash."""
-        examples = (
-            spans.groupBy(_features().alias("features"))
-            .agg(F.avg(target).alias("target"))
-            .orderBy(F.xxhash64("features"))
-            .limit(max_examples)
-            .collect()
-        )
-        weights = np.zeros(_N_WEIGHTS)
-        if examples:
-            features, targets = map(np.array, zip(*examples))
-            # The penalty keeps a rare word from outweighing the votes.
-            penalty = 0.5
-            curvature = np.bincount(features.ravel(), minlength=_N_WEIGHTS) * features.shape[1] / 4
-            ahead = weights
-            for step in range(_TRAINING_STEPS):
-                errors = 1 / (1 + np.exp(-ahead[features].sum(axis=1))) - targets
-                slope = np.bincount(features.ravel(), errors.repeat(features.shape[1]), _N_WEIGHTS)
-                previous = weights
-                weights = ahead - (slope + penalty * ahead) / (curvature + penalty)
-                ahead = weights + step / (step + 3) * (weights - previous)
-        return cls(weights)
+        distinct = spans.groupBy(_features().alias("features")).agg(F.avg(target).alias("target"))
+        examples = lowest_hashes(distinct, F.xxhash64("features"), max_examples).collect()
+        if not examples:
+            return cls(np.zeros(_N_WEIGHTS))
+        return cls(_logistic_weights(*map(np.array, zip(*examples))))
 
     def probability(self) -> Column:
         """How likely a proposed span is personal data."""
@@ -195,3 +181,16 @@ def _features() -> Column:
     ]
     slots = (f"pmod(hash({n}, {feature}), {_N_WEIGHTS})" for n, feature in enumerate(features))
     return F.expr(f"array({', '.join(slots)})")
+
+
+def _logistic_weights(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Accelerated gradient descent, each weight's step set by a bound on its curvature."""
+    slots, per_example = features.ravel(), features.shape[1]
+    curvature = np.bincount(slots, minlength=_N_WEIGHTS) * per_example / 4 + _PENALTY
+    weights = ahead = np.zeros(_N_WEIGHTS)
+    for step in range(_TRAINING_STEPS):
+        errors = 1 / (1 + np.exp(-ahead[features].sum(axis=1))) - targets
+        slope = np.bincount(slots, errors.repeat(per_example), _N_WEIGHTS) + _PENALTY * ahead
+        previous, weights = weights, ahead - slope / curvature
+        ahead = weights + step / (step + 3) * (weights - previous)
+    return weights

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.batches import Batches, map_batches
+from pitwall.llm.corpus import lowest_hashes
 from pitwall.llm.text_features import FEATURE_NAMES
 
 _HIDDEN_UNITS = 16
@@ -108,7 +109,7 @@ def _score(model: QualityModel, batches: Batches) -> Batches:
 
 def _sample(described: DataFrame, max_rows: int, seed: int) -> np.ndarray:
     distinct = described.select("text_hash", "features").distinct()
-    chosen = distinct.orderBy(F.xxhash64("text_hash", F.lit(seed))).limit(max_rows)
+    chosen = lowest_hashes(distinct, F.xxhash64("text_hash", F.lit(seed)), max_rows)
     return _matrix(chosen.toArrow()["features"].combine_chunks())
 
 

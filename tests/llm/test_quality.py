@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pitwall.llm.corpus import lowest_hashes
 from pitwall.llm.label_model import LabelModel
 from pitwall.llm.quality_classifier import QualityModel
 from pitwall.llm.quality_rules import RULES, judge_by_rules, measure_texts
@@ -82,6 +84,12 @@ def test_rules_on_a_corpus_of_one_class_or_none(spark, rows, n_kept):
     assert judged.where("kept").count() == n_kept
 
 
+@pytest.mark.parametrize("n_rows", [0, 150, 5000])
+def test_the_training_sample_is_the_rows_of_lowest_hash(spark, n_rows):
+    rows, hashed = spark.range(n_rows), F.xxhash64("id")
+    assert lowest_hashes(rows, hashed, 100).collect() == rows.orderBy(hashed).take(100)
+
+
 def test_the_classifier_learns_junk_and_its_share_from_positives_alone(spark):
     trusted = text_features(documents(spark, [(i, prose([i], 60 + i % 200)) for i in range(600)]))
     unlabelled = stage(text_features(documents(spark, GOOD + BAD)))
