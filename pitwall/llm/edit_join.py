@@ -33,12 +33,19 @@ def add_segment_keys(strings: DataFrame, max_edits: int, min_chars: int) -> Data
     if not 0 <= max_edits <= min(MAX_EDITS, min_chars - 1):
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_chars")
     n_segments = max_edits + 1
+    # Where the segments of a string that is so much shorter start and end. As columns of their own,
+    # they keep the generated code small enough for the JVM to compile it.
+    edges = {
+        f"edge_{shorter_by}_{edge}": F.expr(f"int((n - {shorter_by}) * {edge} DIV {n_segments})")
+        for shorter_by in range(n_segments)
+        for edge in range(1, n_segments + 1)
+    }
 
     def key(shorter_by: int, segment: int, shift: int) -> str:
-        length = f"(length(wide) DIV 4 - {shorter_by})"
-        start, stop = (f"{length} * {edge} DIV {n_segments}" for edge in (segment, segment + 1))
-        substring = f"substr(wide, 4 * int({start} + {shift}) + 1, 4 * int({stop} - {start}))"
-        return f"xxhash64({length}, {segment}, {substring})"
+        cuts = ["0", *(f"edge_{shorter_by}_{edge}" for edge in range(1, n_segments + 1))]
+        start, stop = cuts[segment : segment + 2]
+        substring = f"substr(wide, 4 * {start} + {4 * shift + 1}, 4 * ({stop} - {start}))"
+        return f"xxhash64({cuts[-1]}, {segment}, {substring})"
 
     own = [(0, segment, 0) for segment in range(n_segments)]
     # Some whole segment has no more edits before it than segments, and no more after it either.
@@ -53,8 +60,10 @@ def add_segment_keys(strings: DataFrame, max_edits: int, min_chars: int) -> Data
     # At four bytes a character, a substring is found without walking the text before it.
     return (
         strings.withColumn("wide", F.encode("value", "UTF-32"))
-        .withColumn("keys", F.expr(f"if(length(wide) >= {4 * min_chars}, array({keys}), array())"))
-        .drop("wide")
+        .withColumn("n", F.expr("length(wide) DIV 4"))
+        .withColumns(edges)
+        .withColumn("keys", F.expr(f"if(n >= {min_chars}, array({keys}), array())"))
+        .drop("wide", "n", *edges)
     )
 
 
