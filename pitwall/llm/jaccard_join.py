@@ -28,8 +28,8 @@ from pitwall.operators.components import connected_components
 from pitwall.operators.joins import attach
 from pitwall.sources.scratch import stage, stage_result
 
-# Shingles of up to 2**5 documents are indexed alone, of up to 2**10 in pairs, the rest in triples.
-CLASS_LEVELS = (5, 10)
+# Shingles of up to 2**9 documents are indexed alone, of up to 2**13 in pairs, the rest in triples.
+CLASS_LEVELS = (9, 13)
 BLOCK_BYTES = 4 * 2**20
 
 
@@ -40,13 +40,13 @@ def near_duplicate_groups(
     class_levels: tuple[int, int] = CLASS_LEVELS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``n_links`` to the documents.
+    """Add ``n_shingles``, ``component_id`` and ``component_size`` to the documents.
 
     A document's set is its distinct runs of ``n_words`` words, split at ASCII white space with A to
     Z lower-cased, and compared by 64-bit hashes. A shorter text is one shingle. Two documents link
     if their intersection is at least ``threshold`` of their union. ``component_id`` is the lowest
-    id that links lead to, and ``n_links`` counts the other documents they lead to. The last two
-    parameters affect only the work, not the result.
+    id that links lead to, and ``component_size`` counts the ids there, its own included. The last
+    two parameters affect only the work, not the result.
 
     A null or wordless text has an empty set and no links; texts may have any length. A row without
     an id links with nothing and has a null ``component_id``. Rows that share an id are one document
@@ -59,7 +59,7 @@ def near_duplicate_groups(
         groups,
         n_shingles="found.size",
         component_id="found.component_id",
-        n_links="found.n_links",
+        component_size="coalesce(found.n_others, 0) + 1",
     )
 
 
@@ -151,8 +151,8 @@ def _groups(
     roots = _connect(postings, distinct, known_links, threshold)
 
     members = _with_component(sets.select(*DOCUMENT_KEY, "size").distinct(), roots)
-    others = roots.groupBy(F.col("root").alias("component_id")).agg(F.count("*").alias("n_links"))
-    return attach(members, others, ["component_id"]).fillna({"n_links": 0})
+    others = roots.groupBy(F.col("root").alias("component_id")).agg(F.count("*").alias("n_others"))
+    return attach(members, others, ["component_id"])
 
 
 def _connect(
@@ -167,30 +167,42 @@ def _connect(
 
     is_pivot = "doc_id = other.doc_id AND size = other.size AND reach = other.reach"
     unsettled = postings.where(f"n > 2 AND NOT ({is_pivot})").drop("n", "other")
-    across = _pairs_across_components(stage(_with_component(unsettled, roots)))
+    across = _pairs_across_components(stage(_with_component(unsettled, roots)), threshold)
     further = stage(_verify(_plausible_pairs(across, threshold), sets, threshold))
     return roots if further.isEmpty() else connected_components(further.union(roots))
 
 
-def _pairs_across_components(postings: DataFrame) -> DataFrame:
-    """The postings outside their bucket's largest component, each with the others of its bucket."""
+def _pairs_across_components(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings outside their bucket's largest component, each with its plausible partners.
+
+    They are first held against the bucket's distinct sizes and reaches. So a large bucket costs
+    only as much as it has plausible pairs, and those are spread over many join keys.
+    """
     parts = postings.groupBy("signature", "component_id").agg(F.count("*").alias("n"))
     largest = parts.groupBy("signature").agg(
         F.expr("max(struct(n, component_id)).component_id AS largest")
     )
     outsiders = attach(postings, largest, ["signature"]).where("component_id != largest")
-    others = postings.selectExpr("signature", "struct(doc_id, size, reach, component_id) AS other")
-    return outsiders.join(others, "signature").where(
-        "other.component_id = largest OR other.component_id < component_id"
+    cell = ["signature", "struct(size, reach) AS cell"]
+    cells = postings.selectExpr(*cell).distinct()
+    others = postings.selectExpr(*cell, "struct(doc_id, size, reach, component_id) AS other")
+    return (
+        outsiders.join(cells, "signature")
+        .where(_is_plausible("cell", threshold))
+        .join(others, ["signature", "cell"])
+        .where("other.component_id = largest OR other.component_id < component_id")
     )
 
 
-def _plausible_pairs(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs whose overlap, at most the ``reach`` of either, can be large enough."""
+def _is_plausible(other: str, threshold: Fraction) -> str:
+    """Whether two postings' overlap, which is at most the ``reach`` of either, can be enough."""
     num, den = threshold.as_integer_ratio()
+    return f"least(reach, {other}.reach) * {num + den} >= (size + {other}.size) * {num}"
+
+
+def _plausible_pairs(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     return (
-        pairs.where(f"least(reach, other.reach) * {num + den} >= (size + other.size) * {num}")
-        .where("doc_id != other.doc_id")
+        pairs.where(f"doc_id != other.doc_id AND {_is_plausible('other', threshold)}")
         .selectExpr(
             "greatest(doc_id, other.doc_id) AS node", "least(doc_id, other.doc_id) AS lower"
         )

@@ -110,7 +110,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group, linking those that share nine tenths of their three-word shingles."""
     grouped = near_duplicate_groups(read_table(spark, corpus_dir, "documents"), 3, 0.9)
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:

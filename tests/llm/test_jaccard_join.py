@@ -24,7 +24,7 @@ def groups_by_brute_force(rows: Docs, n: int, threshold: Fraction) -> Counter:
         if shared and shared >= threshold * (len(ours) + len(theirs) - shared):
             merged = group[first] | group[second]
             group |= dict.fromkeys(merged, merged)
-    return bag((i, len(own), min(group[i]), len(group[i]) - 1) for i, own in sets)
+    return bag((i, len(own), min(group[i]), len(group[i])) for i, own in sets)
 
 
 def families() -> Docs:
@@ -78,7 +78,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, n_words, threshold, cl
     rows = families()
     docs = documents(spark, rows)
     grouped = near_duplicate_groups(docs, n_words, float(threshold), class_levels, 40_000)
-    found = bag(grouped, "doc_id", "n_shingles", "component_id", "n_links")
+    found = bag(grouped, "doc_id", "n_shingles", "component_id", "component_size")
     assert found == groups_by_brute_force(rows, n_words, Fraction(threshold))
     assert_passed_through(grouped, "component_id")
 
