@@ -111,7 +111,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package, wherever the driver found it."""
+    """Let the executors' Python workers import this package, wherever it was loaded from."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     # A package that is no folder came as an archive, which spark-submit has already shipped.
     if context in _contexts_with_library or not package.is_dir():
@@ -148,7 +148,7 @@ def _remove_stage(spark: SparkSession, path: str) -> None:
 def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a stage's shuffle files once it is written, since nothing reads them again.
 
-    Otherwise they fill the executors' disks until the driver happens to collect its garbage. A
+    Otherwise they fill the executors' disks until a garbage collection happens to free them. A
     session that has made its own choice keeps it.
     """
     with _running_writes_lock:
