@@ -128,27 +128,25 @@ def _groups(
     class_levels: tuple[int, int],
     block_bytes: int,
 ) -> DataFrame:
-    identity = F.expr("if(length(shingles) > 0 AND doc_id IS NOT NULL, sha1(shingles), NULL)")
-    sets = stage(
-        shingle_sets(docs, n_words, threshold, block_bytes).withColumn("identity", identity)
-    )
-    # Sets with a shingle of their own differ, even if they share the same ones.
-    copies = sets.where("identity IS NOT NULL AND length(shingles) = 8 * size")
-    firsts = copies.groupBy("identity").agg(F.min("doc_id").alias("lower"))
-    copy_links = stage(
-        attach(copies.select("identity", "doc_id"), firsts, ["identity"]).where("doc_id > lower")
-    )
-    distinct = stage(
-        sets.where("identity IS NOT NULL")
-        .join(copy_links, ["doc_id", "identity"], "left_anti")
-        .select("doc_id", "size", "shingles", "levels")
+    # Sets with a shingle of their own differ, even if they share the same ones with others.
+    identity = """CASE WHEN doc_id IS NULL OR length(shingles) = 0 THEN NULL
+                       WHEN length(shingles) = 8 * size THEN sha1(shingles)
+                       ELSE concat_ws(' ', doc_id, text_hash) END"""
+    sets = shingle_sets(docs, n_words, threshold, block_bytes)
+    sets = stage(sets.withColumn("identity", F.expr(identity)))
+    linkable = sets.where("identity IS NOT NULL")
+    contents = (F.first(name).alias(name) for name in ("size", "shingles", "levels"))
+    distinct = stage(linkable.groupBy("identity").agg(F.min("doc_id").alias("doc_id"), *contents))
+    copy_links = (
+        linkable.selectExpr("identity", "doc_id AS node")
+        .join(distinct.selectExpr("identity", "doc_id AS lower"), "identity")
+        .select("node", "lower")
     )
     index = partial(_index, threshold, class_levels)
     postings = stage(
         map_batches(distinct, index, "signature long, doc_id long, size long, reach long")
     )
-    known_links = copy_links.selectExpr("doc_id AS node", "lower")
-    roots = _connect(postings, distinct, known_links, threshold)
+    roots = _connect(postings, distinct, copy_links, threshold)
 
     members = _with_component(sets.select(*DOCUMENT_KEY, "size").distinct(), roots)
     others = roots.groupBy(F.col("root").alias("component_id")).agg(F.count("*").alias("n_others"))
