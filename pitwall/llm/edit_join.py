@@ -5,12 +5,15 @@ segments are indexed, and every string looks up the few of its substrings that c
 a string up to ``k`` shorter (Li et al., "Pass-Join", 2011). Only 64-bit keys cross that shuffle.
 The texts are fetched for the candidates alone, and verified bit-parallel in a diagonal band.
 
-Variants of one template crowd into the same segments. Such buckets are split by a second
-pigeonhole: ``k`` edits touch at most ``2k`` letters, so if the alphabet is dealt into ``2k + 1``
-classes, both strings read the same in one of them. For the same reason, at most ``2k`` letters can
-be there an odd number of times in only one of them. Nothing is capped and no match is lost.
+Variants of one template crowd into the same segments. Such buckets are split again, in one of two
+ways. If their strings differ only in a short field, like a counter or a date, two that match read
+the same after at most ``k`` deletions from that field. Otherwise a second pigeonhole serves: ``k``
+edits touch at most ``2k`` letters, so if the alphabet is dealt into ``2k + 1`` classes, both
+strings read the same in one of them. For the same reason, at most ``2k`` letters can be there an
+odd number of times in only one of them. Nothing is capped and no match is lost.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,8 @@ from pitwall.sources.scratch import stage, stage_result
 # The band and the carry out of it have to fit a signed 64-bit word.
 MAX_EDITS = 30
 _CODES = "transform(split(value, ''), letter -> ascii(letter))"
+# A crowded bucket is dealt into this many lots with a pivot each, so an odd pivot does little harm.
+_LOTS = 8
 
 
 def add_segment_keys(strings: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -80,22 +85,34 @@ def similar_strings(
     table of some ids their ``value``, and a unique ``rank`` that says which of a pair is the
     ``left_id`` and which the ``right_id``. ``crowded_above`` affects only the work, not the result.
     """
-    hits = stage(_probe_segments(keyed, max_edits))
-    met = hits.selectExpr("explode(array(id, first_id)) AS id").distinct()
-    odd_letters = f"aggregate({_CODES}, 0L, (odd, code) -> odd ^ shiftleft(1L, code))"
-    values = stage(fetch(met).selectExpr("id", "value", "rank", f"{odd_letters} AS odd_letters"))
-    pairs = _candidates(hits, values, max_edits, crowded_above)
-    for side in ("one", "other"):
-        named = values.select("id", "value", "rank").toDF(side, f"{side}_value", f"{side}_rank")
-        pairs = pairs.join(named, side)
-    distance = banded_distance("one_value", "other_value", max_edits)
-    # As a generator's output, the distance is computed once instead of again for the filter.
-    measured = pairs.select(
-        F.expr("if(one_rank < other_rank, one, other) AS left_id"),
-        F.expr("if(one_rank < other_rank, other, one) AS right_id"),
-        F.explode_outer(F.array(distance)).alias("distance"),
+    values, entries = _index(keyed, fetch, max_edits, crowded_above)
+    return _matches(entries, entries, values, max_edits)
+
+
+@stage_result
+def later_near_copies(
+    keyed: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    max_edits: int,
+    crowded_above: int = 8,
+) -> DataFrame:
+    """Each ``id`` that is a ``right_id`` of ``similar_strings``, found without listing all pairs.
+
+    One earlier match is enough. So the strings of a crowded bucket are first held against a pivot,
+    which settles a group of near copies in linear work, and only the others look further.
+    """
+    values, entries = _index(keyed, fetch, max_edits, crowded_above)
+    lot = F.xxhash64("key", F.pmod(F.xxhash64("key", "id"), F.lit(_LOTS)))
+    lots = entries.where("is_crowded").withColumn("key", lot)
+    pivots = (
+        lots.groupBy("key", "is_indexed")
+        .agg(F.min(F.struct("rank", "id", "odd_letters")).alias("earliest"))
+        .select("key", "is_indexed", "earliest.*")
     )
-    return measured.where(F.col("distance") <= max_edits)
+    copies = F.col("right_id").alias("id")
+    settled = stage(_matches(pivots, lots, values, max_edits).select(copies).distinct())
+    unsettled = entries.join(settled, "id", "left_anti")
+    return settled.union(_matches(entries, unsettled, values, max_edits).select(copies).distinct())
 
 
 def banded_distance(left: str, right: str, max_edits: int) -> Column:
@@ -115,6 +132,32 @@ def banded_distance(left: str, right: str, max_edits: int) -> Column:
     return F.expr(f"if({too_unequal}, {max_edits + 1}, {body})")
 
 
+def _index(
+    keyed: DataFrame, fetch: Callable[[DataFrame], DataFrame], max_edits: int, crowded_above: int
+) -> tuple[DataFrame, DataFrame]:
+    """The values of the strings that met another, and their entries in the buckets where they did.
+
+    Any two that match share a bucket's ``key``, under which at least one of them ``is_indexed``.
+    """
+    hits = stage(_probe_segments(keyed, max_edits))
+    met = hits.selectExpr("explode(array(id, first_id)) AS id").distinct()
+    odd_letters = f"aggregate({_CODES}, 0L, (odd, code) -> odd ^ shiftleft(1L, code))"
+    values = stage(fetch(met).selectExpr("id", "value", "rank", f"{odd_letters} AS odd_letters"))
+
+    crowded = hits.where(F.col("size") > crowded_above)
+    templates = stage(_templates(crowded, values, max_edits, crowded_above))
+    split = _split_by_deletions(crowded.join(templates, "key"), values, max_edits).union(
+        _split_by_letter_class(crowded.join(templates, "key", "left_anti"), values, max_edits)
+    )
+    sparse = (
+        hits.where(F.col("size") <= crowded_above)
+        .select("key", "id", "is_indexed")
+        .union(hits.where("size = 1").selectExpr("key", "first_id", "true").distinct())
+    )
+    entries = split.selectExpr("*", "true AS is_crowded").union(sparse.selectExpr("*", "false"))
+    return values, stage(entries.join(values.drop("value"), "id"))
+
+
 def _probe_segments(keyed: DataFrame, max_edits: int) -> DataFrame:
     """The lookups that met another string, each with its bucket's ``size`` and ``first_id``."""
     buckets = (
@@ -129,34 +172,83 @@ def _probe_segments(keyed: DataFrame, max_edits: int) -> DataFrame:
     return attach(probes, buckets.hint("shuffle_hash"), ["key"]).where("size > 1 OR first_id != id")
 
 
-def _candidates(
-    hits: DataFrame, values: DataFrame, max_edits: int, crowded_above: int
+def _templates(
+    crowded: DataFrame, values: DataFrame, max_edits: int, crowded_above: int
 ) -> DataFrame:
-    """The distinct pairs of a probing string and a plausible member of the bucket it met."""
-    crowded = hits.where(F.col("size") > crowded_above)
+    """The buckets whose strings have far fewer ways to delete from their field than partners.
+
+    The field is what lies between the ``head`` and ``tail`` characters that all of them share.
+    """
+    n_ways = f"pow(longest - head - tail + 1, {max_edits}) / {math.factorial(max_edits)}D"
+    return (
+        crowded.where(F.col("size") > 32 * crowded_above)
+        .join(values.select("id", "value", F.reverse("value").alias("mirrored")), "id")
+        .groupBy("key", "size")
+        .agg(
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.min("mirrored").alias("lowest_mirrored"),
+            F.max("mirrored").alias("highest_mirrored"),
+            F.min(F.length("value")).alias("shortest"),
+            F.max(F.length("value")).alias("longest"),
+        )
+        .withColumn("head", F.expr(_shared_length("left", "lowest", "highest", "shortest")))
+        .withColumn("rest", F.expr("shortest - head"))
+        .withColumn(
+            "tail", F.expr(_shared_length("left", "lowest_mirrored", "highest_mirrored", "rest"))
+        )
+        .where(f"{2 * crowded_above} * {n_ways} <= size")
+        .select("key", "head", "tail")
+    )
+
+
+def _split_by_deletions(hits: DataFrame, values: DataFrame, max_edits: int) -> DataFrame:
+    """An entry for each way to delete up to ``max_edits`` characters from a string's field."""
+    field = "substr(value, head + 1, length(value) - head - tail) AS field"
+    variants = hits.join(values, "id").selectExpr("key", "id", "is_indexed", field, "1 AS cut")
+    # Cuts go from left to right, and one past the end deletes nothing.
+    for _ in range(max_edits):
+        variants = variants.withColumn("cut", F.expr("explode(sequence(cut, length(field) + 1))"))
+        variants = variants.withColumn("field", F.expr("overlay(field, '', cut, 1)"))
+    return variants.selectExpr("xxhash64(key, field) AS key", "id", "is_indexed").distinct()
+
+
+def _split_by_letter_class(hits: DataFrame, values: DataFrame, max_edits: int) -> DataFrame:
+    """An entry for how a string reads in each class of letters."""
     n_classes = 2 * max_edits + 1
     in_class = f"filter(codes, code -> code % {n_classes} = class)"
     readings = f"transform(sequence(0, {n_classes - 1}), class -> xxhash64(class, {in_class}))"
-    by_class = values.join(crowded.select("id").distinct(), "id").selectExpr(
+    by_class = values.join(hits.select("id").distinct(), "id").selectExpr(
         "id", f"explode_outer({let('codes', _CODES, readings)}) AS reading"
     )
-    entries = stage(
-        crowded.join(by_class, "id")
-        .selectExpr("xxhash64(key, reading) AS key", "id", "is_indexed")
-        .union(hits.where(F.col("size") <= crowded_above).select("key", "id", "is_indexed"))
-        .union(hits.where("size = 1").selectExpr("key", "first_id", "true").distinct())
-        .join(values.select("id", "odd_letters"), "id")
-    )
+    return hits.join(by_class, "id").selectExpr("xxhash64(key, reading) AS key", "id", "is_indexed")
+
+
+def _candidates(earlier: DataFrame, later: DataFrame, max_edits: int) -> DataFrame:
+    """The distinct plausible pairs of an entry and a later one of its bucket, one being indexed."""
+    sought = F.expr("explode(if(is_indexed, array(true, false), array(true)))")
     return (
-        entries.alias("probe")
-        .join(entries.where("is_indexed").alias("member"), "key")
-        .where("probe.id != member.id")
-        .where(f"bit_count(probe.odd_letters ^ member.odd_letters) <= {2 * max_edits}")
-        .selectExpr("least(probe.id, member.id) AS one", "greatest(probe.id, member.id) AS other")
+        earlier.alias("earlier")
+        .join(later.withColumn("is_indexed", sought).alias("later"), ["key", "is_indexed"])
+        .where(f"bit_count(earlier.odd_letters ^ later.odd_letters) <= {2 * max_edits}")
+        .where("earlier.rank < later.rank")
+        .selectExpr("earlier.id AS left_id", "later.id AS right_id")
         .distinct()
     )
 
 
+def _matches(earlier: DataFrame, later: DataFrame, values: DataFrame, max_edits: int) -> DataFrame:
+    """The candidates from two tables of entries that are close enough, with their ``distance``."""
+    pairs = _candidates(earlier, later, max_edits)
+    for side in ("left", "right"):
+        named = values.select("id", "value").toDF(f"{side}_id", f"{side}_value")
+        pairs = pairs.join(named, f"{side}_id")
+    distance = banded_distance("left_value", "right_value", max_edits)
+    # As a generator's output, the distance is computed once instead of again for the filter.
+    once = F.explode_outer(F.array(distance)).alias("distance")
+    return pairs.select("left_id", "right_id", once).where(F.col("distance") <= max_edits)
+
+
 def _shared_length(end: str, left: str, right: str, limit: str) -> str:
     """How many characters, up to a limit, two strings share at one end, found by bisection."""
     longer = "found + shiftleft(1, bit)"

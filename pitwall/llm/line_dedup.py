@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import DOCUMENT_KEY, annotate, let, texts
-from pitwall.llm.edit_join import add_segment_keys, similar_strings
+from pitwall.llm.edit_join import add_segment_keys, later_near_copies
 from pitwall.operators.joins import attach
 from pitwall.sources.scratch import stage, stage_result
 
@@ -77,9 +77,9 @@ def _lines_to_keep(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame
         found = f"inline_outer({let('lines', _LINES, picked)}) AS (id, value, rank)"
         return attach(wanted, docs, DOCUMENT_KEY).alias("doc").selectExpr(found).distinct()
 
-    later = similar_strings(distinct, fetch, max_edits).selectExpr("right_id AS id", "true AS goes")
+    later = later_near_copies(distinct, fetch, max_edits).withColumn("goes", F.lit(True))
     return (
-        firsts.join(later.distinct(), "id", "left")
+        firsts.join(later, "id", "left")
         .select("first.*", "goes")
         .groupBy(*DOCUMENT_KEY)
         .agg(

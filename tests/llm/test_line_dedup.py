@@ -4,7 +4,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.edit_join import add_segment_keys, banded_distance, similar_strings
+from pitwall.llm import edit_join
+from pitwall.llm.edit_join import (
+    add_segment_keys,
+    banded_distance,
+    later_near_copies,
+    similar_strings,
+)
 from pitwall.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from pitwall.operators.small_tables import from_rows
 from tests.llm.corpora import assert_passed_through, bag, documents, odd_rows, prose
@@ -30,6 +36,20 @@ def edited(chance: random.Random, text: str, n_edits: int) -> str:
     return text
 
 
+@pytest.fixture
+def candidate_counts(monkeypatch) -> list[int]:
+    """How many pairs each pass of the join hands on to be verified."""
+    counts, candidates = [], edit_join._candidates
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(edit_join, "_candidates", counted)
+    return counts
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 5, 30])
 def test_the_banded_distance_is_the_edit_distance_up_to_its_limit(spark, max_edits):
     chance, pairs = random.Random(max_edits), []
@@ -61,6 +81,44 @@ def test_the_join_finds_exactly_the_close_pairs(spark, max_edits, crowded_above)
     assert bag(found, "*") == close
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_strings_that_differ_in_one_field_lose_no_match(spark, max_edits):
+    chance = random.Random(max_edits)
+    fields = ["".join(chance.choices("0123456é🏁", k=chance.randint(3, 6))) for _ in range(900)]
+    lines = {f"Entry {field} of the list that goes on" for field in ["", "7", *fields[:600]]}
+    lines |= {f"The list ends at the number {field}" for field in fields[600:]}
+    lines |= {edited(chance, "A line that is edited anywhere", 2) for _ in range(200)}
+    shuffled = chance.sample(sorted(lines), len(lines))
+    table = from_rows(spark, list(enumerate(shuffled)), "id long, value string")
+    close = bag(
+        table.toDF("left_id", "a")
+        .join(table.toDF("right_id", "b"), F.expr("left_id < right_id"))
+        .withColumn("distance", F.levenshtein("a", "b"))
+        .where(F.col("distance") <= max_edits),
+        *("left_id", "right_id", "distance"),
+    )
+    keyed, ranked = add_segment_keys(table, max_edits, 20), table.withColumn("rank", F.col("id"))
+    arguments = (keyed, lambda ids: ranked.join(ids, "id"), max_edits, 1)
+    assert bag(similar_strings(*arguments), "*") == close
+    assert bag(later_near_copies(*arguments), "id") == bag({(later,) for _, later, _ in close})
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, candidate_counts):
+    line, letters = prose("copied line", 12), [chr(0x400 + n) for n in range(40)]
+    copies = [line[:i] + letter + line[i + 1 :] for i in range(len(line)) for letter in letters]
+    outlier = f"###{line[3:]}"
+    kept = drop_repeated_lines(documents(spark, list(enumerate([outlier, *copies]))))
+    assert bag(kept, "text") == bag([(outlier,), (copies[0],)])
+    assert sum(candidate_counts) < 20 * len(copies)
+
+
+def test_lines_with_serial_numbers_are_not_expanded_into_pairs(spark, candidate_counts):
+    serials = random.Random(0).sample(range(10**9), 3000)
+    lines = [f"Your order has been sent off under the number {serial:09}" for serial in serials]
+    assert drop_repeated_lines(documents(spark, list(enumerate(lines)))).count() > 2900
+    assert sum(candidate_counts) < len(lines)
+
+
 def test_later_lines_go_and_everything_else_stays(spark):
     footer, long_line = "All rights reserved by the makers", prose("long line", 5000)
     cases = [
