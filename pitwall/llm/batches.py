@@ -117,10 +117,16 @@ def hash_ngrams(words: Ragged, n: int, whole_if_short: bool = False) -> Ragged:
     remaining = words.offsets[1:][words.owners] - np.arange(len(words.values))
     hashes = words.values.copy()
     for step in range(1, n):
-        mixed = hashes[:-step] * _ODD_MULTIPLIER
-        mixed ^= mixed >> np.uint64(29)
+        mixed = mix(hashes[:-step])
         np.add(mixed, words.values[step:], out=hashes[:-step], where=remaining[:-step] > step)
     keep = remaining >= n
     if whole_if_short:
         keep[words.offsets[:-1][words.lengths > 0]] = True
     return Ragged(hashes, words.offsets).where(keep)
+
+
+def mix(hashes: np.ndarray) -> np.ndarray:
+    """Scramble hashes before the next word's is added, so that the order of words counts."""
+    mixed = hashes * _ODD_MULTIPLIER
+    mixed ^= mixed >> np.uint64(29)
+    return mixed

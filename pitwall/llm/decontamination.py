@@ -2,6 +2,8 @@
 
 A short run of words that would hardly occur by chance is a seed. Seeds join passages of the corpus
 to items, and each passage is then aligned with its item word by word (Smith and Waterman, 1981).
+A run may skip a word before its last, on either side, so it can span a word that was replaced,
+added or dropped. A copy is thus found even if no three words in a row are left of the item.
 
 A seed's rarity comes from how often the corpus uses its single words, not from how often it has the
 seed, so an item does not lose its seeds by leaking a million times. The benchmark is joined, never
@@ -19,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import Batches, Ragged, hash_ngrams, hash_words, map_batches, slices
+from pitwall.llm.batches import Batches, Ragged, hash_words, map_batches, mix, slices
 from pitwall.llm.corpus import DOCUMENT_KEY, annotate, texts, without
 from pitwall.operators.joins import attach
 from pitwall.sources.scratch import stage, stage_result
@@ -28,6 +30,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 _WORD_SLOTS = 2**20
 _BITMAP_WORDS = 2**20
+# A seed sets three bits in one word of the bitmap, chosen by its hash from these places on.
+_BITMAP_SHIFTS = (46, 52, 58)
 # A run of words that more items share is a template, and identifies none of them.
 _MOST_ITEMS_PER_SEED = 16
 # An item keeps this many of its rarest runs as seeds, however common its words are.
@@ -44,6 +48,15 @@ class Alignment(NamedTuple):
     end: int
 
 
+class _Runs(NamedTuple):
+    """Runs of words: their ``row``, their ``first`` and ``last`` word in a batch, their hash."""
+
+    row: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    seed: np.ndarray
+
+
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Add ``contaminated``, and the ``item_id`` and ``similarity`` of the closest leaked item.
 
@@ -78,7 +91,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and leaked item of a benchmark of ``(item_id, text)``.
 
-    Words are compared without case and punctuation. A seed is ``seed_words`` in a row that chance
+    Words are compared without case and punctuation. A seed is a run of ``seed_words`` that chance
     gives at most once in ``2 ** min_seed_bits``. ``score`` is the best alignment's, which covers
     the document's words from ``start`` up to ``end``, and ``similarity`` is its share of a perfect
     copy's. An item has leaked if the score is that of ``enough_words`` matching words, or reaches
@@ -88,6 +101,8 @@ def find_leaks(
     have any length. Items with equal words count as the one with the lowest id. The earliest of
     equal alignments wins. If either table is empty there are no leaks.
     """
+    if seed_words < 2:
+        raise ValueError("seed_words must be at least 2")
     docs, context = texts(docs), docs.sparkSession.sparkContext
     items = _items(benchmark)
     rarities = context.broadcast(_word_rarities(docs, items))
@@ -149,6 +164,32 @@ def _slots(hashes: np.ndarray, n_slots: int = _WORD_SLOTS) -> np.ndarray:
     return (hashes & (n_slots - 1)).view(np.int64)
 
 
+def _runs(words: Ragged, seed_words: int, bitmap: np.ndarray | None = None) -> _Runs:
+    """The runs with and without a skipped word, in order; given a bitmap, only those it marks."""
+    n, padded = len(words.values), np.pad(words.values, (0, seed_words))
+    head = np.zeros(n, np.uint64)
+    for step in range(seed_words - 1):
+        head = mix(head + padded[step : step + n])
+    hashes = np.column_stack([head + padded[seed_words - 1 : -1], head + padded[seed_words:]])
+    hashes = hashes.ravel()
+    chosen = np.arange(len(hashes)) if bitmap is None else _marked(hashes, bitmap)
+    first, skipped = np.divmod(chosen, 2)
+    last = first + seed_words - 1 + skipped
+    row = np.searchsorted(words.offsets, first, "right") - 1
+    fits = last < words.offsets[row + 1]
+    return _Runs(row[fits], first[fits], last[fits], hashes[chosen[fits]].view(np.int64))
+
+
+def _marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """The places of the hashes that find all their bits set."""
+    cells = bitmap.take(_slots(hashes, _BITMAP_WORDS))
+    places = np.flatnonzero(cells != 0)
+    for shift in _BITMAP_SHIFTS:
+        bit = (hashes[places] >> shift) & 63
+        places = places[(cells[places] >> bit) & 1 == 1]
+    return places
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, as an ``item_key``, their hashed ``words`` and how many these are."""
 
@@ -198,16 +239,15 @@ def _seeds(items: DataFrame, rarities: Broadcast, seed_words: int, min_bits: flo
     def list_runs(batches: Batches) -> Batches:
         for batch in slices(batches, "words"):
             words = Ragged.of_bytes(batch["words"], np.uint64)
-            runs = hash_ngrams(words, seed_words)
-            places = np.arange(len(runs.values)) - runs.offsets[runs.owners]
-            firsts, bits = words.offsets[runs.owners] + places, rarities.value[_slots(words.values)]
+            runs, bits = _runs(words, seed_words), rarities.value[_slots(words.values)]
+            head_bits = sum(bits[runs.first + step] for step in range(seed_words - 1))
             yield pa.record_batch(
                 {
-                    "item_key": batch["item_key"].take(runs.owners),
-                    "length": batch["length"].take(runs.owners),
-                    "seed": runs.values.view(np.int64),
-                    "place": places,
-                    "bits": sum(bits[firsts + step] for step in range(seed_words)),
+                    "item_key": batch["item_key"].take(runs.row),
+                    "length": batch["length"].take(runs.row),
+                    "seed": runs.seed,
+                    "place": runs.first - words.offsets[runs.row],
+                    "bits": head_bits + bits[runs.last],
                 }
             )
 
@@ -230,10 +270,11 @@ def _seeds(items: DataFrame, rarities: Broadcast, seed_words: int, min_bits: flo
 
 
 def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """A bit per seed. A very large benchmark fills it up, which lets more documents be joined."""
+    """A Bloom filter. A very large benchmark fills it up, which lets more documents be joined."""
+    bits = (f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BITMAP_SHIFTS)
     filled = (
         seeds.groupBy(F.expr(f"seed & {_BITMAP_WORDS - 1}").alias("slot"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(shiftrightunsigned(seed, 58)))) AS bits"))
+        .agg(F.expr(f"bit_or({' | '.join(bits)}) AS bits"))
         .toArrow()
     )
     bitmap = np.zeros(_BITMAP_WORDS, np.int64)
@@ -245,18 +286,17 @@ def _seeded_documents(bitmap: Broadcast, seed_words: int, batches: Batches) -> B
     """The documents that may hold a seed, with their words and those runs' hashes and places."""
     for batch in slices(batches, "text"):
         words = _words(batch["text"])
-        runs = hash_ngrams(words, seed_words)
-        bits = bitmap.value[_slots(runs.values, _BITMAP_WORDS)] >> (runs.values >> 58)
-        hits = Ragged(np.arange(len(runs.values)), runs.offsets).where(bits & 1)
+        runs = _runs(words, seed_words, bitmap.value)
+        n_hits = np.bincount(runs.row, minlength=len(words))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "words": words.to_binary(),
-                "seed": Ragged(runs.values[hits.values].view(np.int64), hits.offsets).to_list(),
-                "place": Ragged(hits.values - runs.offsets[hits.owners], hits.offsets).to_list(),
+                "seed": Ragged.of_lengths(runs.seed, n_hits).to_list(),
+                "place": Ragged.of_lengths(runs.first - words.offsets[runs.row], n_hits).to_list(),
             }
-        ).filter(hits.lengths > 0)
+        ).filter(n_hits > 0)
 
 
 def _passages(seeded: DataFrame, seeds: DataFrame) -> DataFrame:

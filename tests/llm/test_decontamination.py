@@ -45,6 +45,9 @@ def test_copies_and_edited_copies_are_flagged_and_clean_text_is_not(spark):
         around([word if i % 5 else "swapped" for i, word in enumerate(item)]),
         around([word for i, word in enumerate(item) if i % 6]),
         around([word if i % 4 else f"{word} indeed" for i, word in enumerate(item)]),
+        around([word if i % 3 else "swapped" for i, word in enumerate(item)]),
+        around([word for i, word in enumerate(item) if i % 3]),
+        around([word if i % 2 else f"{word} indeed" for i, word in enumerate(item)]),
         around(item[18:] + item[:18]),
         around(item[10:24]),
         f"{' '.join(item[:20])} {around(OTHER_ITEM)} {ITEM}",
@@ -67,6 +70,14 @@ def test_an_item_in_every_document_is_found_with_its_place(spark):
     assert found == bag((i, None, 1.0, i, i + 36) for i in range(80))
 
 
+def test_a_short_item_must_lie_whole_in_one_document(spark):
+    rows = list(enumerate(["so red green", "blue so", "red green and blue", "so red, green blue"]))
+    docs, items = documents(spark, rows).coalesce(1), benchmark(spark, (1, "Red green blue"))
+    assert bag(find_leaks(docs.sortWithinPartitions("doc_id"), items), "doc_id") == bag([(3,)])
+    with pytest.raises(ValueError, match="seed_words"):
+        find_leaks(docs, items, seed_words=1)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, ITEM)]), ([(1, ITEM)], [])])
 def test_an_empty_table_gives_no_leaks(spark, rows, items):
     flagged = flag_contamination(documents(spark, rows), benchmark(spark, *items))
