@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,8 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 * 2**20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_worker_caches = []
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -86,7 +88,13 @@ class Ragged:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+    return rows.mapInArrow(lambda batches: _run_task(function, batches), schema)
+
+
+def worker_cache[**P, T](build: Callable[P, T]) -> Callable[P, T]:
+    """Keep a function's last result in a Python worker until a task there does without it."""
+    _worker_caches.append(lru_cache(maxsize=1)(build))
+    return _worker_caches[-1]
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
@@ -130,3 +138,13 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     mixed = hashes * _ODD_MULTIPLIER
     mixed ^= mixed >> np.uint64(29)
     return mixed
+
+
+def _run_task(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers outlive their tasks, so a task ends by giving back the memory it does not need."""
+    uses = {cache: cache.cache_info() for cache in _worker_caches}
+    yield from function(batches)
+    for cache, before in uses.items():
+        if cache.cache_info() == before:
+            cache.cache_clear()
+    pa.default_memory_pool().release_unused()

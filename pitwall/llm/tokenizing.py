@@ -3,7 +3,6 @@
 import os
 import string
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -12,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pitwall.llm.batches import Ragged
+from pitwall.llm.batches import Ragged, worker_cache
 
 # How ids are packed into the binary columns that operators return.
 ID_DTYPE = np.dtype("<u4")
@@ -152,7 +151,7 @@ def _fixed_width(rows: Ragged, width: int) -> tuple[np.ndarray, np.ndarray]:
     return table, lengths < width
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _encoder(definition: str, dtype: np.dtype) -> _WordEncoder:
     """One encoder per Python worker, so that its cache serves task after task."""
     return _WordEncoder(definition, dtype)
