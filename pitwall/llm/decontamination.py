@@ -9,6 +9,9 @@ A seed's rarity comes from how often the corpus uses its single words, not from
 seed, so an item does not lose its seeds by leaking a million times. The benchmark is joined, never
 broadcast. Tasks get only two tables of a fixed size, the words' rarities and a bitmap of the seeds,
 which keeps documents without any seed out of every shuffle.
+
+Nor does an item lose a seed by sharing it. The seeds of a passage that several items share are one
+family, and a document's hits on it become one row before they meet the items.
 """
 
 from functools import partial
@@ -32,9 +35,7 @@ _WORD_SLOTS = 2**20
 _BITMAP_WORDS = 2**20
 # A seed sets three bits in one word of the bitmap, chosen by its hash from these places on.
 _BITMAP_SHIFTS = (46, 52, 58)
-# A run of words that more items share is a template, and identifies none of them.
-_MOST_ITEMS_PER_SEED = 16
-# An item keeps this many of its rarest runs as seeds, however common its words are.
+# However common its words are, an item keeps this many of its rarest and its least shared runs.
 _FEWEST_SEEDS = 4
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -234,7 +235,7 @@ def _word_rarities(docs: DataFrame, items: DataFrame) -> np.ndarray:
 
 
 def _seeds(items: DataFrame, rarities: Broadcast, seed_words: int, min_bits: float) -> DataFrame:
-    """Each item's seeds, with their first ``item_place`` in it."""
+    """Each item's seeds, ``shift`` words after their ``anchor``, the lowest place in any item."""
 
     def list_runs(batches: Batches) -> Batches:
         for batch in slices(batches, "words"):
@@ -258,17 +259,27 @@ def _seeds(items: DataFrame, rarities: Broadcast, seed_words: int, min_bits: flo
         .agg(F.min("place").alias("item_place"))
     )
     sharing = runs.groupBy("seed").agg(
-        (F.count("*") > _MOST_ITEMS_PER_SEED).alias("is_template")
+        F.count("*").alias("n_items"), F.min("item_place").alias("anchor")
     )
-    rarest_first = Window.partitionBy("item_key").orderBy("is_template", F.desc("bits"), "seed")
+    in_item = Window.partitionBy("item_key")
+    by_rarity = F.row_number().over(in_item.orderBy(F.desc("bits"), "seed"))
+    by_sharing = F.row_number().over(in_item.orderBy("n_items", F.desc("bits"), "seed"))
     return (
         attach(runs, sharing, ["seed"])
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where(f"rank <= {_FEWEST_SEEDS} OR (bits >= {min_bits} AND NOT is_template)")
-        .select("seed", "item_key", "length", "item_place")
+        .withColumn("rank", F.least(by_rarity, by_sharing))
+        .where(f"rank <= {_FEWEST_SEEDS} OR bits >= {min_bits}")
+        .selectExpr("seed", "anchor", "item_key", "length", "item_place - anchor AS shift")
     )
 
 
+def _families(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each seed's ``family``, which stands for its items and their shifts, and those members."""
+    family = F.expr("bit_xor(xxhash64(item_key, shift)) AS family")
+    families = stage(seeds.groupBy("seed", "anchor").agg(family))
+    members = seeds.join(families, "seed").select("family", "item_key", "length", "shift")
+    return families, stage(members.distinct())
+
+
 def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter. A very large benchmark fills it up, which lets more documents be joined."""
     bits = (f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BITMAP_SHIFTS)
@@ -301,8 +312,15 @@ def _seeded_documents(bitmap: Broadcast, seed_words: int, batches: Batches) -> B
 
 def _passages(seeded: DataFrame, seeds: DataFrame) -> DataFrame:
     """Where seeds say an item lies, the document's words with an item's length on either side."""
-    hits = seeded.selectExpr(*DOCUMENT_KEY, "inline(arrays_zip(seed, place))").join(seeds, "seed")
-    stretch = "floor((place - item_place) / length)"
+    families, members = _families(seeds)
+    hits = (
+        seeded.selectExpr(*DOCUMENT_KEY, "inline(arrays_zip(seed, place))")
+        .join(families, "seed")
+        .selectExpr(*DOCUMENT_KEY, "family", "place - anchor AS diagonal")
+        .distinct()
+        .join(members, "family")
+    )
+    stretch = "floor((diagonal - shift) / length)"
     stretches = hits.selectExpr(
         *DOCUMENT_KEY, "item_key", "length", f"greatest({stretch} - 1, 0) * length AS skipped"
     ).distinct()

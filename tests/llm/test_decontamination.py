@@ -82,3 +82,13 @@ def test_a_short_item_must_lie_whole_in_one_document(spark):
 def test_an_empty_table_gives_no_leaks(spark, rows, items):
     flagged = flag_contamination(documents(spark, rows), benchmark(spark, *items))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(rows)
+
+
+@pytest.mark.parametrize("n_items", [17, 200])
+def test_a_passage_that_many_items_share_leaks_them_all(spark, n_items):
+    shared = prose("shared passage", 60)
+    items = [(i, f"{prose([i], i % 3)} {shared} {prose((i,), 8)}") for i in range(n_items)]
+    rows = [(0, around(shared, 500)), *((i, prose(i)) for i in range(1, 100))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, *items))
+    assert bag(leaks, "doc_id", "item_id") == bag((0, i) for i in range(n_items))
+    assert leaks.where(leaks.score < 60 * MATCH).isEmpty()
