@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import DOCUMENT_KEY, annotate, let, texts
 from pitwall.llm.edit_join import add_segment_keys, later_near_copies
+from pitwall.llm.relative_edit_join import later_relative_copies
 from pitwall.operators.joins import attach
 from pitwall.sources.scratch import stage, stage_result
 
@@ -12,8 +13,13 @@ _HAS_WORD = r"RLIKE r'\S'"
 _LINES = r"split(doc.text, '\n')"
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    r"""The documents without each line that is at most ``max_edits`` from an earlier one.
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, chars_per_edit: int = 20
+) -> DataFrame:
+    r"""The documents without each line that is only a few edits from an earlier one.
+
+    A line allows one edit for every ``chars_per_edit`` characters it has, or ``max_edits`` if that
+    is more. By default that is 5% of its length, however long it is.
 
     Lines end at ``\n`` and are ordered by ``doc_id``, then by their place in the text. The earlier
     line counts even if it goes itself. A few edits change the meaning of a short line, so lines of
@@ -28,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     """
     cleaned = annotate(
         docs,
-        _lines_to_keep(docs, max_edits, min_chars),
+        _lines_to_keep(docs, max_edits, min_chars, chars_per_edit),
         text=_remaining_text(),
         n_lines=f"bigint(coalesce(array_size(filter({_LINES}, line -> line {_HAS_WORD})), 0))",
         n_exact_repeats="-coalesce(found.n_first, 0)",
@@ -37,13 +43,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     return cleaned.withColumn("n_exact_repeats", F.expr("n_lines + n_exact_repeats"))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, chars_per_edit: int = 20
+) -> DataFrame:
     """``remove_repeated_lines`` as a filter, which changes no column but ``text``.
 
     A document that loses all its lines goes. One that had none, being null or blank, stays.
     """
     stays = f"array_size(found.kept) > 0 OR coalesce(doc.text, '') NOT {_HAS_WORD}"
-    kept = _lines_to_keep(docs, max_edits, min_chars)
+    kept = _lines_to_keep(docs, max_edits, min_chars, chars_per_edit)
     return annotate(docs, kept, where=stays, text=_remaining_text())
 
 
@@ -54,30 +62,39 @@ def _remaining_text() -> str:
 
 
 @stage_result
-def _lines_to_keep(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _lines_to_keep(
+    docs: DataFrame, max_edits: int, min_chars: int, chars_per_edit: int
+) -> DataFrame:
     """Per document, the ``n_first`` lines that occur first in it, and the places of those kept."""
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
     docs = texts(docs).alias("doc")
     lines = docs.selectExpr(*DOCUMENT_KEY, f"posexplode({_LINES}) AS (place, value)")
+    # Longer lines are out of reach of every line that allows only ``max_edits``.
+    is_short = f"length(value) < {(max_edits + 1) * chars_per_edit + max_edits}"
     # A line travels as 128 bits of hash, and its copies shrink to one row per task before that.
     distinct = stage(
         add_segment_keys(lines.where(f"value {_HAS_WORD}"), max_edits, min_chars)
+        .withColumn("keys", F.expr(f"if({is_short}, keys, array())"))
         .groupBy(F.xxhash64("value"), F.xxhash64(F.lit(1), "value"))
         .agg(F.min(F.struct(*DOCUMENT_KEY, "place")).alias("first"), F.first("keys").alias("keys"))
         .select(F.monotonically_increasing_id().alias("id"), "first", "keys")
     )
     firsts = distinct.select("id", "first")
 
-    def fetch(ids: DataFrame) -> DataFrame:
-        wanted = (
-            firsts.join(ids, "id")
-            .groupBy(*(f"first.{name}" for name in DOCUMENT_KEY))
-            .agg(F.collect_list(F.struct("id", "first")).alias("wanted"))
+    def fetch(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy(*(f"first.{name}" for name in DOCUMENT_KEY)).agg(
+            F.collect_list(F.struct("id", "first")).alias("wanted")
         )
         picked = "transform(wanted, w -> struct(w.id, lines[w.first.place], w.first))"
         found = f"inline_outer({let('lines', _LINES, picked)}) AS (id, value, rank)"
         return attach(wanted, docs, DOCUMENT_KEY).alias("doc").selectExpr(found).distinct()
 
-    later = later_near_copies(distinct, fetch, max_edits).withColumn("goes", F.lit(True))
+    short = later_near_copies(distinct, lambda ids: fetch(firsts.join(ids, "id")), max_edits)
+    values = fetch(firsts).where(F.length("value") >= min_chars)
+    ranked = values.select("value", F.struct("rank", "id").alias("rank"))
+    long = later_relative_copies(ranked, chars_per_edit, max_edits + 1).select("rank.id")
+    later = short.union(long).distinct().withColumn("goes", F.lit(True))
     return (
         firsts.join(later, "id", "left")
         .select("first.*", "goes")

@@ -91,7 +91,7 @@ def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's text without the lines that are at most two edits from an earlier line."""
+    """Each document's text without the lines within 5%, or two edits, of an earlier line."""
     docs = read_table(spark, corpus_dir, "documents")
     return remove_repeated_lines(docs.select("doc_id", "text"))
 

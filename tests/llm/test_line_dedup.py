@@ -1,10 +1,11 @@
 import random
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import edit_join
+from pitwall.llm import edit_join, relative_edit_join
 from pitwall.llm.edit_join import (
     add_segment_keys,
     banded_distance,
@@ -12,6 +13,7 @@ from pitwall.llm.edit_join import (
     similar_strings,
 )
 from pitwall.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from pitwall.llm.relative_edit_join import later_relative_copies
 from pitwall.operators.small_tables import from_rows
 from tests.llm.corpora import assert_passed_through, bag, documents, odd_rows, prose
 
@@ -38,15 +40,16 @@ def edited(chance: random.Random, text: str, n_edits: int) -> str:
 
 @pytest.fixture
 def candidate_counts(monkeypatch) -> list[int]:
-    """How many pairs each pass of the join hands on to be verified."""
-    counts, candidates = [], edit_join._candidates
+    """How many pairs each pass of either join hands on to be verified."""
+    counts = []
 
-    def counted(*arguments):
+    def counted(candidates, *arguments):
         pairs = candidates(*arguments)
         counts.append(pairs.count())
         return pairs
 
-    monkeypatch.setattr(edit_join, "_candidates", counted)
+    for join in (edit_join, relative_edit_join):
+        monkeypatch.setattr(join, "_candidates", partial(counted, join._candidates))
     return counts
 
 
@@ -103,10 +106,12 @@ def test_strings_that_differ_in_one_field_lose_no_match(spark, max_edits):
     assert bag(later_near_copies(*arguments), "id") == bag({(later,) for _, later, _ in close})
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, candidate_counts):
-    line, letters = prose("copied line", 12), [chr(0x400 + n) for n in range(40)]
+@pytest.mark.parametrize("n_words", [10, 12])
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, candidate_counts, n_words):
+    line, letters = prose("copied line", n_words), [chr(0x400 + n) for n in range(40)]
     copies = [line[:i] + letter + line[i + 1 :] for i in range(len(line)) for letter in letters]
-    outlier = f"###{line[3:]}"
+    too_many = max(2, len(line) // 20) + 1
+    outlier = "#" * too_many + line[too_many:]
     kept = drop_repeated_lines(documents(spark, list(enumerate([outlier, *copies]))))
     assert bag(kept, "text") == bag([(outlier,), (copies[0],)])
     assert sum(candidate_counts) < 20 * len(copies)
@@ -149,3 +154,44 @@ def test_no_documents_and_invalid_limits(spark):
     assert remove_repeated_lines(docs).collect() == []
     with pytest.raises(ValueError, match="min_chars"):
         remove_repeated_lines(docs, max_edits=3, min_chars=3)
+
+
+def test_the_allowed_edits_grow_with_the_line(spark):
+    rows = []
+    for length in (40, 59, 60, 200, 876, 3000):
+        for extra in (0, 1):
+            line, n_edits = prose((length, extra), length)[:length], max(2, length // 20) + extra
+            places = {length * (2 * i + 1) // (2 * n_edits) for i in range(n_edits)}
+            copy = "".join("#" if i in places else letter for i, letter in enumerate(line))
+            rows.append((len(rows), f"{line}\n{copy}", 1 - extra))
+    cleaned = remove_repeated_lines(documents(spark, [row[:2] for row in rows]))
+    assert bag(cleaned, "doc_id", "n_near_repeats") == bag(row[::2] for row in rows)
+
+
+@pytest.mark.parametrize("crowded_above", [0, 10**6])
+def test_relative_copies_equal_those_among_all_pairs(spark, crowded_above):
+    chance = random.Random(3)
+    lines = {
+        edited(chance, text, chance.randint(0, length // 14))
+        for length in (58, 61, 79, 82, 111, 121, 182, 383)
+        for text in ["".join(chance.choices(LETTERS, k=length))]
+        for _ in range(40)
+    }
+    shuffled = chance.sample(sorted(lines), len(lines))
+    table = from_rows(spark, list(enumerate(shuffled)), "rank long, value string").repartition(4)
+    close = table.join(
+        table.toDF("earlier", "other"),
+        F.expr("earlier < rank AND levenshtein(value, other) <= length(value) DIV 20"),
+        "left_semi",
+    )
+    expected = bag(close.where("length(value) >= 60"), "rank")
+    assert 100 < len(expected) < len(lines) - 50
+    assert bag(later_relative_copies(table, 20, 3, crowded_above), "rank") == expected
+
+
+def test_long_lines_that_share_a_passage_are_not_expanded_into_pairs(spark, candidate_counts):
+    lines = [f"{prose('passage', 15)} {prose(i, 25)}" for i in range(1500)]
+    lines += [f"{prose('copied line', 40)} {i:05}" for i in range(1500)]
+    table = from_rows(spark, list(enumerate(lines)), "rank long, value string")
+    assert bag(later_relative_copies(table, 20, 3), "rank") == bag((i,) for i in range(1501, 3000))
+    assert sum(candidate_counts) < 20 * len(lines)
