@@ -3,7 +3,7 @@
 Patterns propose spans. A regex, a gazetteer and a context labeler vote on each, and a label model
 turns the votes of the whole corpus into probabilities. Those train a span classifier, which also
 sees each span's shape and neighbouring words, and so can decide where the labelers say little.
-The texts are searched once, and only the proposed spans are shuffled.
+Each kind is searched on its own, so none hides another, and only the proposed spans are shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ from pitwall.llm.pii_lexicon import BASE_KINDS, IMPERSONAL_CUES, LEARNED_KINDS,
 from pitwall.sources.scratch import stage_result
 
 LABELERS = ("regex_vote", "gazetteer_vote", "context_vote")
+_WORD_START = r"(?<![\p{L}\p{N}])"
 _CONTEXT_CHARS = 32
 _N_WEIGHTS = 4096
 _TRAINING_STEPS = 300
@@ -59,8 +60,10 @@ def find_personal_data(
     Places count code points from 0, the end excluded, and spans are ordered by start and then by
     kind as the lexicon lists them. Well-formed matches of the base kinds are always reported and
     their other matches never. A match of ``learned_kinds`` is reported if it overlaps no base span
-    and the classifier gives it ``min_probability``. The label model is fitted to all proposed
-    spans, and the classifier to at most ``max_examples`` distinct ones.
+    and the classifier gives it ``min_probability``, unless it lies inside another such match. Of
+    two with the same places the likelier wins, and two that overlap in part both stay, so that all
+    of them can be redacted. The label model is fitted to all proposed spans, and the classifier to
+    at most ``max_examples`` distinct ones.
 
     A null or empty text has no spans, and texts may have any length. Each row gets the spans of its
     own text, also if its id is null or repeated. Other columns pass through unless one is called
@@ -86,20 +89,16 @@ def redact(docs: DataFrame) -> DataFrame:
 def propose_spans(docs: DataFrame, learned_kinds: Sequence[Kind] = LEARNED_KINDS) -> DataFrame:
     """Every match of a kind's pattern, with its place, its surroundings and the labelers' votes."""
     kinds = (*BASE_KINDS, *learned_kinds)
-    searches = [_search(number, kind.pattern) for number, kind in enumerate(BASE_KINDS)]
-    if learned_kinds:
-        together = r"(?<![\p{L}\p{N}])" + any_of([kind.pattern for kind in learned_kinds])
-        searches.append(_search(len(BASE_KINDS), together))
+    patterns = [kind.pattern for kind in BASE_KINDS]
+    patterns += [f"{_WORD_START}(?:{kind.pattern})" for kind in learned_kinds]
+    searches = [_search(number, pattern) for number, pattern in enumerate(patterns)]
     matches = (
         texts(docs)
         .selectExpr(*DOCUMENT_KEY, f"inline(concat({', '.join(searches)}))")
         .repartition(*DOCUMENT_KEY)
         .distinct()
     )
-    so_far = Window.partitionBy(*DOCUMENT_KEY, "search").orderBy("place")
-    kind_no = F.when(F.col("search") < len(BASE_KINDS), F.col("search"))
-    for number, kind in enumerate(learned_kinds, len(BASE_KINDS)):
-        kind_no = kind_no.when(F.col("value").rlike(rf"\A(?:{kind.pattern})\z"), number)
+    so_far = Window.partitionBy(*DOCUMENT_KEY, "kind_no").orderBy("place")
 
     def by_kind(sql: Callable[[Kind], str]) -> str:
         cases = " ".join(f"WHEN {number} THEN {sql(kind)}" for number, kind in enumerate(kinds))
@@ -110,9 +109,9 @@ def propose_spans(docs: DataFrame, learned_kinds: Sequence[Kind] = LEARNED_KINDS
 
     return (
         matches.withColumn("end", F.sum(F.expr("gap + length(value)")).over(so_far).cast("int"))
-        .withColumns({"start": F.expr("end - length(value)"), "kind_no": kind_no})
+        .withColumn("start", F.expr("end - length(value)"))
         .selectExpr(
-            "* EXCEPT (search, place, gap)",
+            "* EXCEPT (place, gap)",
             by_kind(lambda kind: f"'{kind.name}'") + " AS kind",
             by_kind(lambda kind: kind.well_formed) + " AS well_formed",
             by_kind(lambda kind: kind.listed) + " AS listed",
@@ -145,12 +144,16 @@ def _spans_by_document(
     backwards = in_document.orderBy(F.desc("start"))
     base_start = F.min(F.expr("if(is_base, start, NULL)")).over(backwards)
     is_clear = (base_end <= F.col("start")) & (F.coalesce(base_start, "end") >= F.col("end"))
+    widest_first = in_document.orderBy("start", F.desc("end"), F.desc("probability"), "kind_no")
+    covered_to = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     in_order = F.sort_array(
         F.collect_list(F.struct("start", "kind_no", "end", "kind", "is_base", "probability"))
     )
     return (
         accepted.withColumn("is_clear", is_clear)
         .where("is_base OR is_clear")
+        .withColumn("covered_to", covered_to)
+        .where("is_base OR end > coalesce(covered_to, 0)")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.transform(in_order, lambda span: span.dropFields("kind_no")).alias("spans"))
     )
@@ -159,7 +162,7 @@ def _spans_by_document(
 def _search(number: int, pattern: str) -> str:
     """A pattern's matches, each with the gap before it, from which their places add up."""
     described = f"""transform(matches, (value, i) -> struct(
-        {number} AS search, i AS place, value AS value, length(gaps[i]) AS gap,
+        {number} AS kind_no, i AS place, value AS value, length(gaps[i]) AS gap,
         right(gaps[i], {_CONTEXT_CHARS}) AS before,
         left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
     gaps = f"if(size(matches) > 0, split(text, r'{pattern}'), NULL)"

@@ -106,7 +106,7 @@ BASE_KINDS = (
     ),
 )
 
-# These start at the start of a word and are searched together. They are only candidates.
+# These start at the start of a word and are also searched one by one. They are only candidates.
 LEARNED_KINDS = (
     Kind(
         "ssn",

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pitwall.llm.pii import find_personal_data, redact
+from pitwall.llm.pii import find_personal_data, propose_spans, redact
 from pitwall.sources.scratch import stage
 from tests.llm.corpora import assert_passed_through, bag, documents, odd_rows, prose
 
@@ -101,3 +101,20 @@ def test_redaction_replaces_spans_and_merges_overlaps(found):
 def test_no_rows_or_endless_runs_give_no_spans(spark, texts):
     rows = find_personal_data(documents(spark, list(enumerate(texts)))).select("spans").collect()
     assert [row.spans for row in rows] == [[]] * len(texts)
+
+
+def test_a_candidate_does_not_hide_one_of_another_kind(spark):
+    # The names and credentials are made up for the test.
+    cases = {
+        "Secret Key: a1b2c3d4e5": "Secret <secret>",
+        "name: 2019 John Smith wrote": "name: 2019 <name> wrote",
+        "she lives at 12 Maria Street now": "she lives at <address> now",
+        "Dear Maria Key: a1b2c3d4e5": "Dear <name>",
+    }
+    rows = [*corpus(), *enumerate(cases, 5000)]
+    found = find_personal_data(documents(spark, rows)).where("doc_id BETWEEN 5000 AND 5003")
+    assert bag(redact(found), "doc_id", "text") == bag(enumerate(cases.values(), 5000))
+    kinds = [row.kind for row in found.orderBy("doc_id").select("spans.kind").collect()]
+    assert kinds == [["secret"], ["name"], ["address"], ["name", "secret"]]
+    proposed = propose_spans(documents(spark, [(1, "in 2019 John Smith wrote")]))
+    assert bag(proposed, "kind", "start", "end") >= bag([("address", 3, 18), ("name", 8, 18)])
