@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.batches import Batches, map_batches
 from pitwall.llm.corpus import lowest_hashes
 from pitwall.llm.text_features import FEATURE_NAMES
+from pitwall.sources.scratch import stage, temporary_stages
 
 _HIDDEN_UNITS = 16
 _STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 2048, 0.02, 2e-4
@@ -28,6 +29,8 @@ _STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 2048, 0.02, 2e-4
 _ASSUMED_SHARE = 0.7
 # A model needs rows on both sides of the split that estimates the share of good text.
 _FEWEST_ROWS = 4
+# Sums of decimals are exact, so they do not depend on how the rows are partitioned.
+_EXACT = "DECIMAL(18, 12)"
 
 
 class _Network(NamedTuple):
@@ -69,21 +72,27 @@ class QualityModel:
     network: _Network
 
     @classmethod
+    @temporary_stages()
     def fit(
         cls, trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 20_000, seed: int = 0
     ) -> "QualityModel":
         """Fit to at most ``max_rows`` distinct texts from each of two ``text_features`` tables.
 
-        They are chosen by their hash, so copies, ids and partitioning have no effect. With fewer
+        They are chosen by their hash, so copies, ids and partitioning have no effect. The centre,
+        the scale and the score counts behind ``good_share`` cover all distinct texts. With fewer
         than four texts on either side nothing can be learned, and every text scores 0.5.
         """
-        good, mixed = (_sample(rows, max_rows, seed) for rows in (trusted, unlabelled))
+        tables = [
+            stage(rows.select("text_hash", "features").distinct()) for rows in (trusted, unlabelled)
+        ]
+        good, mixed = (_sample(rows, max_rows, seed) for rows in tables)
         random = np.random.default_rng(seed)
         if min(len(good), len(mixed)) < _FEWEST_ROWS:
             return cls(0.5, np.zeros(1), np.ones(1), _Network.untrained(random))
-        centre, scale = mixed.mean(axis=0), mixed.std(axis=0) + 0.05
+        centre, deviation = _moments(tables[1])
+        scale = deviation + 0.05
         good, mixed = (good - centre) / scale, (mixed - centre) / scale
-        share = _estimate_good_share(good, mixed, random)
+        share = _estimate_good_share(good, mixed, tables, centre, scale, random)
         # Too high a share makes the model accept junk, while too low a one only dims its scores.
         cautious = share * (1 - 1 / math.sqrt(len(mixed)))
         return cls(share, centre, scale, _train(good, mixed, cautious, random))
@@ -107,8 +116,19 @@ def _score(model: QualityModel, batches: Batches) -> Batches:
         yield batch.select(["doc_id", "text_hash"]).append_column("score", scores)
 
 
-def _sample(described: DataFrame, max_rows: int, seed: int) -> np.ndarray:
-    distinct = described.select("text_hash", "features").distinct()
+def _moments(distinct: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's mean and standard deviation over all rows."""
+    sums = (F.sum((F.col("value") ** power).cast(_EXACT)) for power in (1, 2))
+    totals = (
+        distinct.selectExpr("posexplode(features) AS (feature, value)")
+        .groupBy("feature")
+        .agg(F.count("*"), *sums)
+    )
+    _, n, total, squares = np.array(sorted(totals.collect()), float).T
+    return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+
+
+def _sample(distinct: DataFrame, max_rows: int, seed: int) -> np.ndarray:
     chosen = lowest_hashes(distinct, F.xxhash64("text_hash", F.lit(seed)), max_rows)
     return _matrix(chosen.toArrow()["features"].combine_chunks())
 
@@ -117,30 +137,65 @@ def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(-1, len(FEATURE_NAMES)).astype(float)
 
 
-def _estimate_good_share(good: np.ndarray, mixed: np.ndarray, random: np.random.Generator) -> float:
+def _estimate_good_share(
+    good: np.ndarray,
+    mixed: np.ndarray,
+    tables: list[DataFrame],
+    centre: np.ndarray,
+    scale: np.ndarray,
+    random: np.random.Generator,
+) -> float:
     """The share of unlabelled rows above a score, relative to that of trusted rows.
 
     Above a score that only good text reaches, this is the share of good text. The score is the one
     with the lowest upper confidence bound on the ratio. Each half of the rows is scored by a model
-    of the other half, and a text that is on both sides falls into the same half on both.
+    of the other half, and a text that is on both sides falls into the same half on both. The
+    samples train those models and give the scores to try; all rows of the ``tables`` are counted.
     """
-    scores = [[], []]
-    halves = [np.array([zlib.crc32(row) % 2 for row in rows]) for rows in (good, mixed)]
+    scorers, halves = [], [_halves(rows) for rows in (good, mixed)]
     for half in (0, 1):
         seen = [rows[own == half] for rows, own in zip((good, mixed), halves)]
         if not all(map(len, seen)):
             return _ASSUMED_SHARE
-        scorer = _train(*seen, _ASSUMED_SHARE, random)
-        for found, rows, own in zip(scores, (good, mixed), halves):
-            found.extend(scorer.forward(rows[own != half])[0])
-    good_above, mixed_above = (
-        1 - np.searchsorted(np.sort(own), scores[0]) / len(own) for own in scores
-    )
-    slack = sum(math.sqrt(math.log(40) / (2 * len(own))) for own in scores)
+        scorers.append(_train(*seen, _ASSUMED_SHARE, random))
+    cuts = np.unique(_cross_scores(scorers, good))
+    counts = [_score_counts(rows, centre, scale, scorers, cuts) for rows in tables]
+    good_above, mixed_above = (1 - own.cumsum()[:-1] / own.sum() for own in counts)
+    slack = sum(math.sqrt(math.log(40) / (2 * own.sum())) for own in counts)
     best = np.argmin((mixed_above + slack) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
 
+def _halves(rows: np.ndarray) -> np.ndarray:
+    return np.array([zlib.crc32(row) % 2 for row in rows])
+
+
+def _cross_scores(scorers: list[_Network], rows: np.ndarray) -> np.ndarray:
+    """Each row's log-odds by the other half's model, without the bits that depend on its place."""
+    return np.where(_halves(rows), *(scorer.forward(rows)[0] for scorer in scorers)).round(6)
+
+
+def _score_counts(
+    distinct: DataFrame,
+    centre: np.ndarray,
+    scale: np.ndarray,
+    scorers: list[_Network],
+    cuts: np.ndarray,
+) -> np.ndarray:
+    """How many rows reach none of the ascending ``cuts``, how many just one, and so on."""
+
+    def count_in_task(batches: Batches) -> Batches:
+        counts = np.zeros(len(cuts) + 1, np.int64)
+        for batch in batches:
+            scores = _cross_scores(scorers, (_matrix(batch["features"]) - centre) / scale)
+            counts += np.bincount(np.searchsorted(cuts, scores, "right"), minlength=len(counts))
+        yield pa.record_batch({"reached": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    by_task = map_batches(distinct.select("features"), count_in_task, "reached long, n long")
+    totals = by_task.groupBy("reached").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["reached"].to_numpy(), totals["n"].to_numpy(), len(cuts) + 1)
+
+
 def _train(
     good: np.ndarray, mixed: np.ndarray, share: float, random: np.random.Generator
 ) -> _Network:

@@ -119,3 +119,16 @@ def test_held_out_labels_change_no_score_and_odd_rows_get_one(spark):
 def test_without_trusted_text_every_score_is_a_half(spark, rows):
     scores = score_quality(documents(spark, rows), from_rows(spark, [], "doc_id long, quality int"))
     assert [row.score for row in scores.collect()] == [0.5] * len(rows)
+
+
+def test_the_statistics_cover_the_texts_outside_the_training_sample(spark):
+    trusted = text_features(documents(spark, [(i, prose([i], 60 + i % 200)) for i in range(600)]))
+    described = stage(text_features(documents(spark, GOOD + BAD)))
+    # Good text occurs only inside the sample, which so overstates its share.
+    sampled = lowest_hashes(described, F.xxhash64("text_hash", F.lit(0)), 400)
+    unlabelled = stage(sampled.union(described.where("doc_id >= 1000")).distinct())
+    model = QualityModel.fit(trusted, unlabelled, max_rows=400)
+    ids, _, features = map(np.array, zip(*unlabelled.collect()))
+    assert model.centre == pytest.approx(features.mean(axis=0), abs=1e-6)
+    assert model.scale == pytest.approx(features.std(axis=0) + 0.05, abs=1e-5)
+    assert model.good_share == pytest.approx(np.mean(ids < 1000), abs=0.06)
