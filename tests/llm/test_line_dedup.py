@@ -195,3 +195,20 @@ def test_long_lines_that_share_a_passage_are_not_expanded_into_pairs(spark, cand
     table = from_rows(spark, list(enumerate(lines)), "rank long, value string")
     assert bag(later_relative_copies(table, 20, 3), "rank") == bag((i,) for i in range(1501, 3000))
     assert sum(candidate_counts) < 20 * len(lines)
+
+
+def test_grams_are_joined_in_waves_that_lose_no_match(spark, monkeypatch):
+    lengths = [70] * 10 + [100] * 10 + [200] * 60
+    lines = [prose(i, length)[:length] for i, length in enumerate(lengths)]
+    lines += [f"#{line[:40]}#{line[41:]}" for line in lines]
+    joined, meetings = [], relative_edit_join._meetings
+
+    def counted(listed, *arguments):
+        joined.append(listed.count())
+        return meetings(listed, *arguments)
+
+    monkeypatch.setattr(relative_edit_join, "_meetings", counted)
+    monkeypatch.setattr(relative_edit_join, "_MIN_WAVE_CHARS", 13_000)
+    table = from_rows(spark, list(enumerate(lines)), "rank int, value string")
+    assert bag(later_relative_copies(table, 20, 3), "rank") == bag((i,) for i in range(80, 160))
+    assert max(joined) < 0.6 * sum(joined)
