@@ -9,6 +9,7 @@ from pitwall.llm import edit_join, relative_edit_join
 from pitwall.llm.edit_join import (
     add_segment_keys,
     banded_distance,
+    is_within,
     later_near_copies,
     similar_strings,
 )
@@ -212,3 +213,12 @@ def test_grams_are_joined_in_waves_that_lose_no_match(spark, monkeypatch):
     table = from_rows(spark, list(enumerate(lines)), "rank int, value string")
     assert bag(later_relative_copies(table, 20, 3), "rank") == bag((i,) for i in range(80, 160))
     assert max(joined) < 0.6 * sum(joined)
+
+
+def test_comparing_long_lines_by_stretches_changes_no_verdict(spark):
+    chance, pairs = random.Random(4), []
+    for _ in range(300):
+        text = "".join(chance.choices(LETTERS[: chance.randint(1, 7)], k=chance.randint(0, 2200)))
+        pairs.append((text, edited(chance, text, chance.randint(0, 9)), chance.randint(0, 7)))
+    table = from_rows(spark, pairs, "a string, b string, k int").repartition(4)
+    assert table.where(is_within("a", "b", "k") != F.expr("levenshtein(a, b) <= k")).collect() == []
