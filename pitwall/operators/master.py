@@ -1,7 +1,8 @@
 """The flat fact table: every result with its race, driver, team, qualifying and standings.
 
 All joins are left joins, so no result is lost, and a key that a lookup repeats repeats the result.
-Every lookup grows with the archive, so none is broadcast by hand: Spark decides from their sizes.
+Every lookup grows with the archive, so none is broadcast by hand. All are dealt out by race,
+and the results cross one shuffle for all their joins.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from pitwall.conventions import RESULT_ORDER, SESSION_SECONDS, SESSIONS
 from pitwall.functions.missing import quoted
 from pitwall.functions.parsing import lap_seconds
-from pitwall.operators.joins import attach, join_repeating
+from pitwall.operators.joins import attach, join_repeating, look_up
+from pitwall.operators.parts import in_parts, part_of
 from pitwall.operators.small_tables import union_all
 from pitwall.sources.archive import Tables
 from pitwall.sources.schemas import MASTER_ADDITIONS
@@ -29,6 +31,7 @@ LOOKUP_KEYS = {
 }
 # The lookups whose keys may repeat.
 REPEATING_LOOKUPS = ("qualifying", "constructor_standings", "driver_standings")
+_ENTRY_LOOKUPS = (*REPEATING_LOOKUPS, "races")
 MASTER_INPUTS = ("race_results", "races", "drivers", "constructors", *REPEATING_LOOKUPS)
 
 # Fact table columns that no report or model uses.
@@ -56,38 +59,43 @@ def join_races(
     columns: Sequence[str] = ("season", "round_no", "circuit_id", "race_name"),
 ) -> DataFrame:
     """Add columns of each row's race."""
-    return rows.join(races.select("race_id", *columns), "race_id", "left")
+    return look_up(rows, races.select(*part_of(races), "race_id", *columns), ["race_id"])
 
 
 def join_drivers(rows: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add each driver's handle, nationality and date of birth."""
     details = drivers.selectExpr(
-        "driver_id", "driver_ref", "nationality AS nationality_driver", "dob"
+        *part_of(drivers), "driver_id", "driver_ref", "nationality AS nationality_driver", "dob"
     )
-    return rows.join(details, "driver_id", "left")
+    return look_up(rows, details, ["driver_id"])
 
 
 def join_constructors(rows: DataFrame, constructors: DataFrame) -> DataFrame:
     """Add each team's handle and nationality."""
     details = constructors.selectExpr(
-        "constructor_id", "constructor_ref", "nationality AS nationality_constructor"
+        *part_of(constructors),
+        "constructor_id",
+        "constructor_ref",
+        "nationality AS nationality_constructor",
     )
-    return rows.join(details, "constructor_id", "left")
+    return look_up(rows, details, ["constructor_id"])
 
 
 def join_qualifying(rows: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Add the three qualifying times, as text and in seconds.
 
-    Parsing comes first, so that a query that drops the text never shuffles it.
+    Parsing comes first, so that a query that drops the text never joins it.
     """
     keys = LOOKUP_KEYS["qualifying"]
-    return join_repeating(rows, add_lap_seconds(qualifying.select(*keys, *SESSIONS)), keys)
+    laps = qualifying.select(*part_of(qualifying), *keys, *SESSIONS)
+    return join_repeating(rows, add_lap_seconds(laps), keys)
 
 
 def join_driver_standings(rows: DataFrame, standings: DataFrame) -> DataFrame:
     """Add each driver's championship points, position and wins as published for the same race."""
     keys = LOOKUP_KEYS["driver_standings"]
     published = standings.selectExpr(
+        *part_of(standings),
         *keys,
         "points AS points_driver_standing",
         "standing_position AS position_driver_standing",
@@ -100,6 +108,7 @@ def join_constructor_standings(rows: DataFrame, standings: DataFrame) -> DataFra
     """Add each team's championship points and position as published for the same race."""
     keys = LOOKUP_KEYS["constructor_standings"]
     published = standings.selectExpr(
+        *part_of(standings),
         *keys,
         "points AS points_constructor_standing",
         "standing_position AS position_constructor_standing",
@@ -125,21 +134,16 @@ def dated_finishes(tables: Tables) -> DataFrame:
 
 
 def build_entries(tables: Tables) -> DataFrame:
-    """The fact table's rows without the details of drivers and teams, which models do not read.
-
-    Neighbouring joins never share a key. Joins that did would share an exchange, and adaptive
-    execution cannot split a hot key in those.
-    """
-    rows = join_qualifying(tables["race_results"], tables["qualifying"])
-    rows = join_constructor_standings(rows, tables["constructor_standings"])
-    rows = join_driver_standings(rows, tables["driver_standings"])
-    return join_races(rows, tables["races"])
+    """The fact table's rows without the details of drivers and teams, which models do not read."""
+    lookups = [tables[name] for name in _ENTRY_LOOKUPS]
+    return in_parts(_join_entries, ["race_id"], tables["race_results"], lookups)
 
 
 def build_master(tables: Tables) -> DataFrame:
-    """The fact table. Lookups that add text come last, so the text crosses few shuffles."""
-    rows = join_drivers(build_entries(tables), tables["drivers"])
-    rows = join_constructors(rows, tables["constructors"])
+    """The fact table."""
+    lookups = [tables[name] for name in _ENTRY_LOOKUPS]
+    details = [(tables["drivers"], "driver_id"), (tables["constructors"], "constructor_id")]
+    rows = in_parts(_join_all, ["race_id"], tables["race_results"], lookups, details)
     return rows.select(*map(quoted, tables["race_results"].columns), *MASTER_ADDITIONS)
 
 
@@ -184,6 +188,28 @@ def row_weight(rows: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
 
 
+def _join_entries(
+    results: DataFrame,
+    qualifying: DataFrame,
+    constructor_standings: DataFrame,
+    driver_standings: DataFrame,
+    races: DataFrame,
+) -> DataFrame:
+    """Join the lookups that are keyed by race.
+
+    Neighbouring joins never share a key. For a crowded race, joins that did would share an
+    exchange, and adaptive execution cannot split a hot key in those.
+    """
+    rows = join_constructor_standings(join_qualifying(results, qualifying), constructor_standings)
+    return join_races(join_driver_standings(rows, driver_standings), races)
+
+
+def _join_all(*tables: DataFrame) -> DataFrame:
+    """Lookups that add text come last, so the text is carried through few joins."""
+    *by_race, drivers, constructors = tables
+    return join_constructors(join_drivers(_join_entries(*by_race), drivers), constructors)
+
+
 def _count_matches(rows: DataFrame, lookups: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     """Multiply ``n_copies`` by the rows that left joins to all these lookups would make of one."""
     listings = union_all(

@@ -12,6 +12,7 @@ from pitwall.functions.racing import podium_flag
 from pitwall.models.scoring import load_model, score
 from pitwall.operators import master
 from pitwall.operators.reports import podium_rate_by_grid
+from pitwall.operators.small_tables import from_rows
 from pitwall.session import run_together
 from pitwall.sources import files
 from pitwall.sources.archive import Tables, normalize_missing
@@ -43,7 +44,8 @@ def append_clean_master(
         return cleaned(batch, _for_each_lookup(lookups, partial(relevant_to, batch=batch)))
 
     folder = files.child(output_dir, "master_cleaned")
-    table = AppendTable(results.sparkSession, folder, cleaned(results, lookups).schema)
+    no_results = from_rows(results.sparkSession, [], results.schema.toDDL())
+    table = AppendTable(results.sparkSession, folder, cleaned(no_results, lookups).schema)
     return RunningJob([start(results, [Sink(table, cleaned_batch)], interval)], table.read)
 
 

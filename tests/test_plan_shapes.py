@@ -111,3 +111,9 @@ def test_feature_windows_work_on_blocks_and_stay_in_the_jvm(spark, awkward_archi
     for key in ("driver_id", "constructor_id"):
         assert re.search(rf"Exchange hashpartitioning\({key}#\w+, _block_{key}#", plan)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_results_cross_one_shuffle_on_their_way_to_the_fact_table(spark, medium_archive):
+    plan = final_plan(master.build_master(Archive(spark, medium_archive)))
+    assert "hashpartitioning(race_id" not in plan
+    assert plan.count("Exchange shufflepartitionidpassthrough") == len(master.MASTER_INPUTS)
