@@ -117,3 +117,8 @@ def test_results_cross_one_shuffle_on_their_way_to_the_fact_table(spark, medium_
     plan = final_plan(master.build_master(Archive(spark, medium_archive)))
     assert "hashpartitioning(race_id" not in plan
     assert plan.count("Exchange shufflepartitionidpassthrough") == len(master.MASTER_INPUTS)
+
+
+def test_the_cleaned_table_is_not_spread_out_before_its_joins(spark, small_archive):
+    plan = final_plan(cleaning.cleaned_rows(spark, small_archive))
+    assert "hashpartitioning(result_id" not in plan
