@@ -18,6 +18,8 @@ from pitwall.functions.parsing import ANY_SPACE, parse_decimal
 from pitwall.functions.racing import podium_flag, starting_slot
 from pitwall.operators.joins import attach
 from pitwall.operators.master import build_entries
+from pitwall.operators.parts import PART, count_parts, deal
+from pitwall.operators.small_tables import union_all
 from pitwall.operators.timeline import Recent, Timeline
 from pitwall.session import run_together
 from pitwall.sources.archive import Tables
@@ -147,7 +149,8 @@ def number_rows(cleaned: DataFrame) -> DataFrame:
 def derive_features(numbered: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """The label and features of ``number_rows``, beside only the numbers they are computed from.
 
-    These narrow rows are shuffled three times: by driver, by race and team, and by team.
+    These narrow rows are shuffled twice: by team, where they meet their race's figures too, and by
+    driver.
     """
     base = numbered.select("_row", *(name for name in _INPUTS if name in numbered.columns))
     order = (*_time_order(base), "_row")
@@ -156,11 +159,20 @@ def derive_features(numbered: DataFrame, window: int = FORM_WINDOW) -> DataFrame
         [partial(Timeline.measure, base, key, order) for key in ("driver_id", "constructor_id")],
     )
 
+    cut, figures = by_driver.cut(base), _race_figures(base)
+    n_parts = count_parts(base, base.count())
+
+    def with_team_history(timeline: Timeline, is_own: Column) -> DataFrame:
+        tables = [cut.where(is_own), figures.where(is_own)]
+        if not timeline.hot_keys:
+            tables = [deal(table, n_parts, "constructor_id") for table in tables]
+        return _with_team_form(attach(*tables, _TEAM_ENTRY), timeline, window).drop(PART)
+
+    rows = union_all(with_team_history(*teams) for teams in by_team.apart())
     form = {DRIVER_FORM: Recent("position_order", window)}
-    rows = by_driver.add_history(by_team.cut(base), form, _career_amounts())
+    rows = by_driver.add_history(rows, form, _career_amounts(), source=cut)
     rows = _null_without(_with_career_rate(rows), "driver_id", [DRIVER_FORM])
-    rows = attach(rows, _race_figures(base), _TEAM_ENTRY)
-    rows = _with_team_form(_with_gap_to_leader(_with_gap_to_pole(rows)), by_team, window)
+    rows = _with_gap_to_leader(_with_gap_to_pole(rows))
     return rows.withColumns({LABEL: podium_flag(), "grid_position": starting_slot()})
 
 

@@ -122,3 +122,9 @@ def test_results_cross_one_shuffle_on_their_way_to_the_fact_table(spark, medium_
 def test_the_cleaned_table_is_not_spread_out_before_its_joins(spark, small_archive):
     plan = final_plan(cleaning.cleaned_rows(spark, small_archive))
     assert "hashpartitioning(result_id" not in plan
+
+
+def test_feature_rows_meet_their_race_figures_in_the_shuffle_by_team(spark, medium_archive):
+    plan = final_plan(feature_plans.feature_matrix(spark, medium_archive))
+    assert not re.search(r"Exchange hashpartitioning\(.*coalesce\(constructor_id", plan)
+    assert "Exchange hashpartitioning(constructor_id" not in plan
