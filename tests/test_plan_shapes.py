@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import Archive
+from pitwall.conventions import RESULT_ORDER
 from pitwall.operators import features, master
 from pitwall.plans import cleaning, evaluation, exploration
 from pitwall.plans import features as feature_plans
@@ -128,3 +129,20 @@ def test_feature_rows_meet_their_race_figures_in_the_shuffle_by_team(spark, medi
     plan = final_plan(feature_plans.feature_matrix(spark, medium_archive))
     assert not re.search(r"Exchange hashpartitioning\(.*coalesce\(constructor_id", plan)
     assert "Exchange hashpartitioning(constructor_id" not in plan
+
+
+@pytest.mark.parametrize("is_one_round", [False, True])
+def test_time_order_takes_a_shuffle_of_its_own_only_for_a_huge_round(
+    spark, small_archive, monkeypatch, is_one_round
+):
+    monkeypatch.setattr(features, "count_parts", lambda rows, n_rows: 5)
+    cleaned = cleaning.cleaned_rows(spark, small_archive)
+    if is_one_round:
+        cleaned = cleaned.withColumns({"season": F.lit(2000), "round_no": F.lit(1)})
+    numbered = features.number_rows(cleaned)
+    derived = features.stage_features(features.derive_features(numbered))
+    table = features.widen(derived, numbered, in_time_order=True)
+    assert ("rangepartitioning" in final_plan(table)) == is_one_round
+    expected = cleaned.select(*RESULT_ORDER).orderBy(*map(F.asc_nulls_last, RESULT_ORDER))
+    found = [tuple(row[name] for name in RESULT_ORDER) for row in table.collect()]
+    assert found == expected.collect()
