@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitwall import Archive
 from pitwall.conventions import RESULT_ORDER
 from pitwall.operators import features, master
+from pitwall.operators.timeline import number_as_stored
 from pitwall.plans import cleaning, evaluation, exploration
 from pitwall.plans import features as feature_plans
 from pitwall.sources.schemas import RAW_TABLES
@@ -146,3 +147,12 @@ def test_time_order_takes_a_shuffle_of_its_own_only_for_a_huge_round(
     expected = cleaned.select(*RESULT_ORDER).orderBy(*map(F.asc_nulls_last, RESULT_ORDER))
     found = [tuple(row[name] for name in RESULT_ORDER) for row in table.collect()]
     assert found == expected.collect()
+
+
+def test_stored_rows_are_numbered_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 100_000, 1, 8).selectExpr("id", "xxhash64(id) AS noise").write.parquet(path)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        numbered = number_as_stored(spark.read.parquet(path))
+        assert "hashpartitioning" not in final_plan(numbered)
+    assert numbered.where("seq_no != id + 1").isEmpty()
