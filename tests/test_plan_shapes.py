@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall import Archive
 from pitwall.conventions import RESULT_ORDER
-from pitwall.operators import features, master
+from pitwall.operators import features, master, pre_race
 from pitwall.operators.timeline import number_as_stored
 from pitwall.plans import cleaning, evaluation, exploration
 from pitwall.plans import features as feature_plans
@@ -156,3 +156,8 @@ def test_stored_rows_are_numbered_without_a_shuffle(spark, tmp_path):
         numbered = number_as_stored(spark.read.parquet(path))
         assert "hashpartitioning" not in final_plan(numbered)
     assert numbered.where("seq_no != id + 1").isEmpty()
+
+
+def test_pre_race_rows_meet_all_their_features_in_one_shuffle(spark, medium_archive):
+    plan = final_plan(pre_race.pre_race_features(Archive(spark, medium_archive)))
+    assert "Exchange hashpartitioning(coalesce(" not in plan
