@@ -20,7 +20,7 @@ from pitwall.conventions import (
     LABEL,
     SCORE,
 )
-from pitwall.models.boosted import BoostingSettings, fit_boosted
+from pitwall.models.boosted import BoostingSettings, fit_boosted, fit_candidates
 from pitwall.models.logistic import fit_logistic
 from pitwall.models.scaling import TrainingProfile
 from pitwall.models.scoring import add_probability
@@ -52,9 +52,8 @@ def tune_boosted(
         number: replace(settings, max_depth=depth, learning_rate=rate)
         for number, (depth, rate) in enumerate(grid, start=1)
     }
-    fit = partial(fit_boosted, fit_rows, validation=validation)
-    fits = [partial(fit, candidate) for candidate in candidates.values()]
-    models = dict(zip(candidates, run_together(rows.sparkSession, fits)))
+    fitted = fit_candidates(fit_rows, candidates.values(), validation=validation)
+    models = dict(zip(candidates, fitted))
     aucs = exact_aucs({key: add_probability(model, validation) for key, model in models.items()})
 
     best = max(candidates, key=aucs.get)
