@@ -22,3 +22,13 @@ def test_gaps_are_counted_without_moving_the_values(spark, awkward_archive):
     assert tuples(marked["race_results"].select("finish_time").distinct()) == [(None,), (True,)]
     found, expected = (profiling.missing_summary(master.build_master(t)) for t in (marked, tables))
     assert tuples(found) == tuples(expected)
+
+
+def test_details_reach_exactly_the_parts_that_ask_without_a_shuffle_of_pairs(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 40, 7) AS key", "pmod(hash(id), 200) AS _part")
+    details = spark.range(30).selectExpr("id AS key", "-id AS detail")
+    details = details.union(details.where("key = 3"))
+    sent = parts._sent_where_asked(details, "key", rows).select("key", "_part", "detail")
+    assert tuples(sent) == tuples(rows.distinct().join(details, "key"))
+    shuffles = [line for line in final_plan(sent).splitlines() if "Exchange hash" in line]
+    assert shuffles and not any("_part#" in line for line in shuffles)
