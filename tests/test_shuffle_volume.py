@@ -32,3 +32,25 @@ def test_details_reach_exactly_the_parts_that_ask_without_a_shuffle_of_pairs(spa
     assert tuples(sent) == tuples(rows.distinct().join(details, "key"))
     shuffles = [line for line in final_plan(sent).splitlines() if "Exchange hash" in line]
     assert shuffles and not any("_part#" in line for line in shuffles)
+
+
+def test_upcoming_races_move_only_their_own_entrants_and_standings(
+    spark, medium_archive, monkeypatch
+):
+    tables, moved = Archive(spark, medium_archive), {}
+    race = tables["races"].where("season = 2015").dropna().agg(F.min("race_id")).first()[0]
+    entries = tables["race_results"].where(F.col("race_id") == race)
+    finishes, listed = pre_race.race_finishes, pre_race._asked_and_published
+
+    def noted_finishes(dated, entrant):
+        moved[entrant] = dated.join(entries.select(entrant), entrant, "left_anti").count()
+        return finishes(dated, entrant)
+
+    def noted_standings(asked, published, *keys):
+        moved["standings"] = published.where("season != 2015").count()
+        return listed(asked, published, *keys)
+
+    monkeypatch.setattr(pre_race, "race_finishes", noted_finishes)
+    monkeypatch.setattr(pre_race, "_asked_and_published", noted_standings)
+    pre_race.upcoming_features(entries.withColumnRenamed("result_id", "entry_id"), tables)
+    assert moved == {"driver_id": 0, "constructor_id": 0, "standings": 0}
