@@ -17,7 +17,17 @@ from pitwall.session import run_together
 from pitwall.sources import files
 from pitwall.sources.archive import Tables, normalize_missing
 from pitwall.sources.versioned import AppendTable, KeyedTable
-from pitwall.streaming.runtime import RunningJob, Sink, relevant_to, sorted_for_lookups, start
+from pitwall.streaming.runtime import (
+    RunningJob,
+    Sink,
+    near_to,
+    relevant_to,
+    sorted_for_lookups,
+    start,
+)
+
+# The keys of a larger batch are not broadcast, so cutting a lookup to them would shuffle it again.
+_MAX_SMALL_BATCH_ROWS = 100_000
 
 _PODIUM_RATES = """
     season bigint, grid_position bigint, n_starts bigint, n_podiums bigint, podium_rate double
@@ -41,7 +51,8 @@ def append_clean_master(
         return master.drop_unused(master.build_master(inputs))
 
     def cleaned_batch(batch: DataFrame) -> DataFrame:
-        return cleaned(batch, _for_each_lookup(lookups, partial(relevant_to, batch=batch)))
+        cut = relevant_to if batch.count() <= _MAX_SMALL_BATCH_ROWS else near_to
+        return cleaned(batch, _for_each_lookup(lookups, partial(cut, batch=batch)))
 
     folder = files.child(output_dir, "master_cleaned")
     no_results = from_rows(results.sparkSession, [], results.schema.toDDL())

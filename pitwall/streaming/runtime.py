@@ -93,6 +93,12 @@ def relevant_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     sorted table that hold none. A semi-join does the rest, since Spark can broadcast the batch's
     side of that when it is small enough, where a left join would shuffle the table.
     """
+    nearby = near_to(table, batch, keys)
+    return nearby.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def near_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``relevant_to`` without its join, so with some rows that the batch does not match."""
     key = F.col(keys[0])
     values = batch.select(key).dropna()
     listed = [row[0] for row in values.distinct().take(_MOST_LISTED_KEYS + 1)]
@@ -100,4 +106,4 @@ def relevant_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
         nearby = key.isin(listed)
     else:
         nearby = key.between(*values.agg(F.min(key), F.max(key)).first())
-    return table.where(nearby).join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return table.where(nearby)

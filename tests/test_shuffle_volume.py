@@ -54,3 +54,15 @@ def test_upcoming_races_move_only_their_own_entrants_and_standings(
     monkeypatch.setattr(pre_race, "_asked_and_published", noted_standings)
     pre_race.upcoming_features(entries.withColumnRenamed("result_id", "entry_id"), tables)
     assert moved == {"driver_id": 0, "constructor_id": 0, "standings": 0}
+
+
+def test_a_large_batch_meets_its_lookups_without_a_join_before(
+    spark, small_archive, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(results, "_MAX_SMALL_BATCH_ROWS", 10)
+    monkeypatch.setattr(results, "relevant_to", None)
+    arrived = read_archive(small_archive)["race_results"]
+    write_table(tmp_path / "in" / "1.parquet", "race_results", arrived)
+    stream = runtime.read_arrivals(spark, str(tmp_path / "in"), "race_results")
+    job = results.append_clean_master(stream, Archive(spark, small_archive), str(tmp_path / "out"))
+    assert_matches_sql(job.wait(), cleaning_sql.CLEAN_MASTER, small_archive)
