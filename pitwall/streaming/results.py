@@ -11,11 +11,13 @@ from pitwall.functions.missing import all_present
 from pitwall.functions.racing import podium_flag
 from pitwall.models.scoring import load_model, score
 from pitwall.operators import master
+from pitwall.operators.parts import count_parts
 from pitwall.operators.reports import podium_rate_by_grid
 from pitwall.operators.small_tables import from_rows
 from pitwall.session import run_together
 from pitwall.sources import files
 from pitwall.sources.archive import Tables, normalize_missing
+from pitwall.sources.scratch import stage_in_buckets
 from pitwall.sources.versioned import AppendTable, KeyedTable
 from pitwall.streaming.runtime import (
     RunningJob,
@@ -121,14 +123,14 @@ def append_predictions(
     """
     model = load_model(results.sparkSession, model_path)
     needed = features.select("result_id", "season", LABEL, *FEATURES)
-    features = sorted_for_lookups(needed, ["result_id"])
+    features = stage_in_buckets(needed, "result_id", count_parts(needed, needed.count()))
 
     def predictions(rows: DataFrame) -> DataFrame:
         return score(model, rows).select("result_id", "season", LABEL, SCORE, "prediction")
 
     def scored_batch(batch: DataFrame) -> DataFrame:
-        stored = relevant_to(features, batch, ["result_id"])
-        return predictions(batch.join(stored, "result_id", "left"))
+        stored = near_to(features, batch, ["result_id"])
+        return predictions(batch.join(stored.hint("merge"), "result_id", "left"))
 
     folder = files.child(output_dir, "predictions")
     table = AppendTable(results.sparkSession, folder, predictions(features).schema)

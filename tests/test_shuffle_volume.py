@@ -66,3 +66,12 @@ def test_a_large_batch_meets_its_lookups_without_a_join_before(
     stream = runtime.read_arrivals(spark, str(tmp_path / "in"), "race_results")
     job = results.append_clean_master(stream, Archive(spark, small_archive), str(tmp_path / "out"))
     assert_matches_sql(job.wait(), cleaning_sql.CLEAN_MASTER, small_archive)
+
+
+def test_rows_in_buckets_are_joined_in_place_and_leave_no_catalog_entry(spark):
+    stored = stage_in_buckets(spark.range(5000).selectExpr("id AS key", "-id AS value"), "key", 3)
+    batch = spark.range(0, 6000, 3).selectExpr("id AS wanted")
+    joined = batch.join(stored.hint("merge"), F.expr("wanted = key"), "left")
+    assert "Exchange hashpartitioning(key" not in final_plan(joined)
+    assert joined.where("value = -wanted").count() == 1667
+    assert spark.sql("SHOW TABLES LIKE 'pitwall_*'").isEmpty()
