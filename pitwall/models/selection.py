@@ -29,6 +29,9 @@ from pitwall.operators.small_tables import from_rows, union_all
 from pitwall.operators.splitting import split_by_season
 from pitwall.session import run_together
 
+# A logistic fit caches its rows, at about 80 bytes each, and reads them in every iteration.
+_MAX_CACHED_ROWS_PER_CORE = 7_000_000
+
 
 def tune_boosted(
     rows: DataFrame,
@@ -86,7 +89,8 @@ def walk_forward(rows: DataFrame, first_test_season: int = FIRST_TEST_SEASON) ->
             scored[f"model {season}"] = add_probability(fit_logistic(train, profile=profile), test)
         return scored
 
-    folds = run_together(rows.sparkSession, [partial(contenders, season) for season in seasons])
+    fits = [partial(contenders, season) for season in seasons]
+    folds = run_together(rows.sparkSession, fits, _fits_at_once(rows, sum(sizes.values())))
     aucs = exact_aucs({name: scored for fold in folds for name, scored in fold.items()})
     table = [
         (
@@ -115,7 +119,8 @@ def feature_ablation(
         return add_probability(fit_logistic(train, kept, profile), test)
 
     fits = [partial(scored_with, kept) for kept in variants.values()]
-    aucs = exact_aucs(dict(zip(variants, run_together(rows.sparkSession, fits))))
+    scored = run_together(rows.sparkSession, fits, _fits_at_once(rows, profile.n_rows))
+    aucs = exact_aucs(dict(zip(variants, scored)))
     sizes = (profile.n_rows, test.count())
     table = [(name, *sizes, aucs.get("all features"), aucs.get(name)) for name in features]
     schema = "feature string, n_train bigint, n_test bigint, auc_full double, auc_without double"
@@ -131,3 +136,9 @@ def exact_aucs(scored: Mapping) -> dict:
         rows.select(F.lit(name).alias("contender"), LABEL, SCORE) for name, rows in scored.items()
     )
     return dict(Ranking(together, by="contender").auc().select("contender", "auc").collect())
+
+
+def _fits_at_once(rows: DataFrame, n_rows: int) -> int:
+    """How many fits of that size can run without pushing each other's rows out to disk."""
+    room = rows.sparkSession.sparkContext.defaultParallelism * _MAX_CACHED_ROWS_PER_CORE
+    return max(1, room // max(n_rows, 1))

@@ -75,3 +75,19 @@ def test_rows_in_buckets_are_joined_in_place_and_leave_no_catalog_entry(spark):
     assert "Exchange hashpartitioning(key" not in final_plan(joined)
     assert joined.where("value = -wanted").count() == 1667
     assert spark.sql("SHOW TABLES LIKE 'pitwall_*'").isEmpty()
+
+
+def test_fits_that_would_not_fit_in_memory_together_take_turns(spark, monkeypatch):
+    values = (f"hash(id, '{name}') % 20 AS {name}" for name in FEATURES)
+    label = f"int(id % 5 = 0) AS {LABEL}"
+    rows = spark.range(0, 600, 1, 1).selectExpr("2019 + id % 3 AS season", *values, label)
+    threads, fit = set(), selection.fit_logistic
+
+    def noted(*arguments, **options):
+        threads.add(threading.get_ident())
+        return fit(*arguments, **options)
+
+    monkeypatch.setattr(selection, "fit_logistic", noted)
+    monkeypatch.setattr(selection, "_MAX_CACHED_ROWS_PER_CORE", 1)
+    assert selection.walk_forward(rows).where("model_auc IS NOT NULL").count() == 2
+    assert len(threads) == 1
