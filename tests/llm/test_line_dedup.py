@@ -222,3 +222,18 @@ def test_comparing_long_lines_by_stretches_changes_no_verdict(spark):
         pairs.append((text, edited(chance, text, chance.randint(0, 9)), chance.randint(0, 7)))
     table = from_rows(spark, pairs, "a string, b string, k int").repartition(4)
     assert table.where(is_within("a", "b", "k") != F.expr("levenshtein(a, b) <= k")).collect() == []
+
+
+def test_lost_pieces_rule_out_shared_passages_and_never_overstate_a_distance(spark):
+    chance, pairs = random.Random(5), []
+    for i in range(400):
+        text = prose(i, 60)[: chance.randint(80, 300)]
+        moved = f"{'#' * (i % 9)}{text[i % 7 :]}"
+        pairs.append((edited(chance, moved, chance.randint(0, 6)), text))
+    table = from_rows(spark, pairs, "a string, b string").withColumn("k", F.levenshtein("a", "b"))
+    too_many = f"{edit_join._lost_pieces('a', 'b', 'k')} > k"
+    assert table.where(too_many).collect() == []
+
+    shared = prose("passage", 30)
+    unlike = [(f"{shared} {prose(i, 60)}", f"{shared} {prose(~i, 60)}", 25) for i in range(50)]
+    assert from_rows(spark, unlike, "a string, b string, k int").where(too_many).count() == 50
