@@ -127,6 +127,7 @@ def test_training_needs_both_classes(train, fit, kept):
 
 def test_empty_and_constant_features_get_no_weight(train, hold_out):
     early = train.where("season < 1990").withColumn("points_gap_to_leader", F.lit(0.1))
+    early = early.withColumn("q3_seconds", F.lit(None).cast("double"))
     model = fit_logistic(early)
     weights = dict(zip(FEATURES, model.stages[-1].coefficients))
     assert weights["q3_seconds"] == weights["points_gap_to_leader"] == 0
