@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.conventions import FEATURES, FORM_WINDOW, LABEL, RESULT_ORDER
 from pitwall.operators.features import CAREER_RATE, HISTORY_COLUMNS, add_features
-from pitwall.operators.joins import attach
+from pitwall.operators.joins import asked_about, attach
 from pitwall.operators.master import REPEATING_LOOKUPS
 from pitwall.sources.archive import Tables
 from pitwall.sources.schemas import PUBLISHED_COLUMNS, ddl
@@ -22,6 +22,7 @@ STORED_COLUMNS = (
     *FEATURES,
 )
 STORED_SCHEMA = ddl({name: PUBLISHED_COLUMNS.get(name, "bigint") for name in STORED_COLUMNS})
+_ENTRANTS = ("driver_id", "constructor_id")
 
 
 def one_season(tables: Tables, season: int) -> Tables:
@@ -42,13 +43,15 @@ def continue_features(
 ) -> DataFrame:
     """The storable features of new ``entries``, which all come after the ``earlier`` stored rows.
 
-    Nothing earlier is recomputed. Each driver and team leads in with its last few stored rows,
-    however long ago those were, and a career's older starts are added as two counts.
+    Nothing earlier is recomputed. Each driver and team among the entries leads in with its last few
+    stored rows, however long ago those were, and a career's older starts are added as two counts.
     """
-    driver_rows = stage(_last_rows(earlier, "driver_id", window))
+    entries = stage(entries)
+    of_drivers, of_teams = (asked_about(earlier, entries, key) for key in _ENTRANTS)
+    driver_rows = stage(_last_rows(of_drivers, "driver_id", window))
     lead_ins = [
         driver_rows.select(*RESULT_ORDER, "driver_id", "position_order"),
-        _last_rows(earlier, "constructor_id", window).selectExpr(
+        _last_rows(of_teams, "constructor_id", window).selectExpr(
             *RESULT_ORDER, "race_id", "constructor_id", "best_finish AS position_order"
         ),
     ]

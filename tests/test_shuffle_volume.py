@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pitwall import Archive
 from pitwall.conventions import FEATURES, LABEL
 from pitwall.models import selection
-from pitwall.operators import master, parts, pre_race, profiling
+from pitwall.operators import features, master, parts, pre_race, profiling, seasons
 from pitwall.plans import cleaning_sql
 from pitwall.sources.scratch import stage_in_buckets
 from pitwall.streaming import results, runtime
@@ -91,3 +91,17 @@ def test_fits_that_would_not_fit_in_memory_together_take_turns(spark, monkeypatc
     monkeypatch.setattr(selection, "_MAX_CACHED_ROWS_PER_CORE", 1)
     assert selection.walk_forward(rows).where("model_auc IS NOT NULL").count() == 2
     assert len(threads) == 1
+
+
+def test_a_new_season_moves_only_the_history_of_its_own_entrants(spark, small_archive, monkeypatch):
+    rows = features.feature_inputs(Archive(spark, small_archive))
+    entries, strangers, last_rows = rows.where("season = 2020"), {}, seasons._last_rows
+
+    def noted(earlier, key, n):
+        strangers[key] = earlier.join(entries.select(key), key, "left_anti").count()
+        return last_rows(earlier, key, n)
+
+    monkeypatch.setattr(seasons, "_last_rows", noted)
+    history = dict.fromkeys(features.HISTORY_COLUMNS, F.lit(0))
+    seasons.continue_features(entries, rows.where("season < 2020").withColumns(history))
+    assert strangers == {"driver_id": 0, "constructor_id": 0}
