@@ -6,6 +6,7 @@ value add up exactly to the model's log-odds.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.conventions import FEATURES, SCORE
 from pitwall.operators.small_tables import add_rank
 from pitwall.sources import files
-from pitwall.sources.scratch import scratch_path
+from pitwall.sources.scratch import scratch_path, ship_library
 
 
 def feature_contributions(
@@ -29,19 +30,12 @@ def feature_contributions(
     The rows' other columns are kept, beside ``p_podium`` and the model's ``base_log_odds``.
     """
     trees = _read_trees(rows.sparkSession, model.stages[-1])
+    tables = [_leaf_table(tree, len(features)) for tree in trees]
+    ship_library(rows.sparkSession)
 
     @F.pandas_udf("array<double>")
     def contributions(vectors: pd.Series) -> pd.Series:
-        matrix = np.stack(vectors)
-        credit = np.zeros_like(matrix)
-        pending = [(tree, np.arange(len(matrix))) for tree in trees]
-        while pending:
-            (log_odds, _, feature, threshold, children), here = pending.pop()
-            goes_left = matrix[here, feature] <= threshold
-            for child, there in zip(children, (here[goes_left], here[~goes_left])):
-                credit[there, feature] += child[0] - log_odds
-                pending.append((child, there))
-        return pd.Series(list(credit))
+        return pd.Series(list(_credits(tables, np.stack(vectors))))
 
     kept = [name for name in rows.columns if name not in features]
     explained = model.transform(rows).select(
@@ -61,6 +55,39 @@ def feature_importance(contributions: DataFrame) -> DataFrame:
     return add_rank(sizes, F.desc("importance"), "feature")
 
 
+def _leaf_table(tree: tuple, n_features: int) -> tuple[tuple, np.ndarray]:
+    """A tree's splits, and the credits that a row has gathered at each leaf, from left to right.
+
+    A split is ``(feature, threshold, leaves on its left, left split, right split)``.
+    """
+    log_odds, _, feature, threshold, children = tree
+    if not children:
+        return (), np.zeros((1, n_features))
+    splits, credits = zip(*(_leaf_table(child, n_features) for child in children))
+    for child, below in zip(children, credits):
+        below[:, feature] += child[0] - log_odds
+    return (feature, threshold, len(credits[0]), *splits), np.concatenate(credits)
+
+
+def _credits(tables: list[tuple[tuple, np.ndarray]], matrix: np.ndarray) -> np.ndarray:
+    """Each row's credits from all trees, at one lookup a tree. Trees share most of their tests."""
+    columns, total = np.ascontiguousarray(matrix.T), np.zeros_like(matrix)
+    number = np.min_scalar_type(max(len(credits) for _, credits in tables)).type
+    goes_right = cache(lambda feature, threshold: ~(columns[feature] <= threshold))
+    for root, credits in tables:
+        leaves, pending = np.zeros(len(matrix), number), [(root, True)] if root else []
+        while pending:
+            (feature, threshold, n_left, left, right), here = pending.pop()
+            there = here & goes_right(feature, threshold)
+            leaves += there.view(np.uint8) * number(n_left)
+            if left:
+                pending.append((left, here ^ there))
+            if right:
+                pending.append((right, there))
+        total += credits.take(leaves, axis=0)
+    return total
+
+
 def _read_trees(spark: SparkSession, classifier: GBTClassificationModel) -> list[tuple]:
     """The trees as nested ``(log_odds, weight, feature, threshold, children)`` tuples.
 
