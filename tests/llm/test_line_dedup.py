@@ -237,3 +237,50 @@ def test_lost_pieces_rule_out_shared_passages_and_never_overstate_a_distance(spa
     shared = prose("passage", 30)
     unlike = [(f"{shared} {prose(i, 60)}", f"{shared} {prose(~i, 60)}", 25) for i in range(50)]
     assert from_rows(spark, unlike, "a string, b string, k int").where(too_many).count() == 50
+
+
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How many pairs of texts each round of the relative join compares."""
+    counts, compared = [], relative_edit_join._compared
+
+    def counted(pairs, *arguments):
+        counts.append(pairs.count())
+        return compared(pairs, *arguments)
+
+    monkeypatch.setattr(relative_edit_join, "_compared", counted)
+    return counts
+
+
+def test_a_common_phrase_needs_no_finer_search_and_no_comparison(spark, monkeypatch, comparisons):
+    chance, lines = random.Random(6), []
+    for _ in range(400):
+        text, cut = "".join(chance.choices(LETTERS, k=600)), chance.randrange(600)
+        lines.append(f"{text[:cut]}on the other hand,{text[cut:]}")
+    table = from_rows(spark, list(enumerate([*lines, f"{lines[7]}!"])), "rank long, value string")
+    monkeypatch.setattr(relative_edit_join, "_by_rarest_pieces", None)
+    assert bag(later_relative_copies(table, 20, 3), "rank") == bag([(400,)])
+    assert sum(comparisons) < len(lines) / 4
+
+
+def test_a_match_whose_only_whole_segment_is_a_common_phrase_is_found(spark, monkeypatch):
+    chance = random.Random(7)
+    lines = [f"on the contrary{''.join(chance.choices(LETTERS, k=45))}" for _ in range(70)]
+    lines += [f"{line[:20]}#{line[21:35]}#{line[36:50]}#{line[51:]}" for line in lines]
+    table = from_rows(spark, list(enumerate(lines)), "rank long, value string")
+    monkeypatch.setattr(relative_edit_join, "_by_rarest_pieces", None)
+    assert bag(later_relative_copies(table, 20, 3), "rank") == bag((i,) for i in range(70, 140))
+
+
+def test_a_small_group_of_near_copies_takes_one_comparison_a_line(spark, comparisons):
+    lines = [f"{prose('copied line', 40)} {i:03}" for i in range(40)]
+    table = from_rows(spark, list(enumerate(lines)), "rank long, value string")
+    assert later_relative_copies(table, 20, 3).count() == sum(comparisons) == 39
+
+
+def test_a_line_never_goes_for_a_later_one_that_shares_a_common_phrase(spark):
+    chance = random.Random(8)
+    lines = [f"on the contrary{''.join(chance.choices(LETTERS, k=65))}" for _ in range(110)]
+    lines += [f"{line[:76]}###" for line in lines]
+    table = from_rows(spark, list(enumerate(lines)), "rank long, value string")
+    assert later_relative_copies(table, 20, 3).collect() == []
